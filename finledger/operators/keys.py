@@ -5,32 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets of the dense numbering. Each bucket is numbered by one task; the
-# per-bucket counts are a table of at most this many rows.
-KEY_BUCKETS = 4096
+# Characters of the id that pick its bucket. Account ids are hex digests, so a
+# three-character prefix spreads them evenly over 4,096 buckets.
+BUCKET_PREFIX = 3
 
 
 def dense_keys(df: DataFrame, id_col: str, key_col: str, start: Column | int) -> DataFrame:
-    """Number the distinct values of ``id_col`` densely from ``start + 1``, in ``id_col`` order.
+    """Number the distinct values of string ``id_col`` as ``start + 1, start + 2, ...`` in id order.
 
     The numbering is a pure function of the set of ids, so the same input
-    always gets the same keys. It is distributed: ids are hashed into buckets,
-    numbered within their bucket, and offset by the counts of the buckets
-    before them. No task sees more than one bucket's ids.
+    always gets the same keys, and it is distributed: ids are grouped into
+    buckets by their leading characters (so bucket order is id order),
+    numbered within their bucket by one task each, and offset by the sizes of
+    the buckets before them. Only the per-bucket sizes, at most one row per
+    bucket, are gathered.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    ids = df.select(id_col).distinct().withColumn(
-        "_bucket", F.pmod(F.xxhash64(F.col(id_col)), F.lit(KEY_BUCKETS))
+    ids = (
+        df.select(id_col)
+        .where(F.col(id_col).isNotNull())
+        .distinct()
+        .withColumn("_bucket", F.substring(F.col(id_col), 1, BUCKET_PREFIX))
     )
-    in_bucket = ids.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col))
-    )
-    counts = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = counts.select(
+    in_bucket = ids.withColumn("_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col)))
+    sizes = ids.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        F.sum("_size")
+        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
     )
-    keyed = in_bucket.join(F.broadcast(offsets), "_bucket").select(
+    keyed = in_bucket.join(offsets, "_bucket").select(
         F.col(id_col),
         (start_col + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).cast("bigint").alias(key_col),
     )

@@ -190,9 +190,24 @@ def build_facts(lines: DataFrame, accounts: DataFrame, sources: DataFrame, first
     )
 
 
-def _violation(df: DataFrame, table: str, column: str, rule: str, key: F.Column) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit(rule).alias("rule"), key.cast("string").alias("key")
+def _row_violations(df: DataFrame, table: str, rules: list[tuple[str, str, F.Column, F.Column]]) -> DataFrame:
+    """Every rule a row breaks, from one pass over ``df``: (column, rule, condition, key)."""
+    hits = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(col).alias("column"), F.lit(rule).alias("rule"), key.cast("string").alias("key")))
+            for col, rule, cond, key in rules
+        ]
+    )
+    return (
+        df.select(F.explode(F.filter(hits, lambda v: v.isNotNull())).alias("v"))
+        .select(F.lit(table).alias("table"), "v.column", "v.rule", "v.key")
+    )
+
+
+def _repeats(df: DataFrame, table: str, col: str) -> DataFrame:
+    dupes = df.groupBy(col).count().where(F.col("count") > 1)
+    return dupes.select(
+        F.lit(table).alias("table"), F.lit(col).alias("column"), F.lit("unique").alias("rule"), F.col(col).cast("string").alias("key")
     )
 
 
@@ -201,39 +216,33 @@ def check_integrity(facts: DataFrame, accounts: DataFrame, sources: DataFrame) -
 
     One row per (table, column, rule, key): for a foreign key the dangling key;
     for uniqueness the repeated value; for not-null and length the row's key
-    (``account_id``, ``source_name`` or ``fact_key``).
+    (``account_id`` or ``fact_key``). Each table is read once for its row rules;
+    the foreign keys are one left join of the facts with the dimensions' key
+    sets, which are broadcast when their counted size allows.
     """
-    parts = [
-        _violation(
-            facts.join(accounts.select("account_key"), "account_key", "left_anti"),
-            "fact_financials", "account_key", "fk", F.col("account_key"),
-        ),
-        _violation(
-            facts.join(sources.select("source_key"), "source_key", "left_anti"),
-            "fact_financials", "source_key", "fk", F.col("source_key"),
-        ),
-    ]
-    for table, df, col in (
-        ("dim_account", accounts, "account_id"),
-        ("dim_account", accounts, "account_key"),
-        ("dim_source", sources, "source_name"),
-    ):
-        dupes = df.groupBy(col).count().where(F.col("count") > 1)
-        parts.append(_violation(dupes, table, col, "unique", F.col(col)))
-    for table, df, key, cols in (
-        ("dim_account", accounts, "account_id", ("account_name", "account_type", "source_system")),
-        ("fact_financials", facts, "fact_key", ("amount", "currency")),
-    ):
-        for c in cols:
-            parts.append(_violation(df.where(F.col(c).isNull()), table, c, "not_null", F.col(key)))
-    for table, limits in LENGTH_LIMITS.items():
-        df, key = (accounts, "account_id") if table == "dim_account" else (facts, "fact_key")
-        for c, limit in limits.items():
-            parts.append(_violation(df.where(F.length(c) > limit), table, c, "length", F.col(key)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    account_keys = accounts.select("account_key").distinct().withColumn("_has_account", F.lit(True))
+    source_keys = sources.select("source_key").distinct().withColumn("_has_source", F.lit(True))
+    checked = size_checked_join(facts, account_keys, "account_key", "left")
+    checked = size_checked_join(checked, source_keys, "source_key", "left")
+    fact_key = F.col("fact_key")
+    fact_rules = [
+        ("account_key", "fk", F.col("_has_account").isNull(), F.col("account_key")),
+        ("source_key", "fk", F.col("_has_source").isNull(), F.col("source_key")),
+        ("amount", "not_null", F.col("amount").isNull(), fact_key),
+        ("currency", "not_null", F.col("currency").isNull(), fact_key),
+    ] + [(c, "length", F.length(c) > n, fact_key) for c, n in LENGTH_LIMITS["fact_financials"].items()]
+    account_id = F.col("account_id")
+    account_rules = [
+        (c, "not_null", F.col(c).isNull(), account_id) for c in ("account_name", "account_type", "source_system")
+    ] + [(c, "length", F.length(c) > n, account_id) for c, n in LENGTH_LIMITS["dim_account"].items()]
+    return (
+        _row_violations(checked, "fact_financials", fact_rules)
+        .unionByName(_row_violations(accounts, "dim_account", account_rules))
+        .unionByName(_repeats(accounts, "dim_account", "account_id"))
+        .unionByName(_repeats(accounts, "dim_account", "account_key"))
+        .unionByName(_repeats(sources, "dim_source", "source_name"))
+        .distinct()
+    )
 
 
 def wide_ledger(ledger_rows: DataFrame) -> DataFrame:

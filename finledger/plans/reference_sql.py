@@ -102,11 +102,13 @@ ref_accepted AS (SELECT * FROM ref_status WHERE status IS NULL)"""
 LEDGER_CTE = f"""{STAGED_LINES_CTE},
 ref_first AS (
   SELECT account_id,
-         arg_min({{'n': account_name, 't': account_type, 'p': parent_account}}, line_id) AS f
+         arg_min({{'n': account_name, 't': account_type, 'p': parent_account, 's': source_system,
+                  'a': source_account_id}}, line_id) AS f
   FROM ref_accepted GROUP BY account_id
 ),
 ref_accounts AS (
   SELECT account_id, f.n AS account_name, f.t AS account_type, f.p AS parent_account,
+         f.s AS first_source_system, f.a AS first_source_account_id,
          {category_sql('f.n', 'f.t', 'f.p')} AS account_category
   FROM ref_first
 ),
