@@ -11,9 +11,9 @@ UNICODE_SPACE_CLASS = (
     r"\t\n\x0B\f\r \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 )
 
-_STRIP_PATTERN = rf"\A[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+\z"
+STRIP_PATTERN = rf"\A[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+\z"
 
 
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, _STRIP_PATTERN, "")
+    return F.regexp_replace(col, STRIP_PATTERN, "")
