@@ -59,12 +59,12 @@ REJECT_COLUMNS = (
 )
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
+def stage_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw lines with every normalised value and a ``status`` computed side by side.
 
     ``status`` is NULL for an accepted line, ``zero`` for an amount of exactly 0,
     else the reject reason. The raw values stay under ``raw_*`` names so that
-    rejects can be written as they arrived.
+    rejects can be written as they arrived. Columns named in ``keep`` pass through.
     """
     name = strip_unicode(F.col("account_name"))
     account_type = F.coalesce(F.col("account_type"), F.lit("other"))
@@ -90,6 +90,7 @@ def stage_lines(lines: DataFrame) -> DataFrame:
         F.col("period_end").alias("raw_period_end"),
         F.col("amount").alias("raw_amount"),
         F.col("currency").alias("raw_currency"),
+        *[F.col(c) for c in keep],
     )
     status = (
         F.when(F.col("raw_amount") == 0, F.lit("zero"))

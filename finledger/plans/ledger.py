@@ -83,10 +83,14 @@ def _first_attributes(groups: DataFrame, rules: DataFrame) -> DataFrame:
     return _categorized(attrs, rules)
 
 
+def first_line_accounts(accepted: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per account id of accepted lines, with its first line's attributes and category."""
+    return _first_attributes(_attribute_groups(accepted), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
+
+
 def ledger_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per account id of the ledger, with its first line's attributes and category."""
-    groups = _attribute_groups(accepted_lines(lines))
-    return _first_attributes(groups, rules).select(*ACCOUNT_COLUMNS, "first_line_id")
+    return first_line_accounts(accepted_lines(lines), rules)
 
 
 def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
