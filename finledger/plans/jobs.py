@@ -2,7 +2,7 @@
 
 A warehouse is a folder on shared storage:
 
-``fact_financials/``   facts, appended, partitioned by ``year``
+``fact_financials/``   facts, one ``batch=<id>`` folder per load, partitioned by ``year``
 ``dim_account/``, ``dim_source/``, ``dim_date/``
                        one ``version=<n>`` folder per load; readers take the newest
 ``pipeline_runs/``     the run log, append only: a ``started`` event, then
@@ -14,7 +14,10 @@ A warehouse is a folder on shared storage:
 Each run stages its input once (parse, normalise, classify), so the source is
 scanned once and the later steps survive lost executors by reading the staged
 files instead of recomputing. Dimensions are written before facts and the run
-log last, so a failed run never leaves facts without their keys.
+log last, so a failed run never leaves facts without their keys. Everything a
+batch writes lives in folders named by its batch id, and run ids derive from
+it, so replaying a batch (a restarted stream) replaces its own output instead
+of adding to it.
 """
 
 from __future__ import annotations
@@ -186,6 +189,12 @@ def append_run_log(spark: SparkSession, wh_: Warehouse, rows: list[dict]) -> Non
     spark.createDataFrame(records, RUN_LOG_SCHEMA).write.mode("append").parquet(wh_.path("pipeline_runs"))
 
 
+def completed_runs(spark: SparkSession, wh_: Warehouse, run_ids: list[str]) -> set[str]:
+    """Which of ``run_ids`` have a completed event."""
+    log = read_run_log(spark, wh_).where((F.col("status") == "completed") & F.col("run_id").isin(*run_ids))
+    return {r["run_id"] for r in log.select("run_id").distinct().collect()}
+
+
 def current_runs(spark: SparkSession, wh_: Warehouse) -> DataFrame:
     """The latest event of each run."""
     log = read_run_log(spark, wh_)
@@ -203,7 +212,7 @@ def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str,
         F.coalesce(account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")),
     )
     path = wh_.path("staging", f"batch={batch}")
-    staged.write.mode("error").parquet(path)
+    staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -242,7 +251,7 @@ def _load_staged(
         spark.read.parquet(f"{sources_path}/version={version}"),
         first_key,
     )
-    facts.write.mode("append").partitionBy("year").parquet(facts_path)
+    facts.write.mode("overwrite").partitionBy("year").parquet(f"{facts_path}/batch={batch}")
 
     rejects = _reject_rows(staged.where(F.col("status").isNotNull() & (F.col("status") != "zero")))
     run_ids = spark.createDataFrame([(k, r) for k, r in runs.items()], "_run_key string, run_id string")
@@ -362,6 +371,11 @@ def run_audit(spark: SparkSession, wh_: Warehouse, lines: DataFrame) -> DataFram
     )
 
 
+def run_id_for(batch: str, run_key: str, key: str) -> str:
+    """The run id of one run key of a batch; the same batch always gets the same ids."""
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{batch}/{run_key}/{key}"))
+
+
 def load_lines(
     spark: SparkSession,
     wh_: Warehouse,
@@ -370,15 +384,17 @@ def load_lines(
     run_key: str = "source_system",
     source_system: str | None = None,
     expected_keys: list[str] | None = None,
+    batch: str | None = None,
 ) -> list[dict]:
     """Load raw lines as one run per distinct value of ``run_key``.
 
     ``lines`` has the raw-line columns. All runs share one staging pass, one
     dimension upsert and one fact append; each gets its own run id, run-log
     events, counts and reject files. Keys in ``expected_keys`` get a run even
-    when they have no lines. Returns one result per run.
+    when they have no lines. ``batch`` names the load (a new id by default);
+    loading the same batch again replaces its facts. Returns one result per run.
     """
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     started = _now()
     keyed = lines.withColumn("source_system", F.coalesce(F.col("source_system"), F.lit("unknown")))
     try:
@@ -396,7 +412,7 @@ def load_lines(
         keys_to_sources.setdefault(key, source_system or "unknown")
     if not keys_to_sources and source_system is not None and run_key == "source_system":
         keys_to_sources[source_system] = source_system
-    runs = {k: str(uuid.uuid4()) for k in keys_to_sources}
+    runs = {k: run_id_for(batch, run_key, k) for k in keys_to_sources}
     events = [
         dict(run_id=runs[k], source_system=source_system or keys_to_sources[k],
              source_file=k if run_key == "source_file" else None, status="started", started_at=started)
@@ -418,12 +434,11 @@ def load_lines(
     return done
 
 
-def _quarantine(wh_: Warehouse, docs: DataFrame, error_of) -> DataFrame:
-    """Write the invalid documents of a batch with their error; return the valid ones, parsed."""
+def _quarantine(wh_: Warehouse, docs: DataFrame, error_of, batch: str) -> DataFrame:
+    """Write the invalid documents of a batch with their error; return all documents, parsed and checked."""
     checked = parsed(docs).withColumn("error", error_of(F.col("doc")))
-    batch = uuid.uuid4().hex
     checked.where(F.col("error").isNotNull()).select("doc_id", "source_file", "received_at", "body", "error").write.mode(
-        "error"
+        "overwrite"
     ).parquet(wh_.path("quarantine", f"batch={batch}"))
     return checked
 
@@ -463,16 +478,22 @@ def _expected(valid: DataFrame, run_key: str) -> list[str] | None:
 
 
 def load_column_reports(
-    spark: SparkSession, wh_: Warehouse, docs: DataFrame, rules: DataFrame, run_key: str = "source_system"
+    spark: SparkSession,
+    wh_: Warehouse,
+    docs: DataFrame,
+    rules: DataFrame,
+    run_key: str = "source_system",
+    batch: str | None = None,
 ) -> list[dict]:
     """Load column-report documents: quarantine the invalid, load the lines of the rest.
 
     With ``run_key='source_file'`` every valid file is its own run.
     """
-    checked = _quarantine(wh_, docs, cr.validation_error)
+    batch = batch or uuid.uuid4().hex
+    checked = _quarantine(wh_, docs, cr.validation_error, batch)
     valid = checked.where(F.col("error").isNull()).drop("doc", "error")
     lines = column_report_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key))
+    return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key), batch)
 
 
 def period_statement_lines(docs: DataFrame) -> DataFrame:
@@ -482,16 +503,22 @@ def period_statement_lines(docs: DataFrame) -> DataFrame:
 
 
 def load_period_statements(
-    spark: SparkSession, wh_: Warehouse, docs: DataFrame, rules: DataFrame, run_key: str = "source_system"
+    spark: SparkSession,
+    wh_: Warehouse,
+    docs: DataFrame,
+    rules: DataFrame,
+    run_key: str = "source_system",
+    batch: str | None = None,
 ) -> list[dict]:
     """Load period-statement documents: quarantine the invalid, load the leaf lines of the rest.
 
     With ``run_key='source_file'`` every valid file is its own run.
     """
-    checked = _quarantine(wh_, docs, ps.validation_error)
+    batch = batch or uuid.uuid4().hex
+    checked = _quarantine(wh_, docs, ps.validation_error, batch)
     valid = checked.where(F.col("error").isNull()).drop("doc", "error")
     lines = period_statement_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key))
+    return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key), batch)
 
 
 def load_flat_lines(spark: SparkSession, wh_: Warehouse, lines: DataFrame, rules: DataFrame) -> list[dict]:
