@@ -14,6 +14,18 @@ UNICODE_SPACE_CLASS = (
 STRIP_PATTERN = rf"\A[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+\z"
 
 
+# The same characters as text, for btrim.
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_unicode(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space (``trim`` keeps tabs).
+
+    ``btrim`` with the character set is several times cheaper per row than the
+    equivalent regular expression.
+    """
+    return F.btrim(col, F.lit(UNICODE_SPACES))

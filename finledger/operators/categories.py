@@ -58,24 +58,36 @@ def ordered_rules(rules: DataFrame) -> list[tuple[str, str]]:
     return [(r["keyword"], r["category"]) for r in rows]
 
 
-def _first_hit(text: Column, rules: list[tuple[str, str]]) -> Column:
-    expr = None
-    for keyword, category in rules:
-        cond = text.contains(F.lit(keyword))
-        expr = F.when(cond, F.lit(category)) if expr is None else expr.when(cond, F.lit(category))
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def category_of(name: Column, account_type: Column, parent: Column, rules: list[tuple[str, str]]) -> Column:
-    """The category of an account from its trimmed name, defaulted type and parent."""
-    by_name = _first_hit(F.lower(name), rules)
-    by_parent = F.when(
-        F.length(parent) > 0, _first_hit(F.lower(F.concat(name, F.lit(" "), parent)), rules)
-    )
-    return (
-        F.when(account_type == "revenue", F.lit("Revenue"))
-        .when(account_type == "cogs", F.lit("Cost of Goods Sold"))
-        .otherwise(F.coalesce(by_name, by_parent, F.lit(DEFAULT_CATEGORY)))
+def _sql_text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _first_hit_sql(text: str, rules: list[tuple[str, str]]) -> str:
+    if not rules:
+        return "CAST(NULL AS STRING)"
+    branches = " ".join(f"WHEN contains({text}, {_sql_text(k)}) THEN {_sql_text(c)}" for k, c in rules)
+    return f"CASE {branches} END"
+
+
+def category_of(
+    rules: list[tuple[str, str]],
+    name: str = "account_name",
+    account_type: str = "account_type",
+    parent: str = "parent_account",
+) -> Column:
+    """The category of an account from its trimmed name, defaulted type and parent columns.
+
+    The rules become one SQL CASE expression, built as text so that a long
+    rule list costs one expression, not one driver call per rule.
+    """
+    by_name = _first_hit_sql(f"lower(`{name}`)", rules)
+    by_parent = _first_hit_sql(f"lower(concat(`{name}`, ' ', `{parent}`))", rules)
+    return F.expr(
+        f"CASE WHEN `{account_type}` = 'revenue' THEN 'Revenue' "
+        f"WHEN `{account_type}` = 'cogs' THEN 'Cost of Goods Sold' "
+        f"ELSE coalesce({by_name}, CASE WHEN length(`{parent}`) > 0 THEN {by_parent} END, "
+        f"{_sql_text(DEFAULT_CATEGORY)}) END"
     )
 
 
@@ -91,10 +103,7 @@ def categorize_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return accounts.withColumn(
-        "account_category",
-        category_of(F.col("account_name"), F.col("account_type"), F.col("parent_account"), rule_list),
-    )
+    return accounts.withColumn("account_category", category_of(rule_list))
 
 
 def check_categories(rules: DataFrame) -> DataFrame:

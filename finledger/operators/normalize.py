@@ -119,9 +119,7 @@ def normalize_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
     rule_list = ordered_rules(rules)
     return accepted_lines(lines).select(
         *[
-            category_of(
-                F.col("account_name"), F.col("account_type"), F.col("parent_account"), rule_list
-            ).alias("account_category")
+            category_of(rule_list).alias("account_category")
             if c == "account_category"
             else F.col(c)
             for c in NORMALIZED_COLUMNS

@@ -67,6 +67,10 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# The calendar always covers at least these years; the data can widen it.
+CALENDAR_START = dt.date(2020, 1, 1)
+CALENDAR_END = dt.date(2026, 12, 31)
+
 RESULT_COLUMNS = ("run_id", "source_system", "status", "records_processed", "records_failed")
 
 ACCOUNT_DIM_SCHEMA = (
@@ -97,16 +101,7 @@ class Warehouse:
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The current generation of the warehouse at ``root`` (a new warehouse is generation 0)."""
-    if not _exists(spark, root):
-        return Warehouse(root, 0)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    gens = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith("generation=")
-    ]
+    gens = [int(g) for g in _subfolders(spark, root, "generation=")]
     return Warehouse(root, max(gens) if gens else 0)
 
 
@@ -124,11 +119,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # --- dimensions --------------------------------------------------------------
 
 
+def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+
+
 def _latest_version(spark: SparkSession, path: str) -> int | None:
-    if not _exists(spark, path):
-        return None
-    row = spark.read.parquet(path).agg(F.max("version")).first()
-    return row[0]
+    """The newest ``version=<n>`` folder of a dimension, from a folder listing."""
+    versions = [int(v) for v in _subfolders(spark, path, "version=")]
+    return max(versions) if versions else None
 
 
 def read_dimension(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -237,11 +244,16 @@ def _load_staged(
 
     lo, hi = wh.calendar_bounds(accepted)
     if lo is not None:
-        old_calendar = read_dimension(spark, calendar_path, "date_key int, date date") if _latest_version(
-            spark, calendar_path
-        ) is not None else None
-        calendar = wh.build_calendar(spark, min(lo, dt.date(2020, 1, 1)), max(hi, dt.date(2026, 12, 31)), old_calendar)
-        _write_dimension(calendar, calendar_path, version)
+        lo, hi = min(lo, CALENDAR_START), max(hi, CALENDAR_END)
+        current = _latest_version(spark, calendar_path)
+        old_calendar = None
+        if current is not None:
+            old_calendar = spark.read.parquet(f"{calendar_path}/version={current}")
+            have = old_calendar.agg(F.min("date"), F.max("date")).first()
+            if have[0] is not None and have[0] <= lo and have[1] >= hi:
+                old_calendar = "covered"
+        if old_calendar != "covered":
+            _write_dimension(wh.build_calendar(spark, lo, hi, old_calendar), calendar_path, version)
 
     facts_path = wh_.path("fact_financials")
     first_key = _reserve_fact_keys(spark, wh_, batch, accepted)
@@ -405,7 +417,8 @@ def load_lines(
         }
     except Exception as exc:
         failed = dict(run_id=str(uuid.uuid4()), source_system=source_system or "unknown", status="failed",
-                      error_message=str(exc)[:2000], started_at=started, completed_at=_now())
+                      records_processed=0, records_failed=0, error_message=str(exc)[:2000], started_at=started,
+                      completed_at=_now())
         append_run_log(spark, wh_, [failed])
         return [failed]
     for key in expected_keys or []:
@@ -422,7 +435,11 @@ def load_lines(
     try:
         counts = _load_staged(spark, wh_, staged, rules, runs, batch)
     except Exception as exc:
-        done = [dict(e, status="failed", error_message=str(exc)[:2000], completed_at=_now()) for e in events]
+        done = [
+            dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc)[:2000],
+                 completed_at=_now())
+            for e in events
+        ]
         append_run_log(spark, wh_, done)
         return done
     done = [
@@ -551,8 +568,8 @@ def load_all(
         try:
             results.extend(job(spark, wh_, data, rules))
         except Exception as exc:
-            failed = dict(run_id=str(uuid.uuid4()), source_system=name, status="failed",
-                          error_message=str(exc)[:2000], started_at=_now(), completed_at=_now())
+            failed = dict(run_id=str(uuid.uuid4()), source_system=name, status="failed", records_processed=0,
+                          records_failed=0, error_message=str(exc)[:2000], started_at=_now(), completed_at=_now())
             append_run_log(spark, wh_, [failed])
             results.append(failed)
     total = dict(

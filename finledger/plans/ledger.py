@@ -67,10 +67,7 @@ def _attribute_groups(accepted: DataFrame) -> DataFrame:
 
 def _categorized(df: DataFrame, rules: DataFrame) -> DataFrame:
     rule_list = ordered_rules(rules)
-    return df.withColumn(
-        "account_category",
-        category_of(F.col("account_name"), F.col("account_type"), F.col("parent_account"), rule_list),
-    )
+    return df.withColumn("account_category", category_of(rule_list))
 
 
 def _first_attributes(groups: DataFrame, rules: DataFrame) -> DataFrame:
