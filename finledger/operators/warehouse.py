@@ -249,11 +249,12 @@ def wide_ledger(ledger_rows: DataFrame) -> DataFrame:
     """One wide row per ledger line with account, calendar and source attributes.
 
     ``ledger_rows`` is the line-level ledger (see
-    :func:`finledger.plans.ledger.ledger_line_rows`). Rows are not sorted; sort
-    on request.
+    :func:`finledger.plans.ledger.ledger_line_rows`), or facts joined with their
+    dimensions, whose ``fact_key`` is kept. Rows are not sorted; sort on request.
     """
+    key = F.col("fact_key") if "fact_key" in ledger_rows.columns else F.monotonically_increasing_id()
     return ledger_rows.select(
-        F.monotonically_increasing_id().alias("fact_key"),
+        key.alias("fact_key"),
         "account_name",
         "account_type",
         "account_category",

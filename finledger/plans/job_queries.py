@@ -87,8 +87,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
         lines=read_table(spark, folder, "ledger_lines"),
     )
     jobs.load_all(spark, first, _rules(spark, folder), **sources)
-    fresh = jobs.open_warehouse(spark, first.root).next_generation()
-    results = jobs.load_all(spark, fresh, _rules(spark, folder), **sources)
+    results = jobs.full_refresh(spark, first.root, _rules(spark, folder), **sources)
     return jobs.results_frame(spark, results)
 
 
@@ -116,7 +115,7 @@ def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
     path = new_warehouse(spark).path("fact_financials")
     for _ in range(2):
-        star.facts.write.mode("append").partitionBy("year").parquet(path)
+        jobs.append_facts(star.facts, path)
     return (
         spark.read.parquet(path)
         .groupBy("year")

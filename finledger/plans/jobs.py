@@ -582,6 +582,28 @@ def load_all(
     return results + [total]
 
 
+def append_facts(facts: DataFrame, path: str) -> None:
+    """Append facts to a fact table partitioned by year; appending the same facts twice duplicates them."""
+    facts.write.mode("append").partitionBy("year").parquet(path)
+
+
+def full_refresh(
+    spark: SparkSession,
+    root: str,
+    rules: DataFrame,
+    reports: DataFrame | None = None,
+    statements: DataFrame | None = None,
+    lines: DataFrame | None = None,
+) -> list[dict]:
+    """Replace every table of the warehouse at ``root`` with a fresh load of the given sources.
+
+    The load goes to the next generation of the warehouse, which readers take
+    from then on; dimensions, calendar, facts and run log start empty.
+    """
+    fresh = open_warehouse(spark, root).next_generation()
+    return load_all(spark, fresh, rules, reports=reports, statements=statements, lines=lines)
+
+
 def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
     """Run results as a DataFrame of ``run_id, source_system, status, records_processed, records_failed``."""
     rows = [

@@ -148,3 +148,18 @@ def test_batch_replay_replaces_its_own_output(spark, folder):
     second = jobs.load_period_statements(spark, wh_, statements, rules, batch=batch)
     assert _facts(spark, wh_).count() == count
     assert [r["run_id"] for r in first] == [r["run_id"] for r in second]
+
+
+def test_published_views_answer_sql(spark, folder):
+    from finledger.plans.catalog import publish_views
+    from finledger.plans.ledger_reports import profit_loss
+
+    wh_ = new_warehouse(spark)
+    jobs.load_flat_lines(spark, wh_, read_table(spark, folder, "ledger_lines"), read_table(spark, folder, "category_rules"))
+    names = publish_views(spark, wh_)
+    assert {"fact_financials", "dim_account", "v_profit_loss", "v_ai_financial_data"} <= set(names)
+    got = spark.sql("SELECT * FROM v_profit_loss WHERE year = :year", args={"year": 2024}).collect()
+    want = [r for r in profit_loss(spark, folder).collect() if r.year == 2024]
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    wide = spark.sql("SELECT count(*), count(DISTINCT fact_key) FROM v_ai_financial_data").first()
+    assert wide[0] == wide[1] == spark.table("fact_financials").count()
