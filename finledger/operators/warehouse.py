@@ -163,17 +163,26 @@ def upsert_sources(existing: DataFrame, source_names: DataFrame) -> DataFrame:
     return existing.select("source_key", "source_name", "source_description").unionByName(described)
 
 
-def build_facts(lines: DataFrame, accounts: DataFrame, sources: DataFrame, first_key: int = 0) -> DataFrame:
+def build_facts(
+    lines: DataFrame,
+    accounts: DataFrame,
+    sources: DataFrame,
+    first_key: int = 0,
+    count_dimensions: bool = True,
+) -> DataFrame:
     """One fact per normalised line, with account, source and date keys.
 
     ``fact_key`` is unique per row, repeats of a line included, and above
-    ``first_key``. The dimension sides are broadcast when their counted size
-    allows; lines whose dates lie outside any calendar still load.
+    ``first_key``. Lines whose dates lie outside any calendar still load.
+    With ``count_dimensions`` the dimension sides are computed, counted and
+    broadcast when small enough; pass False when they are read from files,
+    whose sizes the planner already checks against its broadcast threshold.
     """
     account_keys = accounts.select("account_id", "account_key")
     source_keys = sources.select(F.col("source_name").alias("source_system"), "source_key")
-    keyed = size_checked_join(lines, account_keys, "account_id")
-    keyed = size_checked_join(keyed, source_keys, "source_system")
+    join = size_checked_join if count_dimensions else (lambda big, small, on: big.join(small, on))
+    keyed = join(lines, account_keys, "account_id")
+    keyed = join(keyed, source_keys, "source_system")
     return keyed.select(
         (F.lit(first_key) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("fact_key"),
         "account_key",

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from finledger.functions.money import TOTAL
 from finledger.operators.normalize import split_rejects
 from finledger.plans import jobs
+from finledger.plans.document_queries import REPORT_ERROR_SQL, STATEMENT_ERROR_SQL
+from finledger.plans.reference_sql import with_ledger, with_staged
 from finledger.plans.star_queries import build_star
 from finledger.sources.tables import read_table
 
@@ -91,6 +93,15 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.results_frame(spark, results)
 
 
+RESUME_LOAD_SQL = f"""
+WITH done AS (SELECT DISTINCT source_file FROM load_runs WHERE status = 'completed')
+SELECT doc_id, source_file, CASE WHEN {REPORT_ERROR_SQL} IS NULL THEN 'loaded' ELSE 'quarantined' END AS outcome
+FROM pl_reports WHERE source_file NOT IN (SELECT source_file FROM done)
+UNION ALL
+SELECT doc_id, source_file, CASE WHEN {STATEMENT_ERROR_SQL} IS NULL THEN 'loaded' ELSE 'quarantined' END
+FROM pl_statements WHERE source_file NOT IN (SELECT source_file FROM done)"""
+
+
 def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     wh_ = _seeded(spark, folder)
     load_runs = read_table(spark, folder, "load_runs")
@@ -105,6 +116,11 @@ def resume_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+APPEND_FACTS_SQL = with_ledger(
+    "SELECT year, 2 * count(*) AS facts, 2 * sum(amount) AS amount_total FROM ledger GROUP BY year"
+)
+
+
 def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Append the ledger's facts to an empty fact table twice and total the table per year."""
     star = build_star(
@@ -123,6 +139,12 @@ def append_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+WRITE_REJECTS_SQL = with_staged(
+    "SELECT source_system, count(*) AS rejects FROM ref_status "
+    "WHERE status IS NOT NULL AND status <> 'zero' GROUP BY source_system"
+)
+
+
 def write_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed's rejects as CSV per source and count what was written, per source."""
     path = new_warehouse(spark).path("rejects")
@@ -132,5 +154,12 @@ def write_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return written.groupBy(F.col("source").alias("source_system")).agg(F.count(F.lit(1)).alias("rejects"))
 
 
+RUN_AUDIT_SQL = with_staged(
+    "SELECT source_system, 'completed' AS status, count(*) FILTER (WHERE status IS NULL) AS processed, "
+    "count(*) FILTER (WHERE status IS NOT NULL AND status <> 'zero') AS failed, "
+    "CAST(NULL AS VARCHAR) AS error_message FROM ref_status GROUP BY source_system"
+)
+
+
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_audit(spark, new_warehouse(spark), read_table(spark, folder, "ledger_lines"))

@@ -23,6 +23,7 @@ of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -173,11 +174,15 @@ def read_run_log(spark: SparkSession, wh_: Warehouse) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, wh_: Warehouse, rows: list[dict]) -> None:
-    """Append run-log events; ids continue after the largest in use."""
+    """Append run-log events.
+
+    Event ids are the append time in nanoseconds plus the row's position, so
+    they increase from call to call without reading the log, and stay above
+    the small serial ids of a log seeded from an earlier system.
+    """
     if not rows:
         return
-    log = read_run_log(spark, wh_)
-    top = log.agg(F.max("id")).first()[0] or 0
+    top = time.time_ns()
     records = [
         Row(
             id=top + i + 1,
@@ -223,6 +228,18 @@ def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str,
     return spark.read.parquet(path)
 
 
+def _summary(staged: DataFrame) -> list[Row]:
+    """Per run key: its source, accepted and rejected lines, and the accepted lines' date range."""
+    accepted = F.col("status").isNull()
+    rejected = F.col("status").isNotNull() & (F.col("status") != "zero")
+    return staged.groupBy("_run_key", "source_system").agg(
+        F.count_if(accepted).alias("processed"),
+        F.count_if(rejected).alias("failed"),
+        F.min(F.when(accepted, F.least("period_start", "period_end"))).alias("lo"),
+        F.max(F.when(accepted, F.greatest("period_start", "period_end"))).alias("hi"),
+    ).collect()
+
+
 def _load_staged(
     spark: SparkSession,
     wh_: Warehouse,
@@ -230,6 +247,7 @@ def _load_staged(
     rules: DataFrame,
     runs: dict[str, str],
     batch: str,
+    summary: list[Row],
 ) -> dict[str, tuple[int, int]]:
     """Upsert dimensions, append facts, write rejects; returns (processed, failed) per run key."""
     accepted = staged.where(F.col("status").isNull())
@@ -242,7 +260,9 @@ def _load_staged(
     existing_sources = read_dimension(spark, sources_path, SOURCE_DIM_SCHEMA)
     _write_dimension(wh.upsert_sources(existing_sources, accepted.select("source_system")), sources_path, version)
 
-    lo, hi = wh.calendar_bounds(accepted)
+    los = [r["lo"] for r in summary if r["lo"] is not None]
+    his = [r["hi"] for r in summary if r["hi"] is not None]
+    lo, hi = (min(los), max(his)) if los else (None, None)
     if lo is not None:
         lo, hi = min(lo, CALENDAR_START), max(hi, CALENDAR_END)
         current = _latest_version(spark, calendar_path)
@@ -257,11 +277,14 @@ def _load_staged(
 
     facts_path = wh_.path("fact_financials")
     first_key = _reserve_fact_keys(spark, wh_, batch, accepted)
+    # The dimensions were just written, so the planner sees their file sizes and
+    # broadcasts them only when they are under the broadcast threshold.
     facts = wh.build_facts(
         accepted,
         spark.read.parquet(f"{accounts_path}/version={version}"),
         spark.read.parquet(f"{sources_path}/version={version}"),
         first_key,
+        count_dimensions=False,
     )
     facts.write.mode("overwrite").partitionBy("year").parquet(f"{facts_path}/batch={batch}")
 
@@ -269,11 +292,11 @@ def _load_staged(
     run_ids = spark.createDataFrame([(k, r) for k, r in runs.items()], "_run_key string, run_id string")
     write_rejects(rejects.join(F.broadcast(run_ids), "_run_key"), wh_.path("rejects"))
 
-    counts = staged.groupBy("_run_key").agg(
-        F.count_if(F.col("status").isNull()).alias("processed"),
-        F.count_if(F.col("status").isNotNull() & (F.col("status") != "zero")).alias("failed"),
-    )
-    return {r["_run_key"]: (r["processed"], r["failed"]) for r in counts.collect()}
+    counts: dict[str, tuple[int, int]] = {}
+    for r in summary:
+        p, f = counts.get(r["_run_key"], (0, 0))
+        counts[r["_run_key"]] = (p + r["processed"], f + r["failed"])
+    return counts
 
 
 # Each batch's fact keys are first_key + 1 + monotonically_increasing_id(), whose
@@ -411,10 +434,8 @@ def load_lines(
     keyed = lines.withColumn("source_system", F.coalesce(F.col("source_system"), F.lit("unknown")))
     try:
         staged = _stage(spark, wh_, keyed, run_key, batch)
-        keys_to_sources = {
-            r["_run_key"]: r["source_system"]
-            for r in staged.select("_run_key", "source_system").distinct().collect()
-        }
+        summary = _summary(staged)
+        keys_to_sources = {r["_run_key"]: r["source_system"] for r in summary}
     except Exception as exc:
         failed = dict(run_id=str(uuid.uuid4()), source_system=source_system or "unknown", status="failed",
                       records_processed=0, records_failed=0, error_message=str(exc)[:2000], started_at=started,
@@ -433,7 +454,7 @@ def load_lines(
     ]
     append_run_log(spark, wh_, events)
     try:
-        counts = _load_staged(spark, wh_, staged, rules, runs, batch)
+        counts = _load_staged(spark, wh_, staged, rules, runs, batch, summary)
     except Exception as exc:
         done = [
             dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc)[:2000],
