@@ -10,7 +10,8 @@ are aggregated once to one row per account and month, with the account's
 attribute spellings as grouping keys and only the first ``line_id`` as a
 buffer. That aggregation hashes and combines map-side, so even an account that
 holds a large share of all lines shrinks to one row per month and map task
-before the shuffle. The first-line attributes and the monthly measures are both
+before the shuffle; account ids are hashed per combined group, not per line.
+The first-line attributes and the monthly measures are both
 derived from that aggregate, so the lines are scanned once. All later joins and
 windows run on the aggregate.
 """
@@ -26,6 +27,7 @@ from finledger.functions.dates import (
     year_month_label,
     year_quarter_label,
 )
+from finledger.functions.ids import account_id_of
 from finledger.functions.money import TOTAL
 from finledger.operators.categories import category_of, ordered_rules
 from finledger.operators.normalize import accepted_lines
@@ -55,14 +57,28 @@ MONTH_COLUMNS = ACCOUNT_COLUMNS + (
 
 
 def _attribute_groups(accepted: DataFrame) -> DataFrame:
-    dated = accepted.withColumn("year", F.year("period_start")).withColumn("month", F.month("period_start"))
-    return dated.groupBy("account_id", "year", "month", *ACCOUNT_ATTRS).agg(
+    """Lines combined per attribute spelling and month; the account id is hashed per group.
+
+    The account id depends only on source, type and name, which are grouping
+    keys, so hashing after the map-side combine gives the same ids while
+    hashing each spelling and month once instead of every line.
+    """
+    dated = (
+        accepted.drop("account_id")
+        .withColumn("year", F.year("period_start"))
+        .withColumn("month", F.month("period_start"))
+    )
+    groups = dated.groupBy("year", "month", *ACCOUNT_ATTRS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("amount").alias("total"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.min("line_id").alias("first_line_id"),
     )
+    account_id = F.coalesce(
+        account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")
+    )
+    return groups.withColumn("account_id", account_id)
 
 
 def _categorized(df: DataFrame, rules: DataFrame) -> DataFrame:
