@@ -30,7 +30,7 @@ from finledger.functions.dates import (
 from finledger.functions.ids import account_id_of
 from finledger.functions.money import TOTAL
 from finledger.operators.categories import category_of, ordered_rules
-from finledger.operators.normalize import accepted_lines
+from finledger.operators.normalize import accepted_lines, stage_lines
 from finledger.plans.joins import size_checked_join
 
 ACCOUNT_ATTRS = ("account_name", "account_type", "parent_account", "source_system", "source_account_id")
@@ -56,25 +56,30 @@ MONTH_COLUMNS = ACCOUNT_COLUMNS + (
 )
 
 
-def _attribute_groups(accepted: DataFrame) -> DataFrame:
-    """Lines combined per attribute spelling and month; the account id is hashed per group.
+def _attribute_groups(staged: DataFrame) -> DataFrame:
+    """Accepted lines combined per attribute spelling and month; the account id is hashed per group.
 
-    The account id depends only on source, type and name, which are grouping
-    keys, so hashing after the map-side combine gives the same ids while
-    hashing each spelling and month once instead of every line.
+    ``staged`` are staged lines with their ``status`` (NULL when accepted).
+    Acceptance is a condition inside the aggregates rather than a filter, so
+    each line's dates and status are computed once (a filter would be pushed
+    below the projection and evaluate them twice); groups without accepted
+    lines are dropped afterwards. The account id depends only on source, type
+    and name, which are grouping keys, so hashing after the map-side combine
+    gives the same ids while hashing each spelling and month once.
     """
+    ok = F.col("status").isNull()
     dated = (
-        accepted.drop("account_id")
+        staged.drop("account_id")
         .withColumn("year", F.year("period_start"))
         .withColumn("month", F.month("period_start"))
     )
     groups = dated.groupBy("year", "month", *ACCOUNT_ATTRS).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").alias("total"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        F.min("line_id").alias("first_line_id"),
-    )
+        F.count_if(ok).alias("lines"),
+        F.sum(F.when(ok, F.col("amount"))).alias("total"),
+        F.min(F.when(ok, F.col("amount"))).alias("min_amount"),
+        F.max(F.when(ok, F.col("amount"))).alias("max_amount"),
+        F.min(F.when(ok, F.col("line_id"))).alias("first_line_id"),
+    ).where(F.col("lines") > 0)
     account_id = F.coalesce(
         account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")
     )
@@ -96,14 +101,14 @@ def _first_attributes(groups: DataFrame, rules: DataFrame) -> DataFrame:
     return _categorized(attrs, rules)
 
 
-def first_line_accounts(accepted: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per account id of accepted lines, with its first line's attributes and category."""
-    return _first_attributes(_attribute_groups(accepted), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
+def first_line_accounts(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per account id of staged lines' accepted lines, with its first line's attributes and category."""
+    return _first_attributes(_attribute_groups(staged), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
 
 
 def ledger_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per account id of the ledger, with its first line's attributes and category."""
-    return first_line_accounts(accepted_lines(lines), rules)
+    return first_line_accounts(stage_lines(lines), rules)
 
 
 def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
     partitioning, so the plan has one shuffle of combined line groups and one of
     account-month rows, and no join.
     """
-    groups = _attribute_groups(accepted_lines(lines))
+    groups = _attribute_groups(stage_lines(lines))
     per_account = Window.partitionBy("account_id")
     firsts = groups.withColumn("a", F.min_by(F.struct(*ACCOUNT_ATTRS), F.col("first_line_id")).over(per_account))
     measures = firsts.groupBy("account_id", "year", "month", "a").agg(
@@ -179,7 +184,7 @@ def ledger_line_rows(lines: DataFrame, rules: DataFrame) -> DataFrame:
     month``.
     """
     accepted = accepted_lines(lines)
-    firsts = _first_attributes(_attribute_groups(accepted), rules).select(
+    firsts = _first_attributes(_attribute_groups(stage_lines(lines)), rules).select(
         "account_id",
         "account_name",
         "account_type",
