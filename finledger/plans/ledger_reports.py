@@ -17,9 +17,17 @@ from finledger.plans.reference_sql import avg_sql, pct_sql, with_ledger
 from finledger.sources.tables import read_table
 
 
-def monthly_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly ledger of a landing folder's line feed."""
-    return account_months(read_table(spark, folder, "ledger_lines"), read_table(spark, folder, "category_rules"))
+def monthly_ledger(spark: SparkSession, folder: str, shared: bool = False) -> DataFrame:
+    """The monthly ledger of a landing folder's line feed.
+
+    With ``shared`` the aggregate is checkpointed to the session's checkpoint
+    directory first: reports that read it several times (a self-join, a
+    scalar subquery, several datasets) then read that small table instead of
+    aggregating the lines once per use, and lost executors cannot force the
+    aggregation to run again.
+    """
+    months = account_months(read_table(spark, folder, "ledger_lines"), read_table(spark, folder, "category_rules"))
+    return months.checkpoint(eager=True) if shared else months
 
 
 # --- views -------------------------------------------------------------------
@@ -87,7 +95,7 @@ YOY_GROWTH_SQL = with_ledger(_YOY_CTE + "\nSELECT * FROM yoy")
 
 
 def yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return views.yoy_growth(monthly_ledger(spark, folder))
+    return views.yoy_growth(monthly_ledger(spark, folder, shared=True))
 
 
 _TOP_YEARLY_CTE = f""",
@@ -333,7 +341,7 @@ YOY_GROWTH_REPORT_SQL = with_ledger(
 
 
 def yoy_growth_report(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
-    return dashboard.yoy_growth_report(monthly_ledger(spark, folder), year)
+    return dashboard.yoy_growth_report(monthly_ledger(spark, folder, shared=True), year)
 
 
 TOP_ACCOUNTS_REPORT_SQL = with_ledger(
@@ -365,7 +373,7 @@ def trend_report(spark: SparkSession, folder: str, year: int = 2024, account_typ
 
 
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.dashboard_overview(monthly_ledger(spark, folder))
+    return dashboard.dashboard_overview(monthly_ledger(spark, folder, shared=True))
 
 
 DASHBOARD_KPIS_SQL = with_ledger(
@@ -408,7 +416,7 @@ SELECT year_month, month_total FROM newest ORDER BY year, month"""
 
 
 def latest_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.latest_revenue_trend(monthly_ledger(spark, folder))
+    return dashboard.latest_revenue_trend(monthly_ledger(spark, folder, shared=True))
 
 
 LATEST_TOP_ACCOUNTS_SQL = with_ledger(
@@ -424,7 +432,7 @@ ORDER BY account_type, rank_in_type_year"""
 
 
 def latest_top_accounts(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    return dashboard.latest_top_accounts(monthly_ledger(spark, folder), n)
+    return dashboard.latest_top_accounts(monthly_ledger(spark, folder, shared=True), n)
 
 
 PROFIT_LOSS_SERIES_SQL = with_ledger(
