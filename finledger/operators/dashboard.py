@@ -63,8 +63,7 @@ def top_accounts_report(
 ) -> DataFrame:
     """Top accounts per type and period (yearly, anything else quarterly), by year then total.
 
-    The rank filter is planned as a per-partition group limit, so only the top
-    rows of each type and period leave the map side.
+    Ranks come from the view, computed over all accounts before the filters.
     """
     if period == "yearly":
         df, rank = views.top_accounts_yearly(months), "rank_in_type_year"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from finledger.functions.dates import month_name_of, year_month_label, year_quarter_label
 from finledger.functions.money import TOTAL, exact_avg, pct
+from finledger.operators.ranking import row_number_within
 
 
 def _typed_sum(account_type: str) -> F.Column:
@@ -138,16 +139,19 @@ def _account_totals(months: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _rank_order() -> list[F.Column]:
+    return [F.col("total_amount").desc(), F.col("account_name").asc(), F.col("account_category").asc()]
+
+
 def top_accounts_yearly(months: DataFrame) -> DataFrame:
     """Accounts by name, type, category and year, ranked within type and year by total.
 
-    Accounts of different sources with one name merge. Ties rank by name, then category.
+    Accounts of different sources with one name merge. Ties rank by name, then
+    category. The ranking never gathers a type and year into one task.
     """
     g = _account_totals(months, ["account_name", "account_type", "account_category", "year"])
-    w = Window.partitionBy("account_type", "year").orderBy(
-        F.col("total_amount").desc(), F.col("account_name").asc(), F.col("account_category").asc()
-    )
-    return g.select(
+    ranked = row_number_within(g, ["account_type", "year"], _rank_order(), "rank_in_type_year")
+    return ranked.select(
         "account_name",
         "account_type",
         "account_category",
@@ -155,7 +159,7 @@ def top_accounts_yearly(months: DataFrame) -> DataFrame:
         "transaction_count",
         "total_amount",
         exact_avg(F.col("total_amount"), F.col("transaction_count")).alias("avg_amount"),
-        F.row_number().over(w).alias("rank_in_type_year"),
+        "rank_in_type_year",
     )
 
 
@@ -163,10 +167,8 @@ def top_accounts_quarterly(months: DataFrame) -> DataFrame:
     """As :func:`top_accounts_yearly`, per quarter; ranked within type and quarter."""
     g = _account_totals(months, ["account_name", "account_type", "account_category", "year", "quarter"])
     g = g.withColumn("year_quarter", year_quarter_label(F.col("year"), F.col("quarter")))
-    w = Window.partitionBy("account_type", "year_quarter").orderBy(
-        F.col("total_amount").desc(), F.col("account_name").asc(), F.col("account_category").asc()
-    )
-    return g.select(
+    ranked = row_number_within(g, ["account_type", "year_quarter"], _rank_order(), "rank_in_quarter")
+    return ranked.select(
         "account_name",
         "account_type",
         "account_category",
@@ -176,7 +178,7 @@ def top_accounts_quarterly(months: DataFrame) -> DataFrame:
         "transaction_count",
         "total_amount",
         exact_avg(F.col("total_amount"), F.col("transaction_count")).alias("avg_amount"),
-        F.row_number().over(w).alias("rank_in_quarter"),
+        "rank_in_quarter",
     )
 
 

@@ -101,3 +101,41 @@ def test_default_calendar(spark):
         20200101, "2020-Q1", "2020-01", "January")
     wider = warehouse.build_calendar(spark, "2019-12-30", "2020-01-02", cal)
     assert wider.count() == 2559
+
+
+def test_distributed_row_number_equals_a_window(spark):
+    from pyspark.sql import Window
+
+    from finledger.operators.ranking import row_number_within
+
+    # Made-up rows: 3 groups of very different sizes, many ties in the value.
+    rows = [(g, i % 7, f"n{i:04d}") for g, size in (("a", 500), ("b", 3), ("c", 1200)) for i in range(size)]
+    df = spark.createDataFrame(rows, "g string, v int, n string").repartition(13)
+    order = [F.col("v").desc(), F.col("n").asc()]
+    got = {(r.g, r.n): r.rk for r in row_number_within(df, ["g"], order, "rk").collect()}
+    want = {
+        (r.g, r.n): r.rk
+        for r in df.withColumn("rk", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+    }
+    assert got == want
+
+
+def test_dashboard_overview_payloads(spark, data_root):
+    import json
+
+    from finledger.plans import ledger_reports as lr
+
+    folder = f"{data_root}/sf0.01"
+    rows = lr.dashboard_overview(spark, folder).collect()
+    by_set = {}
+    for r in rows:
+        by_set.setdefault(r.dataset, []).append(json.loads(r.payload))
+    latest = lr.ledger_stats(spark, folder).first().latest_year
+    pl = lr.profit_loss_report(spark, folder, year=latest).collect()
+    assert sorted(p["year_quarter"] for p in by_set["profit_loss"]) == sorted(r.year_quarter for r in pl)
+    trends = lr.trend_report(spark, folder, year=latest, account_type="").collect()
+    assert len(by_set["trends"]) == len(trends)
+    top = lr.top_accounts_report(spark, folder, account_type="expense", limit=5).collect()
+    assert sorted((p["year"], p["account_name"]) for p in by_set["top_expenses"]) == sorted(
+        (r.year, r.account_name) for r in top)
+    assert set(by_set["profit_loss"][0]) == set(pl[0].asDict())
