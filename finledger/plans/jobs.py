@@ -486,10 +486,11 @@ def _doc_line_ids(lines: DataFrame, order_cols: list[str]) -> DataFrame:
 
     The id orders lines as a reader meets them (documents by id, then rows
     depth-first and periods left to right), which decides the first line of
-    an account. A window numbers the lines of one document, so it never holds
-    more than one document's lines.
+    an account. A window numbers the lines of one document row (``doc_row``),
+    so it never holds more than one document's lines, however often a
+    document is repeated; repeats get the same ids.
     """
-    w = Window.partitionBy("doc_id").orderBy(*order_cols)
+    w = Window.partitionBy("doc_row").orderBy(*order_cols)
     seq = F.row_number().over(w)
     return lines.withColumn(
         "line_id", (F.col("doc_id").cast("decimal(38,0)") * F.lit(10**12) + seq).cast("decimal(38,0)")

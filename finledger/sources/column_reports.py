@@ -131,18 +131,18 @@ def _is_named_data(n: str) -> str:
 # children of the level before. Each node carries its section type, its named
 # parent and the document's money columns, so no step joins back to documents.
 _ROW_WALK = f"""
-WITH RECURSIVE nodes(doc_id, source_file, currency, periods, path, node, account_type, parent_account) AS (
-  SELECT d.doc_id, d.source_file, d.currency, d.periods, array(c.pos), c.child,
+WITH RECURSIVE nodes(doc_id, doc_row, source_file, currency, periods, path, node, account_type, parent_account) AS (
+  SELECT d.doc_id, d.doc_row, d.source_file, d.currency, d.periods, array(c.pos), c.child,
          {_SECTION_TYPE.format(n='c.child', inherited='CAST(NULL AS STRING)')},
          CAST(NULL AS STRING)
   FROM {{roots}} d LATERAL VIEW posexplode(d.children) c AS pos, child
   UNION ALL
-  SELECT n.doc_id, n.source_file, n.currency, n.periods, concat(n.path, array(c.pos)), c.child,
+  SELECT n.doc_id, n.doc_row, n.source_file, n.currency, n.periods, concat(n.path, array(c.pos)), c.child,
          {_SECTION_TYPE.format(n='c.child', inherited='n.account_type')},
          CASE WHEN {_is_named_data('n.node')} THEN {_name('n.node')} ELSE n.parent_account END
   FROM nodes n LATERAL VIEW posexplode({_children('n.node')}) c AS pos, child
 )
-SELECT doc_id, source_file, currency, periods, path, node, account_type, parent_account
+SELECT doc_id, doc_row, source_file, currency, periods, path, node, account_type, parent_account
 FROM nodes WHERE {_is_named_data('node')}
 """
 
@@ -152,6 +152,7 @@ def _data_rows(docs: DataFrame) -> DataFrame:
     d = _valid(docs)
     roots = d.select(
         "doc_id",
+        F.monotonically_increasing_id().alias("doc_row"),
         "source_file",
         F.coalesce(text(F.col("doc"), "$.data.Header.Currency"), F.lit("USD")).alias("currency"),
         _periods(F.col("doc")).alias("periods"),
@@ -177,11 +178,13 @@ def flatten_report_rows(docs: DataFrame) -> DataFrame:
 
 def unpivot_report_cells(docs: DataFrame) -> DataFrame:
     """Raw lines: one per named Data row and money column i whose row has a cell i+1."""
-    return report_lines(docs).drop("source_file")
+    return report_lines(docs).drop("source_file", "doc_row")
 
 
 def report_lines(docs: DataFrame) -> DataFrame:
-    """:func:`unpivot_report_cells` with each line's ``source_file``.
+    """:func:`unpivot_report_cells` with each line's ``source_file`` and ``doc_row``.
+
+    ``doc_row`` tells apart repeated rows of one document within a run.
 
     Cell text loses every ',' and '$' and must then be a plain number; anything
     else (``(50)``, empty text, a JSON number) counts as 0, and zero lines are
@@ -190,6 +193,7 @@ def report_lines(docs: DataFrame) -> DataFrame:
     rows = _data_rows(docs).withColumn("cells", F.try_variant_get(F.col("node"), "$.ColData", "array<variant>"))
     cells = rows.select(
         "doc_id",
+        "doc_row",
         "source_file",
         "path",
         "node",
@@ -218,4 +222,5 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "currency",
         F.lit("quickbooks").alias("source_system"),
         "source_file",
+        "doc_row",
     )
