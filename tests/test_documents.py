@@ -152,3 +152,15 @@ def test_document_line_ids_follow_reading_order(spark):
         (" Widgets ", "2024-01-01"), (" Widgets ", "2024-02-01"), (" Widgets ", None)]
     statements = period_statement_lines(_docs(spark, [json.dumps(PERIOD_STATEMENT)])).orderBy("line_id").collect()
     assert [r.account_name for r in statements] == ["Gears", "Bolts", "Rent"]
+
+
+def test_documents_from_raw_files(spark, tmp_path):
+    from finledger.sources.documents import read_document_files
+
+    (tmp_path / "a.json").write_text(json.dumps(COLUMN_REPORT))
+    (tmp_path / "b.json").write_text('{"data": {"Header": {}')
+    docs = read_document_files(spark, str(tmp_path))
+    errors = {r.source_file.rsplit("/", 1)[-1]: r.error for r in cr.validate_column_reports(docs).collect()}
+    assert errors == {"a.json": None, "b.json": "invalid_json"}
+    assert cr.unpivot_report_cells(docs).count() == 6
+    assert docs.select("doc_id").distinct().count() == 2
