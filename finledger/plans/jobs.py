@@ -223,7 +223,7 @@ def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str,
         "account_id",
         F.coalesce(account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")),
     )
-    path = wh_.path("staging", f"batch={batch}")
+    path = wh_.path("staging", f"batch={batch}", "lines")
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -473,12 +473,22 @@ def load_lines(
 
 
 def _quarantine(wh_: Warehouse, docs: DataFrame, error_of, batch: str) -> DataFrame:
-    """Write the invalid documents of a batch with their error; return all documents, parsed and checked."""
+    """Parse and check a batch's documents once; quarantine the invalid ones.
+
+    The parsed documents are staged as Parquet with their variant and error,
+    so the later walks read the variant instead of parsing the text again.
+    Returns the staged documents.
+    """
+    staged_path = wh_.path("staging", f"batch={batch}", "documents")
     checked = parsed(docs).withColumn("error", error_of(F.col("doc")))
-    checked.where(F.col("error").isNotNull()).select("doc_id", "source_file", "received_at", "body", "error").write.mode(
+    checked.select("doc_id", "source_file", "received_at", "body", "doc", "error").write.mode("overwrite").parquet(
+        staged_path
+    )
+    staged = docs.sparkSession.read.parquet(staged_path)
+    staged.where(F.col("error").isNotNull()).select("doc_id", "source_file", "received_at", "body", "error").write.mode(
         "overwrite"
     ).parquet(wh_.path("quarantine", f"batch={batch}"))
-    return checked
+    return staged
 
 
 def _doc_line_ids(lines: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -499,7 +509,7 @@ def _doc_line_ids(lines: DataFrame, order_cols: list[str]) -> DataFrame:
 
 def column_report_lines(docs: DataFrame) -> DataFrame:
     """Raw lines of valid column-report documents, with orderable line ids and their file."""
-    lines = cr.report_lines(docs.select("doc_id", "source_file", "received_at", "body"))
+    lines = cr.report_lines(docs)
     with_ids = _doc_line_ids(lines, ["path", "ordinal"])
     return with_ids.select(
         *[
@@ -530,14 +540,14 @@ def load_column_reports(
     """
     batch = batch or uuid.uuid4().hex
     checked = _quarantine(wh_, docs, cr.validation_error, batch)
-    valid = checked.where(F.col("error").isNull()).drop("doc", "error")
+    valid = checked.where(F.col("error").isNull()).drop("error")
     lines = column_report_lines(valid)
     return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key), batch)
 
 
 def period_statement_lines(docs: DataFrame) -> DataFrame:
     """Raw lines of valid period-statement documents, with orderable line ids and their file."""
-    lines = ps.statement_lines(docs.select("doc_id", "source_file", "received_at", "body"))
+    lines = ps.statement_lines(docs)
     return _doc_line_ids(lines, ["path"]).select(*RAW_LINE_COLUMNS, "source_file")
 
 
@@ -555,7 +565,7 @@ def load_period_statements(
     """
     batch = batch or uuid.uuid4().hex
     checked = _quarantine(wh_, docs, ps.validation_error, batch)
-    valid = checked.where(F.col("error").isNull()).drop("doc", "error")
+    valid = checked.where(F.col("error").isNull()).drop("error")
     lines = period_statement_lines(valid)
     return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key), batch)
 

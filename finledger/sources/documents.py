@@ -29,7 +29,12 @@ def read_document_files(spark: SparkSession, paths: str | list[str]) -> DataFram
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """Documents with their body parsed as a variant in ``doc`` (NULL when it is not JSON)."""
+    """Documents with their body parsed as a variant in ``doc`` (NULL when it is not JSON).
+
+    Documents that already carry ``doc`` (for instance staged ones) are not parsed again.
+    """
+    if "doc" in docs.columns:
+        return docs
     return docs.withColumn("doc", F.try_parse_json(F.col("body")))
 
 
