@@ -14,10 +14,12 @@ A warehouse is a folder on shared storage:
 Each run stages its input once (parse, normalise, classify), so the source is
 scanned once and the later steps survive lost executors by reading the staged
 files instead of recomputing. Dimensions are written before facts and the run
-log last, so a failed run never leaves facts without their keys. Everything a
-batch writes lives in folders named by its batch id, and run ids derive from
-it, so replaying a batch (a restarted stream) replaces its own output instead
-of adding to it.
+log last, so a failed run never leaves facts without their keys. Every attempt
+writes into its own new folder under ``staging/batch=<id>/attempt=<uuid>/``;
+facts, rejects and quarantined documents are then committed by renaming that
+folder to the batch's place, which happens only if the batch has no committed
+output yet. Run ids derive from the batch id, so replaying a batch (a
+restarted stream) neither duplicates nor deletes anything.
 """
 
 from __future__ import annotations
@@ -110,6 +112,22 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _commit(spark: SparkSession, written: str, target: str) -> bool:
+    """Move a folder this attempt wrote to its final place, unless that place is taken."""
+    src, fs = _fs_path(spark, written)
+    dst, _ = _fs_path(spark, target)
+    if not fs.exists(src) or fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -217,14 +235,18 @@ def current_runs(spark: SparkSession, wh_: Warehouse) -> DataFrame:
 # --- the load ----------------------------------------------------------------
 
 
-def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str, batch: str) -> DataFrame:
+def _attempt_path(wh_: Warehouse, batch: str, attempt: str, *parts: str) -> str:
+    return wh_.path("staging", f"batch={batch}", f"attempt={attempt}", *parts)
+
+
+def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str, batch: str, attempt: str) -> DataFrame:
     """Normalise and classify every line once, write the result, and read it back."""
     staged = stage_lines(lines.withColumn("_run_key", F.col(run_key)), keep=("_run_key",)).withColumn(
         "account_id",
         F.coalesce(account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")),
     )
-    path = wh_.path("staging", f"batch={batch}", "lines")
-    staged.write.mode("overwrite").parquet(path)
+    path = _attempt_path(wh_, batch, attempt, "lines")
+    staged.write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -248,6 +270,7 @@ def _load_staged(
     runs: dict[str, str],
     batch: str,
     summary: list[Row],
+    attempt: str,
 ) -> dict[str, tuple[int, int]]:
     """Upsert dimensions, append facts, write rejects; returns (processed, failed) per run key."""
     accepted = staged.where(F.col("status").isNull())
@@ -286,11 +309,16 @@ def _load_staged(
         first_key,
         count_dimensions=False,
     )
-    facts.write.mode("overwrite").partitionBy("year").parquet(f"{facts_path}/batch={batch}")
+    written = _attempt_path(wh_, batch, attempt, "facts")
+    facts.write.mode("error").partitionBy("year").parquet(written)
+    _commit(spark, written, f"{facts_path}/batch={batch}")
 
     rejects = _reject_rows(staged.where(F.col("status").isNotNull() & (F.col("status") != "zero")))
     run_ids = spark.createDataFrame([(k, r) for k, r in runs.items()], "_run_key string, run_id string")
-    write_rejects(rejects.join(F.broadcast(run_ids), "_run_key"), wh_.path("rejects"))
+    written = _attempt_path(wh_, batch, attempt, "rejects")
+    write_rejects(rejects.join(F.broadcast(run_ids), "_run_key"), written)
+    for run_id in runs.values():
+        _commit(spark, f"{written}/run_id={run_id}", wh_.path("rejects", f"run_id={run_id}"))
 
     counts: dict[str, tuple[int, int]] = {}
     for r in summary:
@@ -420,6 +448,7 @@ def load_lines(
     source_system: str | None = None,
     expected_keys: list[str] | None = None,
     batch: str | None = None,
+    attempt: str | None = None,
 ) -> list[dict]:
     """Load raw lines as one run per distinct value of ``run_key``.
 
@@ -430,10 +459,11 @@ def load_lines(
     loading the same batch again replaces its facts. Returns one result per run.
     """
     batch = batch or uuid.uuid4().hex
+    attempt = attempt or uuid.uuid4().hex
     started = _now()
     keyed = lines.withColumn("source_system", F.coalesce(F.col("source_system"), F.lit("unknown")))
     try:
-        staged = _stage(spark, wh_, keyed, run_key, batch)
+        staged = _stage(spark, wh_, keyed, run_key, batch, attempt)
         summary = _summary(staged)
         keys_to_sources = {r["_run_key"]: r["source_system"] for r in summary}
     except Exception as exc:
@@ -454,7 +484,7 @@ def load_lines(
     ]
     append_run_log(spark, wh_, events)
     try:
-        counts = _load_staged(spark, wh_, staged, rules, runs, batch, summary)
+        counts = _load_staged(spark, wh_, staged, rules, runs, batch, summary, attempt)
     except Exception as exc:
         done = [
             dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc)[:2000],
@@ -472,22 +502,25 @@ def load_lines(
     return done
 
 
-def _quarantine(wh_: Warehouse, docs: DataFrame, error_of, batch: str) -> DataFrame:
+def _quarantine(wh_: Warehouse, docs: DataFrame, error_of, batch: str, attempt: str) -> DataFrame:
     """Parse and check a batch's documents once; quarantine the invalid ones.
 
     The parsed documents are staged as Parquet with their variant and error,
     so the later walks read the variant instead of parsing the text again.
     Returns the staged documents.
     """
-    staged_path = wh_.path("staging", f"batch={batch}", "documents")
+    spark = docs.sparkSession
+    staged_path = _attempt_path(wh_, batch, attempt, "documents")
     checked = parsed(docs).withColumn("error", error_of(F.col("doc")))
-    checked.select("doc_id", "source_file", "received_at", "body", "doc", "error").write.mode("overwrite").parquet(
+    checked.select("doc_id", "source_file", "received_at", "body", "doc", "error").write.mode("error").parquet(
         staged_path
     )
-    staged = docs.sparkSession.read.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    written = _attempt_path(wh_, batch, attempt, "quarantine")
     staged.where(F.col("error").isNotNull()).select("doc_id", "source_file", "received_at", "body", "error").write.mode(
-        "overwrite"
-    ).parquet(wh_.path("quarantine", f"batch={batch}"))
+        "error"
+    ).parquet(written)
+    _commit(spark, written, wh_.path("quarantine", f"batch={batch}"))
     return staged
 
 
@@ -539,10 +572,11 @@ def load_column_reports(
     With ``run_key='source_file'`` every valid file is its own run.
     """
     batch = batch or uuid.uuid4().hex
-    checked = _quarantine(wh_, docs, cr.validation_error, batch)
+    attempt = uuid.uuid4().hex
+    checked = _quarantine(wh_, docs, cr.validation_error, batch, attempt)
     valid = checked.where(F.col("error").isNull()).drop("error")
     lines = column_report_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key), batch)
+    return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key), batch, attempt)
 
 
 def period_statement_lines(docs: DataFrame) -> DataFrame:
@@ -564,10 +598,11 @@ def load_period_statements(
     With ``run_key='source_file'`` every valid file is its own run.
     """
     batch = batch or uuid.uuid4().hex
-    checked = _quarantine(wh_, docs, ps.validation_error, batch)
+    attempt = uuid.uuid4().hex
+    checked = _quarantine(wh_, docs, ps.validation_error, batch, attempt)
     valid = checked.where(F.col("error").isNull()).drop("error")
     lines = period_statement_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key), batch)
+    return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key), batch, attempt)
 
 
 def load_flat_lines(spark: SparkSession, wh_: Warehouse, lines: DataFrame, rules: DataFrame) -> list[dict]:

@@ -141,12 +141,15 @@ def test_resume_skips_completed_files(spark, folder):
 def test_batch_replay_replaces_its_own_output(spark, folder):
     wh_ = _seeded(spark, folder)
     rules = read_table(spark, folder, "category_rules")
-    statements = read_table(spark, folder, "pl_statements")
+    reports = read_table(spark, folder, "pl_reports")
     batch = f"replay-{uuid.uuid4().hex}"
-    first = jobs.load_period_statements(spark, wh_, statements, rules, batch=batch)
+    first = jobs.load_column_reports(spark, wh_, reports, rules, batch=batch)
     count = _facts(spark, wh_).count()
-    second = jobs.load_period_statements(spark, wh_, statements, rules, batch=batch)
+    rejects = jobs.read_rejects(spark, wh_.path("rejects")).count()
+    assert rejects == first[0]["records_failed"] > 0
+    second = jobs.load_column_reports(spark, wh_, reports, rules, batch=batch)
     assert _facts(spark, wh_).count() == count
+    assert jobs.read_rejects(spark, wh_.path("rejects")).count() == rejects
     assert [r["run_id"] for r in first] == [r["run_id"] for r in second]
 
 
