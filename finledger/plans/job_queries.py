@@ -163,3 +163,20 @@ RUN_AUDIT_SQL = with_staged(
 
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_audit(spark, new_warehouse(spark), read_table(spark, folder, "ledger_lines"))
+
+
+def profit_loss_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the flat feed into a warehouse, then report quarterly profit and loss from its star.
+
+    The report reads the fact table (partitioned by year) and the account
+    dimension, aggregating facts per account and month before meeting the
+    dimension; it equals the report computed from the raw feed.
+    """
+    from finledger.operators import views
+    from finledger.plans.ledger import account_months_from_star
+
+    wh_ = _seeded(spark, folder)
+    jobs.load_flat_lines(spark, wh_, read_table(spark, folder, "ledger_lines"), _rules(spark, folder))
+    facts = spark.read.parquet(wh_.path("fact_financials"))
+    accounts = jobs.read_dimension(spark, wh_.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA)
+    return views.profit_loss(account_months_from_star(facts, accounts))
