@@ -19,9 +19,15 @@ def _typed_sum(account_type: str) -> F.Column:
     return F.sum(F.when(F.col("account_type") == account_type, F.col("total")).otherwise(F.lit(0))).cast(TOTAL)
 
 
-def monthly_summary(months: DataFrame) -> DataFrame:
-    """Per month and account type: distinct accounts, total, mean, min and max line amount."""
-    g = months.groupBy("year", "quarter", "month", "account_type").agg(
+def monthly_summary(months: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per month and account type: distinct accounts, total, mean, min and max line amount.
+
+    ``by`` names extra grouping columns of the monthly ledger (see
+    :func:`finledger.plans.ledger.account_months`); the same holds for the
+    other views that take it.
+    """
+    by = tuple(by)
+    g = months.groupBy(*by, "year", "quarter", "month", "account_type").agg(
         F.count(F.lit(1)).alias("account_count"),
         F.sum("total").cast(TOTAL).alias("total_amount"),
         F.sum("lines").alias("n"),
@@ -29,6 +35,7 @@ def monthly_summary(months: DataFrame) -> DataFrame:
         F.max("max_amount").alias("max_amount"),
     )
     return g.select(
+        *by,
         "year",
         "quarter",
         "month",
@@ -44,11 +51,12 @@ def monthly_summary(months: DataFrame) -> DataFrame:
     )
 
 
-def category_performance(months: DataFrame) -> DataFrame:
+def category_performance(months: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per category, account type and quarter: accounts, lines, total, mean, min and max."""
+    by = tuple(by)
     g = (
         months.where(F.col("account_category").isNotNull())
-        .groupBy("account_category", "account_type", "year", "quarter")
+        .groupBy(*by, "account_category", "account_type", "year", "quarter")
         .agg(
             F.count_distinct("account_id").alias("account_count"),
             F.sum("lines").alias("transaction_count"),
@@ -58,6 +66,7 @@ def category_performance(months: DataFrame) -> DataFrame:
         )
     )
     return g.select(
+        *by,
         "account_category",
         "account_type",
         "year",
@@ -72,12 +81,13 @@ def category_performance(months: DataFrame) -> DataFrame:
     )
 
 
-def profit_loss(months: DataFrame) -> DataFrame:
+def profit_loss(months: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per quarter: revenue, COGS, expenses, gross and net profit and net margin.
 
     Type ``other`` is left out of every measure.
     """
-    g = months.groupBy("year", "quarter").agg(
+    by = tuple(by)
+    g = months.groupBy(*by, "year", "quarter").agg(
         _typed_sum("revenue").alias("revenue"),
         _typed_sum("cogs").alias("cogs"),
         _typed_sum("expense").alias("expenses"),
@@ -85,6 +95,7 @@ def profit_loss(months: DataFrame) -> DataFrame:
     gross = (F.col("revenue") - F.col("cogs")).cast(TOTAL)
     net = (F.col("revenue") - F.col("cogs") - F.col("expenses")).cast(TOTAL)
     return g.select(
+        *by,
         "year",
         "quarter",
         year_quarter_label(F.col("year"), F.col("quarter")).alias("year_quarter"),
@@ -182,18 +193,20 @@ def top_accounts_quarterly(months: DataFrame) -> DataFrame:
     )
 
 
-def trend_analysis(months: DataFrame) -> DataFrame:
+def trend_analysis(months: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each account type's monthly total against its previous observed month.
 
     Gaps are skipped, so March follows January when February has no lines. The
     percent keeps the sign of the previous total.
     """
-    g = months.groupBy("account_type", "year", "month").agg(F.sum("total").cast(TOTAL).alias("month_total"))
-    w = Window.partitionBy("account_type").orderBy("year", "month")
+    by = tuple(by)
+    g = months.groupBy(*by, "account_type", "year", "month").agg(F.sum("total").cast(TOTAL).alias("month_total"))
+    w = Window.partitionBy(*by, "account_type").orderBy("year", "month")
     prev = F.lag("month_total").over(w)
     with_prev = g.withColumn("prev_month_total", prev)
     change = (F.col("month_total") - F.col("prev_month_total")).cast(TOTAL)
     return with_prev.select(
+        *by,
         "account_type",
         "year",
         "month",

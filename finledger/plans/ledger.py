@@ -56,7 +56,7 @@ MONTH_COLUMNS = ACCOUNT_COLUMNS + (
 )
 
 
-def _attribute_groups(staged: DataFrame) -> DataFrame:
+def _attribute_groups(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines combined per attribute spelling and month; the account id is hashed per group.
 
     ``staged`` are staged lines with their ``status`` (NULL when accepted).
@@ -73,7 +73,7 @@ def _attribute_groups(staged: DataFrame) -> DataFrame:
         .withColumn("year", F.year("period_start"))
         .withColumn("month", F.month("period_start"))
     )
-    groups = dated.groupBy("year", "month", *ACCOUNT_ATTRS).agg(
+    groups = dated.groupBy(*by, "year", "month", *ACCOUNT_ATTRS).agg(
         F.count_if(ok).alias("lines"),
         F.sum(F.when(ok, F.col("amount"))).alias("total"),
         F.min(F.when(ok, F.col("amount"))).alias("min_amount"),
@@ -111,9 +111,13 @@ def ledger_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return first_line_accounts(stage_lines(lines), rules)
 
 
-def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
+def account_months(lines: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The ledger aggregated to one row per account and month of ``period_start``.
 
+    ``by`` names extra line columns (such as ``currency`` or a company id) to
+    keep apart; the monthly rows are then per account, month and those
+    columns, while each account still takes its first line's attributes.
+
     Columns: the account (id, first-line name, type, category, parent, source,
     source account id), ``year, quarter, month``, ``lines`` (line count),
     ``total`` (sum), ``min_amount`` and ``max_amount``.
@@ -123,10 +127,11 @@ def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
     partitioning, so the plan has one shuffle of combined line groups and one of
     account-month rows, and no join.
     """
-    groups = _attribute_groups(stage_lines(lines))
+    by = tuple(by)
+    groups = _attribute_groups(stage_lines(lines, keep=tuple(c for c in by if c != "currency")), by)
     per_account = Window.partitionBy("account_id")
     firsts = groups.withColumn("a", F.min_by(F.struct(*ACCOUNT_ATTRS), F.col("first_line_id")).over(per_account))
-    measures = firsts.groupBy("account_id", "year", "month", "a").agg(
+    measures = firsts.groupBy("account_id", *by, "year", "month", "a").agg(
         F.sum("lines").alias("lines"),
         F.sum("total").cast(TOTAL).alias("total"),
         F.min("min_amount").alias("min_amount"),
@@ -134,6 +139,7 @@ def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
     )
     flat = measures.select(
         "account_id",
+        *by,
         *[F.col(f"a.{c}").alias(c) for c in ACCOUNT_ATTRS],
         "year",
         quarter_of_month(F.col("month")).alias("quarter"),
@@ -143,7 +149,7 @@ def account_months(lines: DataFrame, rules: DataFrame) -> DataFrame:
         "min_amount",
         "max_amount",
     )
-    return _categorized(flat, rules).select(*MONTH_COLUMNS)
+    return _categorized(flat, rules).select(*by, *MONTH_COLUMNS)
 
 
 def account_months_from_star(facts: DataFrame, accounts: DataFrame) -> DataFrame:

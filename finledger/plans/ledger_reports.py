@@ -79,6 +79,25 @@ def profit_loss(spark: SparkSession, folder: str) -> DataFrame:
     return views.profit_loss(monthly_ledger(spark, folder))
 
 
+PROFIT_LOSS_BY_CURRENCY_SQL = with_ledger(f"""
+SELECT currency, year, quarter, year_quarter, revenue, cogs, expenses,
+       revenue - cogs AS gross_profit, revenue - cogs - expenses AS net_profit,
+       {pct_sql('revenue - cogs - expenses', 'revenue')} AS profit_margin_percent
+FROM (SELECT currency, year, quarter, year_quarter,
+             sum(CASE WHEN account_type = 'revenue' THEN amount ELSE 0 END) AS revenue,
+             sum(CASE WHEN account_type = 'cogs' THEN amount ELSE 0 END) AS cogs,
+             sum(CASE WHEN account_type = 'expense' THEN amount ELSE 0 END) AS expenses
+      FROM ledger GROUP BY currency, year, quarter, year_quarter)""")
+
+
+def profit_loss_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly profit and loss per currency: the ledger mixes currencies without conversion."""
+    months = account_months(
+        read_table(spark, folder, "ledger_lines"), read_table(spark, folder, "category_rules"), by=("currency",)
+    )
+    return views.profit_loss(months, by=("currency",))
+
+
 _YOY_CTE = """,
 yoy_years AS (SELECT account_category, account_type, year, sum(amount) AS amt FROM ledger GROUP BY ALL),
 yoy AS (
