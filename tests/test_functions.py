@@ -75,3 +75,11 @@ def test_account_id_is_case_blind_and_ignores_parent(spark):
     got = [r[0] for r in df.select(account_id_of(F.col("s"), F.col("t"), F.col("n"))).collect()]
     assert got[0] == got[1] == "5be847a878a7b99f"
     assert got[2] != got[0]
+
+
+def test_recommended_session_settings():
+    from finledger.session import recommended_conf
+
+    conf = recommended_conf(1000)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == 3000
