@@ -139,3 +139,45 @@ def test_dashboard_overview_payloads(spark, data_root):
     assert sorted((p["year"], p["account_name"]) for p in by_set["top_expenses"]) == sorted(
         (r.year, r.account_name) for r in top)
     assert set(by_set["profit_loss"][0]) == set(pl[0].asDict())
+
+
+def test_integrity_rules_each_fire(spark):
+    # Made-up star: every row below breaks exactly the rule named in its comment.
+    accounts = spark.createDataFrame(
+        [
+            (1, "a1", "Rent", "expense", "Facilities & Operations", None, False, "quickbooks", None),
+            (2, "a1", "Rent", "expense", "Facilities & Operations", None, False, "quickbooks", None),  # unique id
+            (2, "a3", None, "expense", None, None, False, "quickbooks", None),  # unique key, not-null name
+            (4, "a4", "x" * 501, "expense", None, "p" * 501, False, "quickbooks", None),  # two lengths
+        ],
+        "account_key bigint, account_id string, account_name string, account_type string, "
+        "account_category string, parent_account_name string, is_parent boolean, source_system string, "
+        "source_account_id string",
+    )
+    sources = spark.createDataFrame(
+        [(1, "quickbooks", None), (2, "quickbooks", None)], "source_key int, source_name string, source_description string"
+    )
+    facts = spark.createDataFrame(
+        [
+            (10, 1, 1, Decimal("1.00"), "USD", None),
+            (11, 9, 1, Decimal("1.00"), "USD", None),  # account fk
+            (12, 1, 7, Decimal("1.00"), "USD", None),  # source fk
+            (13, 1, 1, None, "EURO-DOLLARS", "r" * 256),  # not-null amount, two lengths
+        ],
+        "fact_key bigint, account_key bigint, source_key int, amount decimal(20,2), currency string, "
+        "source_record_id string",
+    )
+    got = {tuple(r) for r in warehouse.check_integrity(facts, accounts, sources).collect()}
+    assert got == {
+        ("fact_financials", "account_key", "fk", "9"),
+        ("fact_financials", "source_key", "fk", "7"),
+        ("fact_financials", "amount", "not_null", "13"),
+        ("fact_financials", "currency", "length", "13"),
+        ("fact_financials", "source_record_id", "length", "13"),
+        ("dim_account", "account_id", "unique", "a1"),
+        ("dim_account", "account_key", "unique", "2"),
+        ("dim_account", "account_name", "not_null", "a3"),
+        ("dim_account", "account_name", "length", "a4"),
+        ("dim_account", "parent_account_name", "length", "a4"),
+        ("dim_source", "source_name", "unique", "quickbooks"),
+    }
