@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, pii, secret_scan, spans, token_counts, warc
+from finledger.llm import byte_bpe, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
 from finledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +66,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts per known kind and all spans."""
     found = pii.find_personal_data(read_table(spark, folder, "documents"))
     return found.select("doc_id", *spans.summary(F.col("personal"), pii.BASE_KINDS))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the fixed and the learned rules keep it."""
+    judged = quality_rules.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
