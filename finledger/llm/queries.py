@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
+from finledger.llm import byte_bpe, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
 from finledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -79,3 +79,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and the numbers of those lines."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, threshold=0.8)
