@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
+from finledger.llm import byte_bpe, decontamination, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
 from finledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,3 +85,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that repeat an earlier one, and the numbers of those lines."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, threshold=0.8)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for every document and benchmark item that it leaks."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
