@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, decontamination, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
+from finledger.llm import byte_bpe, decontamination, language_model, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
 from finledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -92,3 +92,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of the documents, by id, is held out from training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
