@@ -35,3 +35,14 @@ def membership(keys: DataFrame, key: Column) -> Column:
     filled = dense_array(bits.groupBy("at").agg(F.bit_or("bit").alias("value")), FILTER_WORDS)
     word, bit = _place(key)
     return F.get(filled, word.cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) != 0
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose key is not in ``dropped``, a table of that one key column.
+
+    Only rows that the membership filter lets through take part in the join.
+    """
+    key = dropped.columns[0]
+    marked = rows.withColumn("_maybe", membership(dropped, F.col(key)))
+    checked = marked.where("_maybe").join(dropped, key, "left_anti")
+    return marked.where("NOT _maybe").unionByName(checked).drop("_maybe")

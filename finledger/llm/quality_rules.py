@@ -238,3 +238,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rules = learn_rules(measured, labels, id_col)
     judged = measured.withColumns({"base_failed": base_failed(), "failed_rule": verdict(rules)})
     return judged.withColumn("kept", F.col("failed_rule").isNull())
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the fixed limits and the learned rules, with their columns unchanged."""
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), F.col(id_col), F.col(text_col).alias("_text"))
+    measured = written(measure(rows, "_text").drop("_text"), "quality-rows")
+    return measured.where(verdict(learn_rules(measured, labels, id_col)).isNull()).select("_row.*")

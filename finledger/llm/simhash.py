@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finledger.llm.components import label_components
+from finledger.llm.lookup import without
 from finledger.llm.storage import written
 
 BITS = 64
@@ -195,3 +196,18 @@ def near_duplicates(
     least = merged.groupBy("component").agg(F.min("least_id").alias("component_id"))
     by_print = written(merged.join(least, "component").select(F.col("p").alias("fingerprint"), "component_id"), "simhash-groups")
     return marked.join(by_print, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def keep_one_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The row with the smallest id of each group of near duplicates, with its columns unchanged.
+
+    NULL ids come last; of repeated rows one stays.
+    """
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("_row"), F.monotonically_increasing_id().alias("_at"))
+    rows = written(rows, "simhash-rows")
+    found = near_duplicates(rows.select("_at", F.col(f"_row.{text_col}").alias("text")), shingle, max_distance, "_at", "text")
+    ranked = found.join(rows.select("_at", F.col(f"_row.{id_col}").alias("id")), "_at")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "_at")
+    first = ranked.groupBy("component_id").agg(F.min(place).alias("first"))
+    repeats = found.join(first, "component_id").where(F.col("_at") != F.col("first._at")).select("_at")
+    return without(rows, written(repeats, "simhash-repeats")).select("_row.*")
