@@ -15,7 +15,9 @@ import numpy as np
 
 #: Words per class, size of the state, documents read side by side, and steps of back-propagation.
 CLASS, STATE, LANES, STEPS = 32, 16, 512, 32
-RATE, DECAY, SQUARE_DECAY, CLIP = 0.004, 0.9, 0.99, 1.0
+#: Windows that a lane should have at least.
+WINDOWS = 64
+RATE, DECAY, SQUARE_DECAY, CLIP = 0.01, 0.9, 0.99, 1.0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -36,8 +38,11 @@ class Lanes:
 
     @classmethod
     def of(cls, documents: list[np.ndarray], end: int) -> Lanes:
-        """Documents are never empty, as each has an end token ``end``."""
-        count = min(LANES, len(documents))
+        """Documents are never empty, as each has an end token ``end``.
+
+        Few tokens are laid in few lanes, so that a network still learns in many steps.
+        """
+        count = min(LANES, len(documents), 1 + sum(map(len, documents)) // (WINDOWS * STEPS))
         lanes: list[list[int]] = [[] for _ in range(count)]
         loads = [(0, lane) for lane in range(count)]
         for i in sorted(range(len(documents)), key=lambda i: -len(documents[i])):

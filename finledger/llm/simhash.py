@@ -72,8 +72,10 @@ def fingerprints(text: Column, shingle: int) -> Column:
 def _partitions(sample: np.ndarray, count: int) -> list[list[int]]:
     """Deal the bits to ``count`` partitions of equal size, correlated bits together."""
     bits = ((sample[:, None].view(np.uint64) >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(np.float64)
-    spread = bits.std(axis=0)
-    like = np.abs(np.cov(bits, rowvar=False)) / np.maximum(np.outer(spread, spread), 1e-9) if len(bits) > 1 else np.zeros((BITS, BITS))
+    like = np.zeros((BITS, BITS))
+    if len(bits) > 1:
+        spread = bits.std(axis=0)
+        like = np.abs(np.cov(bits, rowvar=False)) / np.maximum(np.outer(spread, spread), 1e-9)
     left, parts = set(range(BITS)), []
     for k in range(count):
         size = BITS * (k + 1) // count - BITS * k // count
