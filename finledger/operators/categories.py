@@ -32,10 +32,6 @@ STANDARD_CATEGORIES = (
 
 DEFAULT_CATEGORY = "Other Expenses"
 
-# Rules become one ordered CASE expression, compiled once per query. A rule set
-# is configuration, not data: it must stay small enough to inline.
-MAX_RULES = 5000
-
 
 def ordered_rules(rules: DataFrame) -> list[tuple[str, str]]:
     """The rules as ``(keyword, category)`` in match order, keywords trimmed and lower-cased."""
@@ -48,13 +44,8 @@ def ordered_rules(rules: DataFrame) -> list[tuple[str, str]]:
         )
         .where(F.col("keyword").isNotNull() & F.col("category").isNotNull())
         .orderBy("priority", "rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(
-            f"more than {MAX_RULES} category rules; keyword rules are inlined into one expression"
-        )
     return [(r["keyword"], r["category"]) for r in rows]
 
 
@@ -63,11 +54,17 @@ def _sql_text(value: str) -> str:
     return f"'{escaped}'"
 
 
+# Separates the keywords of a rule list in one constant, which Spark splits once per query.
+_BETWEEN = "\x1e"
+
+
 def _first_hit_sql(text: str, rules: list[tuple[str, str]]) -> str:
+    """The category of the first keyword in ``text``, which is computed once per row."""
     if not rules:
         return "CAST(NULL AS STRING)"
-    branches = " ".join(f"WHEN contains({text}, {_sql_text(k)}) THEN {_sql_text(c)}" for k, c in rules)
-    return f"CASE {branches} END"
+    keywords, categories = (f"split({_sql_text(_BETWEEN.join(x))}, '{_BETWEEN}')" for x in zip(*rules))
+    place = f"CAST(array_position(transform({keywords}, k -> contains(t, k)), true) AS INT) - 1"
+    return f"get(transform(array({text}), t -> get({categories}, {place})), 0)"
 
 
 def category_of(
@@ -78,8 +75,8 @@ def category_of(
 ) -> Column:
     """The category of an account from its trimmed name, defaulted type and parent columns.
 
-    The rules become one SQL CASE expression, built as text so that a long
-    rule list costs one expression, not one driver call per rule.
+    The rules are two constant arrays in match order, so the expression stays
+    small however many there are.
     """
     by_name = _first_hit_sql(f"lower(`{name}`)", rules)
     by_parent = _first_hit_sql(f"lower(concat(`{name}`, ' ', `{parent}`))", rules)

@@ -93,7 +93,7 @@ def dashboard_overview(months: DataFrame) -> DataFrame:
     latest = _latest_year(months)
 
     def tagged(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns)).alias("payload"))
+        return df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("payload"))
 
     pl = _with_zero_as_null(views.profit_loss(months), "profit_margin_percent", True).where(F.col("year") == latest)
     trends = _with_zero_as_null(views.trend_analysis(months), "mom_change_percent", True).where(F.col("year") == latest)

@@ -103,9 +103,13 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The current generation of the warehouse at ``root`` (a new warehouse is generation 0)."""
-    gens = [int(g) for g in _subfolders(spark, root, "generation=")]
-    return Warehouse(root, max(gens) if gens else 0)
+    """The newest complete generation of the warehouse at ``root`` (a new warehouse is generation 0)."""
+    published = _subfolders(spark, _published(root), "generation=")
+    return Warehouse(root, max(map(int, published), default=0))
+
+
+def _published(root: str) -> str:
+    return f"{root.rstrip('/')}/published"
 
 
 def _now() -> dt.datetime:
@@ -274,7 +278,7 @@ def _load_staged(
 ) -> dict[str, tuple[int, int]]:
     """Upsert dimensions, append facts, write rejects; returns (processed, failed) per run key."""
     accepted = staged.where(F.col("status").isNull())
-    version = int(_now().timestamp() * 1_000_000)
+    version = time.time_ns() // 1000
 
     accounts_path, sources_path, calendar_path = wh_.path("dim_account"), wh_.path("dim_source"), wh_.path("dim_date")
     existing_accounts = read_dimension(spark, accounts_path, ACCOUNT_DIM_SCHEMA)
@@ -376,6 +380,10 @@ def _reject_rows(rejects: DataFrame) -> DataFrame:
     )
 
 
+# Raw values keep their padding, quotes and line breaks.
+REJECT_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Append rejects as CSV with a header under ``run_id=<id>/source=<name>/``.
 
@@ -388,7 +396,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
         rejects.select(*columns, "run_id", F.col("source_system").alias("source"))
         .write.mode("append")
         .partitionBy("run_id", "source")
-        .option("header", True)
+        .options(**REJECT_CSV)
         .csv(path)
     )
 
@@ -400,7 +408,7 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
         "period_start string, period_end string, amount double, currency string, error_message string, "
         "error_type string, run_id string, source string"
     )
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**REJECT_CSV, multiLine=True).csv(path)
 
 
 def seed_run_log(spark: SparkSession, wh_: Warehouse, runs: DataFrame) -> None:
@@ -468,7 +476,7 @@ def load_lines(
         keys_to_sources = {r["_run_key"]: r["source_system"] for r in summary}
     except Exception as exc:
         failed = dict(run_id=str(uuid.uuid4()), source_system=source_system or "unknown", status="failed",
-                      records_processed=0, records_failed=0, error_message=str(exc)[:2000], started_at=started,
+                      records_processed=0, records_failed=0, error_message=str(exc), started_at=started,
                       completed_at=_now())
         append_run_log(spark, wh_, [failed])
         return [failed]
@@ -487,7 +495,7 @@ def load_lines(
         counts = _load_staged(spark, wh_, staged, rules, runs, batch, summary, attempt)
     except Exception as exc:
         done = [
-            dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc)[:2000],
+            dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc),
                  completed_at=_now())
             for e in events
         ]
@@ -559,6 +567,25 @@ def _expected(valid: DataFrame, run_key: str) -> list[str] | None:
     return [r["source_file"] for r in valid.select("source_file").distinct().collect()]
 
 
+def _load_documents(
+    wh_: Warehouse, docs: DataFrame, rules: DataFrame, run_key: str, batch: str | None, source: str, error_of, lines_of
+) -> list[dict]:
+    """Load one kind of document; a failure before any line is staged is a failed run as well."""
+    spark = docs.sparkSession
+    batch = batch or uuid.uuid4().hex
+    attempt = uuid.uuid4().hex
+    run = dict(run_id=run_id_for(batch, "source_system", source), source_system=source, started_at=_now())
+    try:
+        checked = _quarantine(wh_, docs, error_of, batch, attempt)
+        valid = checked.where(F.col("error").isNull()).drop("error")
+        lines, expected = lines_of(valid), _expected(valid, run_key)
+    except Exception as exc:
+        failed = dict(run, status="failed", records_processed=0, records_failed=0, error_message=str(exc), completed_at=_now())
+        append_run_log(spark, wh_, [dict(run, status="started"), failed])
+        return [failed]
+    return load_lines(spark, wh_, lines, rules, run_key, source, expected, batch, attempt)
+
+
 def load_column_reports(
     spark: SparkSession,
     wh_: Warehouse,
@@ -571,12 +598,7 @@ def load_column_reports(
 
     With ``run_key='source_file'`` every valid file is its own run.
     """
-    batch = batch or uuid.uuid4().hex
-    attempt = uuid.uuid4().hex
-    checked = _quarantine(wh_, docs, cr.validation_error, batch, attempt)
-    valid = checked.where(F.col("error").isNull()).drop("error")
-    lines = column_report_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "quickbooks", _expected(valid, run_key), batch, attempt)
+    return _load_documents(wh_, docs, rules, run_key, batch, "quickbooks", cr.validation_error, column_report_lines)
 
 
 def period_statement_lines(docs: DataFrame) -> DataFrame:
@@ -597,12 +619,7 @@ def load_period_statements(
 
     With ``run_key='source_file'`` every valid file is its own run.
     """
-    batch = batch or uuid.uuid4().hex
-    attempt = uuid.uuid4().hex
-    checked = _quarantine(wh_, docs, ps.validation_error, batch, attempt)
-    valid = checked.where(F.col("error").isNull()).drop("error")
-    lines = period_statement_lines(valid)
-    return load_lines(spark, wh_, lines, rules, run_key, "rootfi", _expected(valid, run_key), batch, attempt)
+    return _load_documents(wh_, docs, rules, run_key, batch, "rootfi", ps.validation_error, period_statement_lines)
 
 
 def load_flat_lines(spark: SparkSession, wh_: Warehouse, lines: DataFrame, rules: DataFrame) -> list[dict]:
@@ -636,7 +653,7 @@ def load_all(
             results.extend(job(spark, wh_, data, rules))
         except Exception as exc:
             failed = dict(run_id=str(uuid.uuid4()), source_system=name, status="failed", records_processed=0,
-                          records_failed=0, error_message=str(exc)[:2000], started_at=_now(), completed_at=_now())
+                          records_failed=0, error_message=str(exc), started_at=_now(), completed_at=_now())
             append_run_log(spark, wh_, [failed])
             results.append(failed)
     total = dict(
@@ -664,11 +681,17 @@ def full_refresh(
 ) -> list[dict]:
     """Replace every table of the warehouse at ``root`` with a fresh load of the given sources.
 
-    The load goes to the next generation of the warehouse, which readers take
-    from then on; dimensions, calendar, facts and run log start empty.
+    The load goes to a new generation of the warehouse, whose dimensions, calendar,
+    facts and run log start empty. Readers take it once every source has loaded;
+    if one fails, the warehouse stays as it was.
     """
-    fresh = open_warehouse(spark, root).next_generation()
-    return load_all(spark, fresh, rules, reports=reports, statements=statements, lines=lines)
+    begun = [int(g) for g in _subfolders(spark, root, "generation=")]
+    fresh = Warehouse(root, max([open_warehouse(spark, root).generation, *begun])).next_generation()
+    results = load_all(spark, fresh, rules, reports=reports, statements=statements, lines=lines)
+    if results[-1]["status"] == "completed":
+        marker, fs = _fs_path(spark, f"{_published(root)}/generation={fresh.generation}")
+        fs.mkdirs(marker)
+    return results
 
 
 def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
@@ -682,6 +705,13 @@ def results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
     )
 
 
+def check_completed(results: list[dict]) -> None:
+    """Raise if any run has not completed."""
+    failed = [r for r in results if r["status"] != "completed"]
+    if failed:
+        raise RuntimeError(f"{len(failed)} runs failed, the first with: {failed[0].get('error_message')}")
+
+
 def done_files(load_runs: DataFrame) -> DataFrame:
     """Files with a completed run."""
     return load_runs.where(F.col("status") == "completed").select("source_file").distinct()
@@ -697,13 +727,16 @@ def resume(
 ) -> DataFrame:
     """Load only document files without a completed run; one outcome row per document row.
 
-    Each loaded file gets its own run and run-log rows.
+    Each loaded file gets its own run and run-log rows. Raises if a load fails,
+    after its runs are logged; files that did load are skipped the next time.
     """
     done = done_files(load_runs)
     todo_reports = reports.join(done, "source_file", "left_anti")
     todo_statements = statements.join(done, "source_file", "left_anti")
-    load_column_reports(spark, wh_, todo_reports, rules, run_key="source_file")
-    load_period_statements(spark, wh_, todo_statements, rules, run_key="source_file")
+    results = load_column_reports(spark, wh_, todo_reports, rules, run_key="source_file")
+    results += load_period_statements(spark, wh_, todo_statements, rules, run_key="source_file")
+    check_completed(results)
+
     def outcome(err):
         return F.when(err.isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
 

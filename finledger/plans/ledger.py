@@ -9,7 +9,7 @@ max, distinct accounts) decomposes over account and month. So the raw lines
 are aggregated once to one row per account and month, with the account's
 attribute spellings as grouping keys and only the first ``line_id`` as a
 buffer. That aggregation hashes and combines map-side, so even an account that
-holds a large share of all lines shrinks to one row per month and map task
+holds a large share of all lines shrinks to a few rows per month and map task
 before the shuffle; account ids are hashed per combined group, not per line.
 The first-line attributes and the monthly measures are both
 derived from that aggregate, so the lines are scanned once. All later joins and
@@ -18,7 +18,7 @@ windows run on the aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions.dates import (
@@ -35,6 +35,10 @@ from finledger.plans.joins import size_checked_join
 
 ACCOUNT_ATTRS = ("account_name", "account_type", "parent_account", "source_system", "source_account_id")
 
+# What reports show of an account. Ids in the source system are nearly unique per
+# line, so the monthly ledger leaves them out and combines well before the shuffle.
+MONTH_ATTRS = ("account_name", "account_type", "parent_account", "source_system")
+
 ACCOUNT_COLUMNS = (
     "account_id",
     "account_name",
@@ -45,7 +49,7 @@ ACCOUNT_COLUMNS = (
     "source_account_id",
 )
 
-MONTH_COLUMNS = ACCOUNT_COLUMNS + (
+MONTH_COLUMNS = ACCOUNT_COLUMNS[:-1] + (
     "year",
     "quarter",
     "month",
@@ -56,7 +60,9 @@ MONTH_COLUMNS = ACCOUNT_COLUMNS + (
 )
 
 
-def _attribute_groups(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def _attribute_groups(
+    staged: DataFrame, by: tuple[str, ...] = (), attrs: tuple[str, ...] = ACCOUNT_ATTRS
+) -> DataFrame:
     """Accepted lines combined per attribute spelling and month; the account id is hashed per group.
 
     ``staged`` are staged lines with their ``status`` (NULL when accepted).
@@ -73,7 +79,7 @@ def _attribute_groups(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         .withColumn("year", F.year("period_start"))
         .withColumn("month", F.month("period_start"))
     )
-    groups = dated.groupBy(*by, "year", "month", *ACCOUNT_ATTRS).agg(
+    groups = dated.groupBy(*by, "year", "month", *attrs).agg(
         F.count_if(ok).alias("lines"),
         F.sum(F.when(ok, F.col("amount"))).alias("total"),
         F.min(F.when(ok, F.col("amount"))).alias("min_amount"),
@@ -118,38 +124,32 @@ def account_months(lines: DataFrame, rules: DataFrame, by: tuple[str, ...] = ())
     keep apart; the monthly rows are then per account, month and those
     columns, while each account still takes its first line's attributes.
 
-    Columns: the account (id, first-line name, type, category, parent, source,
-    source account id), ``year, quarter, month``, ``lines`` (line count),
-    ``total`` (sum), ``min_amount`` and ``max_amount``.
+    Columns: the account (id, first-line name, type, category, parent, source),
+    ``year, quarter, month``, ``lines`` (line count), ``total`` (sum),
+    ``min_amount`` and ``max_amount``.
 
-    The first-line attributes are a window over the aggregated groups of each
-    account, and the final regrouping by account and month reuses that window's
-    partitioning, so the plan has one shuffle of combined line groups and one of
-    account-month rows, and no join.
+    Spellings are combined to one row per account and month, each with its own
+    first line. Only those months then meet per account, to take the attributes
+    of the earliest first line, so no task holds an account's lines.
     """
     by = tuple(by)
-    groups = _attribute_groups(stage_lines(lines, keep=tuple(c for c in by if c != "currency")), by)
-    per_account = Window.partitionBy("account_id")
-    firsts = groups.withColumn("a", F.min_by(F.struct(*ACCOUNT_ATTRS), F.col("first_line_id")).over(per_account))
-    measures = firsts.groupBy("account_id", *by, "year", "month", "a").agg(
+    staged = stage_lines(lines, keep=tuple(c for c in by if c != "currency"))
+    monthly = _attribute_groups(staged, by, MONTH_ATTRS).groupBy("account_id", *by, "year", "month").agg(
+        F.min_by(F.struct(*MONTH_ATTRS), F.col("first_line_id")).alias("attrs"),
+        F.min("first_line_id").alias("first_line_id"),
         F.sum("lines").alias("lines"),
         F.sum("total").cast(TOTAL).alias("total"),
         F.min("min_amount").alias("min_amount"),
         F.max("max_amount").alias("max_amount"),
     )
-    flat = measures.select(
-        "account_id",
-        *by,
-        *[F.col(f"a.{c}").alias(c) for c in ACCOUNT_ATTRS],
-        "year",
-        quarter_of_month(F.col("month")).alias("quarter"),
-        "month",
-        "lines",
-        "total",
-        "min_amount",
-        "max_amount",
+    figures = (*by, "year", "month", "lines", "total", "min_amount", "max_amount")
+    accounts = monthly.groupBy("account_id").agg(
+        F.min_by("attrs", "first_line_id").alias("a"), F.collect_list(F.struct(*figures)).alias("months")
     )
-    return _categorized(flat, rules).select(*by, *MONTH_COLUMNS)
+    flat = _categorized(accounts.select("account_id", "a.*", "months"), rules).select(
+        "account_id", *MONTH_ATTRS, "account_category", F.inline("months")
+    )
+    return flat.withColumn("quarter", quarter_of_month(F.col("month"))).select(*by, *MONTH_COLUMNS)
 
 
 def account_months_from_star(facts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -172,7 +172,6 @@ def account_months_from_star(facts: DataFrame, accounts: DataFrame) -> DataFrame
         "account_category",
         F.col("parent_account_name").alias("parent_account"),
         "source_system",
-        "source_account_id",
     )
     return (
         measures.join(dims, "account_key")

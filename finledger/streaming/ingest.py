@@ -40,7 +40,8 @@ def _batch_loader(spark: SparkSession, wh_: jobs.Warehouse, rules: DataFrame, st
         run_id = jobs.run_id_for(batch, "source_system", stream)
         if jobs.completed_runs(spark, wh_, [run_id]):
             return
-        loader(spark, wh_, batch_df, rules, batch=batch)
+        # A failed load must stop the stream: the batch is then not marked as done and runs again.
+        jobs.check_completed(loader(spark, wh_, batch_df, rules, batch=batch))
 
     return load
 

@@ -106,10 +106,11 @@ def test_full_refresh_replaces_everything(spark, folder):
     sources = dict(statements=read_table(spark, folder, "pl_statements"))
     jobs.load_all(spark, wh_, rules, **sources)
     jobs.load_all(spark, wh_, rules, **sources)
-    fresh = jobs.open_warehouse(spark, wh_.root).next_generation()
-    jobs.load_all(spark, fresh, rules, **sources)
-    again = jobs.open_warehouse(spark, wh_.root).next_generation()
-    jobs.load_all(spark, again, rules, **sources)
+    jobs.full_refresh(spark, wh_.root, rules, **sources)
+    fresh = jobs.open_warehouse(spark, wh_.root)
+    jobs.full_refresh(spark, wh_.root, rules, **sources)
+    again = jobs.open_warehouse(spark, wh_.root)
+    assert wh_.generation < fresh.generation < again.generation
     cols = ["account_key", "period_start_key", "amount", "currency", "source_record_id"]
     one = _facts(spark, fresh).select(*cols).collect()
     two = _facts(spark, again).select(*cols).collect()
