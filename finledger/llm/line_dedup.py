@@ -24,7 +24,8 @@ from finledger.llm.storage import written
 #: Lines with fewer different words are left alone: "Yes." may well occur twice.
 LEAST_WORDS = 5
 #: Word counts are kept for so many hash values. Rarity only sets the order of words, which changes no result.
-COUNTED_HASHES = 1 << 18
+#: The table is a constant of the query, and event logs repeat it with every plan, so it stays small.
+COUNTED_HASHES = 1 << 16
 
 
 def _words(line: Column) -> Column:

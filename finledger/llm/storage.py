@@ -22,5 +22,5 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     executors are lost.
     """
     path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
