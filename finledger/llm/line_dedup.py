@@ -7,9 +7,10 @@ their first few words (prefix filter), be of similar length (length filter), and
 leave enough words after the shared one (positional filter). A 64-bit parity mask
 of the word set bounds the difference once more.
 
-The join runs twice, each time as an existence test, so a large group of similar
-lines never turns into all its pairs: first over all lines with these filters
-alone, then over the few lines that passed, with their words and the exact check.
+A large group of similar lines must not turn into all its pairs. So the join first
+runs over all lines as an existence test with these filters alone. The few lines
+that pass are compared with the first line that has one of their words, and only
+those still without a match with all earlier ones, each time by their words.
 All steps are built-in Spark expressions.
 """
 
@@ -79,6 +80,16 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
     return shared >= threshold * (F.size(a) + F.size(b) - shared) - 1e-9
 
 
+def _later_of(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The lines among ``later`` that are similar to one of ``earlier`` which comes before them."""
+    shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold)
+    pairs = later.alias("a").join(earlier.alias("b"), shared).select(F.col("a.line_no").alias("a"), F.col("b.line_no").alias("b"))
+    words = pairs.distinct()
+    for side in ("a", "b"):
+        words = words.join(lines.select(F.col("line_no").alias(side), F.col("words").alias(f"{side}_words")), side)
+    return words.where(_similar(F.col("a_words"), F.col("b_words"), threshold)).select(F.col("a").alias("line_no")).distinct()
+
+
 def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to remove: ``id``, ``text_hash`` of the document, and ``removed``, its line numbers from 0.
 
@@ -106,18 +117,14 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     passed = written(passed.select("line_no").distinct(), "lines-passed")
 
     few = different.where(membership(passed, F.col("line_no"))).join(passed, "line_no", "left_semi")
-    few = few.select("line_no", "first", "words", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
-    few = written(few.withColumn("parity", parity), "lines-few")
-    prefixes = _prefix(few, threshold)
-    later = prefixes.alias("a").join(
-        prefixes.alias("b"),
-        (F.col("a.word") == F.col("b.word"))
-        & (F.col("b.first") < F.col("a.first"))
-        & _can_match("a", "b", threshold)
-        & _similar(F.col("a.words"), F.col("b.words"), threshold),
-        "left_semi",
-    )
-    later = written(later.select("line_no").distinct(), "lines-later")
+    few = written(few.select("line_no", "first", "words"), "lines-few")
+    numbered = few.select("line_no", "first", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
+    prefixes = _prefix(numbered.withColumn("parity", parity), threshold)
+    # In a large group of similar lines nearly all are like the first line with one of their words.
+    firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", "parity"), "first").alias("b"))
+    found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold), "lines-later")
+    rest = prefixes.join(found, "line_no", "left_anti")
+    later = written(found.unionByName(_later_of(rest, prefixes, few, threshold)), "lines-later")
 
     # Every occurrence of a line that is like an earlier one goes, and of the others all but the first.
     gone = different.select("line_no", "digest", "first").join(later.withColumn("gone", F.lit(True)), "line_no", "left")
