@@ -24,43 +24,53 @@ from finledger.llm.storage import written
 
 #: Lines with fewer different words are left alone: "Yes." may well occur twice.
 LEAST_WORDS = 5
-#: Word counts are kept for so many hash values. Rarity only sets the order of words, which changes no result.
+#: Rarity is kept for so many hash values. It only sets the order of words, which changes no result.
 #: The table is a constant of the query, and event logs repeat it with every plan, so it stays small.
 COUNTED_HASHES = 1 << 16
+#: The bits of a word's number that hold its hash; those above hold its rarity.
+HASH_BITS = 43
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " ")), " ")
+    """The different words of a line."""
+    spaced = F.translate(F.lower(line), "\t\n\x0b\x0c\r", "     ")
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """How often the words of each hash value occur: a byte each, four steps per doubling."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    steps = F.least(F.ceil(4 * F.log2(F.count("*"))), F.lit(127)).alias("steps")
+def _hashed(word: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
+
+
+def _shared_words(lines: DataFrame) -> DataFrame:
+    """The hashes of the words that more than one line has, as ``word``, and in how many ``lines``."""
+    hashed = lines.select(F.explode("words").alias("word")).select(_hashed(F.col("word")).alias("word"))
+    return hashed.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
+
+
+def _rarity(shared: DataFrame) -> Column:
+    """How common the words of each hash value are: a byte each, four steps per doubling."""
+    steps = F.least(F.ceil(4 * F.log2(F.sum("lines"))), F.lit(127)).alias("steps")
     table = bytearray(COUNTED_HASHES)
-    for row in words.groupBy(_hash_place(F.xxhash64("word")).alias("at")).agg(steps).collect():  # COUNTED_HASHES rows at most
+    for row in shared.groupBy((F.col("word") % COUNTED_HASHES).alias("at")).agg(steps).collect():  # COUNTED_HASHES rows at most
         table[row["at"]] = row["steps"]
     return F.lit(bytes(table))
 
 
-def _hash_place(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(COUNTED_HASHES)).cast("int")
-
-
 def _ordered(words: Column, rarity: Column) -> Column:
     """The words as numbers that sort by rarity, then by hash."""
 
-    def number(word: Column) -> Column:
-        steps = F.ascii(F.substring(rarity, _hash_place(F.xxhash64(word)) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(steps, 43).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 21))
+    def number(hashed: Column) -> Column:
+        steps = F.ascii(F.substring(rarity, (hashed % COUNTED_HASHES + 1).cast("int"), 1).cast("string")).cast("long")
+        return F.shiftleft(steps, HASH_BITS).bitwiseOR(hashed)
 
-    return F.sort_array(F.transform(words, number))
+    return F.sort_array(F.transform(F.transform(words, _hashed), number))
 
 
-def _prefix(lines: DataFrame, threshold: float) -> DataFrame:
-    """A row per prefix word of each line, with its place ``i`` from 0."""
+def _prefix(lines: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """A row per prefix word of each line that other lines have too, with its place ``i`` from 0."""
     size = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 1
-    return lines.select("*", F.posexplode(F.slice("ordered", 1, size.cast("int"))).alias("i", "word")).drop("ordered")
+    rows = lines.select("*", F.posexplode(F.slice("ordered", 1, size.cast("int"))).alias("i", "word")).drop("ordered")
+    return rows.where(membership(shared.select("word"), F.col("word").bitwiseAND((1 << HASH_BITS) - 1)))
 
 
 def _can_match(a: str, b: str, threshold: float) -> Column:
@@ -97,18 +107,19 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     id and text are one document. Documents without repeated lines have no row.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rarity = _rarity(plain)
     lines = plain.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("digest", F.unhex(F.md5("line")))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at")
     merged = lines.groupBy("digest").agg(F.min(place).alias("first"), F.any_value("line").alias("line"))
-    merged = merged.select("first", "digest", F.array_distinct(_words(F.col("line"))).alias("words"))
+    merged = merged.select("first", "digest", _words(F.col("line")).alias("words"))
     # Numbered when written, so that the later steps can name a line by one number.
     different = written(merged.where(F.size("words") >= LEAST_WORDS).withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    shared = written(_shared_words(different), "lines-words")
+    rarity = _rarity(shared)
 
     parity = F.aggregate("ordered", F.lit(0).cast("long"), lambda mask, w: mask.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     ordered = different.select("line_no", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
-    prefixes = _prefix(ordered.withColumn("parity", parity), threshold)
+    prefixes = _prefix(ordered.withColumn("parity", parity), shared, threshold)
     passed = prefixes.alias("a").join(
         prefixes.alias("b"),
         (F.col("a.word") == F.col("b.word")) & (F.col("a.line_no") != F.col("b.line_no")) & _can_match("a", "b", threshold),
@@ -119,7 +130,7 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     few = different.where(membership(passed, F.col("line_no"))).join(passed, "line_no", "left_semi")
     few = written(few.select("line_no", "first", "words"), "lines-few")
     numbered = few.select("line_no", "first", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
-    prefixes = _prefix(numbered.withColumn("parity", parity), threshold)
+    prefixes = _prefix(numbered.withColumn("parity", parity), shared, threshold)
     # In a large group of similar lines nearly all are like the first line with one of their words.
     firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", "parity"), "first").alias("b"))
     found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold), "lines-later")
