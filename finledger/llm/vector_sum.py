@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from finledger.llm.storage import written
 
-#: Vectors that one task, and at the end the driver, adds up.
-GROUP = 32
+#: Vectors that one task, and at the end the driver, adds up; the driver takes no more than so many bytes of them.
+GROUP, DRIVER_BYTES = 32, 16_000_000
 
 
 def vector_sum(vectors: DataFrame, size: int) -> np.ndarray:
@@ -21,7 +21,7 @@ def vector_sum(vectors: DataFrame, size: int) -> np.ndarray:
         return pa.table({"vector": pa.array([total.tobytes()], pa.binary())})
 
     left = written(vectors.select("vector"), "vectors")
-    while left.count() > GROUP:
+    while left.count() > max(1, min(GROUP, DRIVER_BYTES // (8 * size))):
         keys = left.withColumn("key", F.xxhash64("vector")).select("key", "vector")
         groups = max(1, left.count() // (GROUP // 2))
         left = written(keys.groupBy(F.pmod("key", F.lit(groups))).applyInArrow(add, "vector binary"), "vectors")

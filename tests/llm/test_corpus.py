@@ -49,6 +49,21 @@ def test_leaks_are_found_in_copies_and_reworded_passages(spark, odd_docs, no_doc
     assert decontamination.find_leaks(docs, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_leaks_are_found_if_the_rarest_words_are_replaced(spark):
+    """Each item stands in a text with a fifth of its words, the rarest ones, replaced by new or by common words."""
+    items = [sentence(400 + i, 24).split() + [f"rare{i}x{k}" for k in range(6)] for i in range(20)]
+    for i, words in enumerate(items):
+        random.Random(i).shuffle(words)
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    texts = [sentence(500 + i, 150) for i in range(20)]
+    for i, words in enumerate(items):
+        new = [w if "rare" not in w else f"new{k}" if i % 2 else sentence(600 + k, 1) for k, w in enumerate(words)]
+        texts.append(" ".join([sentence(700 + i, 150), *new, sentence(800 + i, 150)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {i: [i - 20] if i >= 20 else [] for i in range(40)}
+
+
 def test_common_subsequence():
     chosen = random.Random(0)
     for _ in range(200):
