@@ -34,7 +34,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: ``=`` is padding at the end only, so that the value after ``NAME=`` is a candidate of its own.
+CANDIDATE, LEAST_LENGTH = re.compile(r"[A-Za-z0-9+/_-]{14,}=*"), 20
 ENCODINGS = tuple(
     (name, {char: i for i, char in enumerate(alphabet)}, re.compile(f"[{re.escape(alphabet)}]+"))
     for name, alphabet in (
@@ -96,6 +97,8 @@ def find_spans(text: str) -> list[dict]:
     at = 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
+        if end - start < LEAST_LENGTH:
+            continue
         while at < len(taken) and taken[at][1] <= start:
             at += 1
         if any(a < end and b > start for a, b in taken[at : at + 3]):

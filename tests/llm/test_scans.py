@@ -37,6 +37,14 @@ def test_secrets(spark, no_docs):
     assert secret_scan.find_secrets(no_docs).count() == 0
 
 
+def test_random_values_after_a_name(spark):
+    chosen = random.Random(5)
+    key = "".join(chosen.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40))
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}", f"SIGNING_KEY={key}==", f"https://a.example/file?sig={key}&x=1"]
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.find_secrets(frame(spark, texts)).collect()}
+    assert found == {0: [("random", 22, 62)], 1: [("random", 12, 54)], 2: [("random", 27, 67)]}
+
+
 def test_randomness_tells_keys_from_written_strings():
     chosen = random.Random(4)
     keys = ["".join(chosen.choice("0123456789abcdef") for _ in range(40)) for _ in range(300)]
