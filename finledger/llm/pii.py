@@ -19,6 +19,8 @@ LEAST_SCORE = 0.5
 #: What a context word within CONTEXT_CHARS before or after a span adds to its score.
 CONTEXT_SCORE = 0.3
 CONTEXT_CHARS = 40
+#: No match is shorter, so that few matches and the text between them cover CONTEXT_CHARS.
+SHORTEST_MATCH = 4
 
 
 def _digits(match: Column) -> Column:
@@ -90,11 +92,16 @@ def _spans_of(kind: Kind, rank: int, text: Column) -> Column:
     parts = F.split(text, kind.pattern, -1)
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"), parts.alias("part"))
     near = rf"(?i)\b(?:{kind.context})"
+    chars = F.lit(CONTEXT_CHARS)
 
-    def add(state: Column, pair: Column) -> Column:
+    def add(every: Column, state: Column, pair: Column) -> Column:
+        before = F.right(F.concat(state["before"], F.right(pair["part"], chars)), chars)
+        following = F.slice(every, state["number"] + 1, CONTEXT_CHARS // SHORTEST_MATCH + 1)
+        pieces = F.transform(following, lambda p: F.concat(F.left(p["part"], chars), F.coalesce(p["match"], F.lit(""))))
+        after = F.left(F.array_join(pieces, ""), chars)
         start = state["at"] + F.length(pair["part"])
         end = start + F.length(pair["match"])
-        score = kind.score + F.when(F.right(pair["part"], F.lit(CONTEXT_CHARS)).rlike(near), CONTEXT_SCORE).otherwise(0.0)
+        score = kind.score + F.when(before.rlike(near) | after.rlike(near), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(
             start.cast("int").alias("start"),
             F.lit(rank).alias("rank"),
@@ -104,10 +111,16 @@ def _spans_of(kind: Kind, rank: int, text: Column) -> Column:
         )
         good = kind.check(pair["match"]) if kind.check else F.lit(True)
         keep = pair["match"].isNotNull() & good & (score >= LEAST_SCORE)
-        return F.struct(F.coalesce(end, start).cast("int").alias("at"), F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+        return F.struct(
+            F.coalesce(end, start).cast("int").alias("at"),
+            (state["number"] + 1).alias("number"),
+            F.right(F.concat(before, F.coalesce(pair["match"], F.lit(""))), chars).alias("before"),
+            F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
+        )
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(pairs, start, add, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("at"), F.lit(1).alias("number"), F.lit("").alias("before"), none.alias("found"))
+    # As an element of an array, the pairs are computed once and not for every match.
+    found = F.transform(F.array(pairs), lambda every: F.aggregate(every, start, lambda s, p: add(every, s, p), lambda s: s["found"]))[0]
     may_match = text.contains(kind.needs) if kind.needs else F.lit(True)
     return F.when(may_match & text.rlike(kind.pattern), found).otherwise(none)
 

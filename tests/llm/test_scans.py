@@ -92,6 +92,12 @@ def test_checksums_and_context(spark):
     assert found == {0: [("iban", 1.0)], 1: [], 2: [("ssn", 0.6)], 3: []}
 
 
+def test_context_after_a_span_and_across_earlier_ones(spark):
+    texts = ["123-45-6789 (SSN)", "SSN: 123-45-6789, 987-65-4321", "123-45-6789, 987-65-4321 (SSN)", "123-45-6789" + " " * 40 + "SSN"]
+    found = {r.doc_id: [(s.kind, s.start) for s in r.personal] for r in pii.find_personal_data(frame(spark, texts)).collect()}
+    assert found == {0: [("ssn", 0)], 1: [("ssn", 5), ("ssn", 18)], 2: [("ssn", 0), ("ssn", 13)], 3: []}
+
+
 def test_quality_counts(spark, odd_docs):
     for row in quality_rules.measure(odd_docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
