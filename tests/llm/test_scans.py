@@ -98,6 +98,13 @@ def test_context_after_a_span_and_across_earlier_ones(spark):
     assert found == {0: [("ssn", 0)], 1: [("ssn", 5), ("ssn", 18)], 2: [("ssn", 0), ("ssn", 13)], 3: []}
 
 
+def test_account_numbers_before_other_words(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [f"IBAN {number}{rest}" for rest in (" BIC COBADEFF", " Please pay", " 12 days", f" {number}", "X")]
+    found = {r.doc_id: [(s.start, s.end) for s in r.personal if s.kind == "iban"] for r in pii.find_personal_data(frame(spark, texts)).collect()}
+    assert found == {0: [(5, 32)], 1: [(5, 32)], 2: [(5, 32)], 3: [(5, 32), (33, 60)], 4: []}
+
+
 def test_quality_counts(spark, odd_docs):
     for row in quality_rules.measure(odd_docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", row.text or "")
