@@ -1,7 +1,8 @@
 """Repeated and nearly repeated lines: an exact set-similarity join over word sets.
 
 Of lines whose word sets have a Jaccard similarity at or above the threshold, the
-first stays and later ones go. Equal lines are merged before anything else. The
+first stays and later ones go. Equal lines are merged before anything else, and
+of those that are not blank only the first stays, however short they are. The
 words of a line are ordered by rarity; two similar lines must then share one of
 their first few words (prefix filter), be of similar length (length filter), and
 leave enough words after the shared one (positional filter). A 64-bit parity mask
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from finledger.llm.lookup import membership
 from finledger.llm.storage import written
 
-#: Lines with fewer different words are left alone: "Yes." may well occur twice.
+#: Lines with fewer different words only go if they equal an earlier line: one other word changes what they say.
 LEAST_WORDS = 5
 #: Rarity is kept for so many hash values. It only sets the order of words, which changes no result.
 #: The table is a constant of the query, and event logs repeat it with every plan, so it stays small.
@@ -110,10 +111,11 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     lines = plain.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("digest", F.unhex(F.md5("line")))
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at")
-    merged = lines.groupBy("digest").agg(F.min(place).alias("first"), F.any_value("line").alias("line"))
-    merged = merged.select("first", "digest", _words(F.col("line")).alias("words"))
+    merged = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.any_value("line").alias("line"))
+    merged = merged.select("first", "digest", "times", _words(F.col("line")).alias("words"))
     # Numbered when written, so that the later steps can name a line by one number.
-    different = written(merged.where(F.size("words") >= LEAST_WORDS).withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    written_lines = written(merged.where(F.size("words") > 0).withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    different = written_lines.where(F.size("words") >= LEAST_WORDS)
     shared = written(_shared_words(different), "lines-words")
     rarity = _rarity(shared)
 
@@ -138,7 +140,8 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     later = written(found.unionByName(_later_of(rest, prefixes, few, threshold)), "lines-later")
 
     # Every occurrence of a line that is like an earlier one goes, and of the others all but the first.
-    gone = different.select("line_no", "digest", "first").join(later.withColumn("gone", F.lit(True)), "line_no", "left")
+    gone = written_lines.select("line_no", "digest", "first", "times").join(later.withColumn("gone", F.lit(True)), "line_no", "left")
+    gone = gone.where(F.col("gone").isNotNull() | (F.col("times") > 1)).drop("times")
     all_places = lines.select("digest", place.alias("place"))
     removed = all_places.join(gone.drop("line_no"), "digest").where(F.col("gone").isNotNull() | (F.col("place") != F.col("first")))
     return removed.groupBy("place.id", "place.text_hash").agg(F.sort_array(F.collect_set("place.at")).alias("removed"))
@@ -147,8 +150,8 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines in ``text_col``, and with ``removed_lines``, their numbers from 0.
 
-    Lines of fewer than ``LEAST_WORDS`` different words stay, as do all rows, even
-    if no line is left. NULL texts stay NULL. Column ``removed_lines`` is replaced
+    Blank lines stay, and so do all rows, even if no line is left. Lines of fewer than
+    ``LEAST_WORDS`` different words only go if they equal an earlier line. NULL texts stay NULL. Column ``removed_lines`` is replaced
     if it exists.
     """
     found = find_repeated_lines(docs, threshold, id_col, text_col)
