@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finledger.llm import byte_bpe, decontamination, language_model, line_dedup, pii, quality_rules, secret_scan, simhash, spans, token_counts, warc
+from finledger.llm import byte_bpe, decontamination, language_model, line_dedup, pii, quality_rules, secret_scan, sharding, simhash, spans, token_counts, warc
 from finledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -98,3 +98,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; a seventh of the documents, by id, is held out from training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_documents(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
+
+
+def shuffled_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """The shard and place of every document as written, and the shard it would have with one more."""
+    written = sharding.write_shards(read_table(spark, folder, "documents"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
