@@ -29,6 +29,8 @@ from finledger.llm.vectors import finite, matrix
 
 #: Rows of a block; searches that are compared with blocks together; blocks whose zone maps are read together.
 BLOCK, TOGETHER, PAGE = 1024, 256, 512
+#: Rows found by a task that it holds to leave out those with better ones before it passes them on.
+HELD = 500_000
 #: Steps per dimension of the Hilbert curve, as a power of 2.
 CURVE_BITS = 4
 
@@ -196,6 +198,15 @@ def _choose(searches: DataFrame, pages: DataFrame, width: int, same_label: bool)
     return groups.join(pages, "page").drop("page").mapInArrow(choose, f"block long, {kinds}")
 
 
+def _first(found: np.ndarray, count: int) -> np.ndarray:
+    """Of columns (anchor, positive, id, score) the first ``count`` per anchor and positive."""
+    anchor, positive, ids, scores = found
+    found = found[:, np.lexsort((ids, -scores, positive, anchor))]
+    begins = np.append(True, (np.diff(found[:2]) != 0).any(0))
+    starts = np.flatnonzero(begins)
+    return found[:, np.arange(found.shape[1]) - starts[np.cumsum(begins) - 1] < count]
+
+
 def _search(searches: DataFrame, blocks: DataFrame, pages: DataFrame, width: int, same_label: bool, count: int) -> DataFrame:
     """For each search the first ``count`` rows, by score and id, with ``rank`` from 1.
 
@@ -203,7 +214,7 @@ def _search(searches: DataFrame, blocks: DataFrame, pages: DataFrame, width: int
     same or of other labels whose score, times a hundred, is from ``low`` to ``high``.
     """
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for i in range(len(batch)):
                 row = {k: batch[k][i] for k in batch.schema.names}
@@ -213,9 +224,24 @@ def _search(searches: DataFrame, blocks: DataFrame, pages: DataFrame, width: int
                 scores = _doubles(row["vectors"], width) @ _doubles(row["block_vectors"], width).T
                 allowed = (100 * scores >= low) & (100 * scores <= high) & ((label[:, None] == labels) == same_label) & (anchor[:, None] != ids)
                 rows, columns = _best(scores, allowed, count)
-                found = {"anchor": anchor[rows], "positive": positive[rows], "id": ids[columns], "score": scores[rows, columns].astype(np.int64)}
-                yield pa.record_batch({k: pa.array(v) for k, v in found.items()})
+                yield np.stack([anchor[rows], positive[rows], ids[columns], scores[rows, columns].astype(np.int64)])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = held = np.empty((4, 0), np.int64)
+        parts: list[np.ndarray] = []
+        for part in compared(batches):
+            parts.append(part)
+            if sum(p.shape[1] for p in parts) >= HELD:
+                held = _first(np.hstack([held, *parts]), count)
+                parts = []
+                if held.shape[1] >= HELD:
+                    yield pa.record_batch(dict(zip(names, map(pa.array, held))))
+                    held = none
+        held = np.hstack([held, *parts])
+        if held.shape[1]:
+            yield pa.record_batch(dict(zip(names, map(pa.array, _first(held, count)))))
+
+    names = ("anchor", "positive", "id", "score")
     chosen = _choose(searches, pages, width, same_label)
     met = chosen.join(blocks.select("block", "ids", "labels", F.col("vectors").alias("block_vectors")), "block")
     order = Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "id")

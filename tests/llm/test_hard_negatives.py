@@ -35,6 +35,7 @@ def test_negatives_match_all_pairs(spark, monkeypatch):
         monkeypatch.setattr(hard_negatives, "BLOCK", size)
         monkeypatch.setattr(hard_negatives, "PAGE", size)
         monkeypatch.setattr(hard_negatives, "TOGETHER", size)
+        monkeypatch.setattr(hard_negatives, "HELD", 10 * size)
         found = hard_negatives.mine(table, F.col("vec_id") % 10 == 0, positives=3, negatives=4).collect()
         assert len(found) == len(set(found)) and set(map(tuple, found)) == brute(rows, 3, 4)
     assert hard_negatives.mine(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
