@@ -3,18 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters, as a Java regex character class body:
-# TAB..CR, SPACE, NEL, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD..HAIR SPACE,
-# LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE,
-# IDEOGRAPHIC SPACE.
-UNICODE_SPACE_CLASS = (
-    r"\t\n\x0B\f\r \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-)
-
-STRIP_PATTERN = rf"\A[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+\z"
-
-
-# The same characters as text, for btrim.
+# The Unicode White_Space characters.
 UNICODE_SPACES = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))

@@ -12,11 +12,11 @@ tree to any depth and unpivot the cells into raw ledger lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finledger.functions.text import STRIP_PATTERN, strip_unicode
-from finledger.sources.documents import as_list, enable_deep_recursion, is_object, node, parsed, text
+from finledger.functions.text import strip_unicode
+from finledger.sources.documents import as_list, is_object, nesting_bound, node, parsed, text, walk
 
 # A plain decimal number, as the amount cells hold it once ',' and '$' are removed.
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -96,81 +96,81 @@ def report_periods(docs: DataFrame) -> DataFrame:
     )
 
 
-_SECTION_TYPE = """CASE
-      WHEN try_variant_get({n}, '$.type', 'string') = 'Section'
-       AND (contains(coalesce(try_variant_get({n}, '$.group', 'string'), ''), 'Income')
-            OR contains(coalesce(try_variant_get({n}, '$.group', 'string'), ''), 'Revenue')) THEN 'revenue'
-      WHEN try_variant_get({n}, '$.type', 'string') = 'Section'
-       AND (contains(coalesce(try_variant_get({n}, '$.group', 'string'), ''), 'Cost of Goods Sold')
-            OR contains(coalesce(try_variant_get({n}, '$.group', 'string'), ''), 'COGS')) THEN 'cogs'
-      WHEN try_variant_get({n}, '$.type', 'string') = 'Section'
-       AND contains(coalesce(try_variant_get({n}, '$.group', 'string'), ''), 'Expenses') THEN 'expense'
-      ELSE {inherited} END"""
-
-
-def _children(n: str) -> str:
-    rows = f"try_variant_get({n}, '$.Rows.Row', 'variant')"
-    return (
-        f"CASE WHEN {rows} IS NOT NULL THEN "
-        f"coalesce(try_variant_get({rows}, '$', 'array<variant>'), array({rows})) END"
-    )
-
+# What a section's group contains, in the order tried, and the account type it sets.
+SECTION_TYPES = (
+    (("Income", "Revenue"), "revenue"),
+    (("Cost of Goods Sold", "COGS"), "cogs"),
+    (("Expenses",), "expense"),
+)
 
-def _name(n: str) -> str:
-    return f"try_variant_get({n}, '$.ColData[0].value', 'string')"
 
+def _account_type(row: Column, inherited: Column) -> Column:
+    group = F.coalesce(F.try_variant_get(row, "$.group", "string"), F.lit(""))
+    found = F.lit(None).cast("string")
+    for words, account_type in reversed(SECTION_TYPES):
+        hit = F.lit(False)
+        for word in words:
+            hit = hit | F.contains(group, F.lit(word))
+        found = F.when(hit, F.lit(account_type)).otherwise(found)
+    is_section = F.try_variant_get(row, "$.type", "string") == "Section"
+    return F.coalesce(F.when(is_section, found), inherited)
+
+
+def _name(row: Column) -> Column:
+    """The trimmed name of a Data row, NULL if the row is of another type or has no name."""
+    name = strip_unicode(F.try_variant_get(row, "$.ColData[0].value", "string"))
+    return F.when((F.try_variant_get(row, "$.type", "string") == "Data") & (F.length(name) > 0), name)
+
+
+def _named_rows(doc: Column, body: Column) -> Column:
+    """Every named Data row of a parsed report, with its path, account type and nearest named parent."""
+
+    def rows(parent: Column, path: str, above: Column, account_type: Column, parent_account: Column) -> Column:
+        return F.transform(
+            as_list(node(parent, path)),
+            lambda row, i: F.struct(
+                F.concat(above, F.array(i)).alias("path"),
+                row.alias("node"),
+                _account_type(row, account_type).alias("account_type"),
+                _name(row).alias("account_name"),
+                parent_account.alias("parent_account"),
+            ),
+        )
 
-def _is_named_data(n: str) -> str:
-    return (
-        f"(try_variant_get({n}, '$.type', 'string') = 'Data' AND "
-        f"length(regexp_replace(coalesce({_name(n)}, ''), r'{STRIP_PATTERN}', '')) > 0)"
+    none = F.lit(None).cast("string")
+    roots = rows(doc, "$.data.Rows.Row", F.array().cast("array<int>"), none, none)
+    found = walk(
+        roots,
+        lambda r: rows(r["node"], "$.Rows.Row", r["path"], r["account_type"], F.coalesce(r["account_name"], r["parent_account"])),
+        nesting_bound(body),
     )
-
-
-# Breadth-first walk of every document's row tree: each level explodes the
-# children of the level before. Each node carries its section type, its named
-# parent and the document's money columns, so no step joins back to documents.
-_ROW_WALK = f"""
-WITH RECURSIVE nodes(doc_id, doc_row, source_file, currency, periods, path, node, account_type, parent_account) AS (
-  SELECT d.doc_id, d.doc_row, d.source_file, d.currency, d.periods, array(c.pos), c.child,
-         {_SECTION_TYPE.format(n='c.child', inherited='CAST(NULL AS STRING)')},
-         CAST(NULL AS STRING)
-  FROM {{roots}} d LATERAL VIEW posexplode(d.children) c AS pos, child
-  UNION ALL
-  SELECT n.doc_id, n.doc_row, n.source_file, n.currency, n.periods, concat(n.path, array(c.pos)), c.child,
-         {_SECTION_TYPE.format(n='c.child', inherited='n.account_type')},
-         CASE WHEN {_is_named_data('n.node')} THEN {_name('n.node')} ELSE n.parent_account END
-  FROM nodes n LATERAL VIEW posexplode({_children('n.node')}) c AS pos, child
-)
-SELECT doc_id, doc_row, source_file, currency, periods, path, node, account_type, parent_account
-FROM nodes WHERE {_is_named_data('node')}
-"""
+    return F.filter(found, lambda r: r["account_name"].isNotNull())
 
 
 def _data_rows(docs: DataFrame) -> DataFrame:
     """Every named Data row of every valid document, with its node, path, type and parent."""
     d = _valid(docs)
-    roots = d.select(
+    return d.select(
         "doc_id",
         F.monotonically_increasing_id().alias("doc_row"),
         "source_file",
+        "received_at",
         F.coalesce(text(F.col("doc"), "$.data.Header.Currency"), F.lit("USD")).alias("currency"),
         _periods(F.col("doc")).alias("periods"),
-        as_list(node(F.col("doc"), "$.data.Rows.Row")).alias("children"),
-    ).where(F.col("children").isNotNull())
-    spark = docs.sparkSession
-    enable_deep_recursion(spark)
-    return spark.sql(_ROW_WALK, roots=roots)
+        _named_rows(F.col("doc"), F.col("body")).alias("rows"),
+    ).select("*", F.inline("rows")).drop("rows")
 
 
 def flatten_report_rows(docs: DataFrame) -> DataFrame:
-    """Every named Data row under ``data.Rows.Row``, any depth, with account type and named parent."""
-    rows = _data_rows(docs)
-    return rows.select(
+    """Every named Data row under ``data.Rows.Row``, any depth, with account type and named parent.
+
+    Names lose the white space around them.
+    """
+    return _data_rows(docs).select(
         "doc_id",
-        F.col("path").cast("array<int>").alias("path"),
+        "path",
         F.size("path").cast("int").alias("depth"),
-        F.try_variant_get(F.col("node"), "$.ColData[0].value", "string").alias("account_name"),
+        "account_name",
         F.coalesce(F.col("account_type"), F.lit("other")).alias("account_type"),
         "parent_account",
     )
@@ -178,11 +178,11 @@ def flatten_report_rows(docs: DataFrame) -> DataFrame:
 
 def unpivot_report_cells(docs: DataFrame) -> DataFrame:
     """Raw lines: one per named Data row and money column i whose row has a cell i+1."""
-    return report_lines(docs).drop("source_file", "doc_row")
+    return report_lines(docs).drop("source_file", "received_at", "doc_row")
 
 
 def report_lines(docs: DataFrame) -> DataFrame:
-    """:func:`unpivot_report_cells` with each line's ``source_file`` and ``doc_row``.
+    """:func:`unpivot_report_cells` with each line's ``source_file``, ``received_at`` and ``doc_row``.
 
     ``doc_row`` tells apart repeated rows of one document within a run.
 
@@ -195,8 +195,9 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "doc_id",
         "doc_row",
         "source_file",
+        "received_at",
         "path",
-        "node",
+        "account_name",
         "account_type",
         "parent_account",
         "currency",
@@ -211,9 +212,9 @@ def report_lines(docs: DataFrame) -> DataFrame:
     lines = cells.withColumn("amount", amount).where(F.col("amount") != 0)
     return lines.select(
         "doc_id",
-        F.col("path").cast("array<int>").alias("path"),
+        "path",
         F.col("ordinal").cast("int").alias("ordinal"),
-        F.try_variant_get(F.col("node"), "$.ColData[0].value", "string").alias("account_name"),
+        "account_name",
         F.coalesce(F.col("account_type"), F.lit("other")).alias("account_type"),
         "parent_account",
         F.col("period.start_date").alias("period_start"),
@@ -222,5 +223,6 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "currency",
         F.lit("quickbooks").alias("source_system"),
         "source_file",
+        "received_at",
         "doc_row",
     )

@@ -3,11 +3,13 @@
 Documents are ``doc_id bigint, source_file string, received_at timestamp,
 body string``: a landing table such as ``pl_reports`` already has this shape,
 and :func:`read_document_files` builds it from raw JSON files. Each body is
-parsed once into a variant; the tree walks then run in Spark SQL.
+parsed once into a variant, and its trees are walked inside the document's row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +60,23 @@ def as_list(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array(v)))
 
 
-def enable_deep_recursion(spark: SparkSession) -> None:
-    """Let recursive walks over document trees run to any depth and row count.
+def nesting_bound(body: Column) -> Column:
+    """At least as many levels as a JSON text has: how many objects it opens."""
+    return F.length(body) - F.length(F.replace(body, F.lit("{"))) + 1
+
+
+def walk(roots: Column, children_of: Callable[[Column], Column], levels: Column) -> Column:
+    """All nodes of a tree in one array, level by level.
 
-    The defaults stop a recursive query after 100 levels or a million rows;
-    a tree of JSON values always ends, so neither limit is needed.
+    ``roots`` is an array of nodes (structs of one type) and ``children_of`` gives a
+    node's own such array or NULL. The walk is a fold inside the row, at most
+    ``levels`` deep, so that no document is taken apart over several tasks.
     """
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    state = F.struct(roots.alias("level"), F.slice(roots, 1, 0).alias("found"))
+
+    def deeper(tree: Column, _: Column) -> Column:
+        below = F.flatten(F.filter(F.transform(tree["level"], children_of), lambda c: c.isNotNull()))
+        both = F.struct(below.alias("level"), F.concat(tree["found"], tree["level"]).alias("found"))
+        return F.when(F.size(tree["level"]) == 0, tree).otherwise(both)
+
+    return F.aggregate(F.sequence(F.lit(1), levels), state, deeper)["found"]

@@ -1,117 +1,175 @@
-"""Plain-Python flattening of the two document formats, written independently of the Spark code to check it."""
+"""Plain-Python flattening of the two document formats, to check the Spark readers against."""
+
+from __future__ import annotations
+
 import json
-WS = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　"
-def strip(s): return s.strip(WS)
-def loads(b):
-    try: return json.loads(b)
-    except Exception: return None
-def as_list(x):
-    if x is None: return None
-    return x if isinstance(x, list) else [x]
-def qb_error(doc):
-    if doc is None: return "invalid_json"
-    if not isinstance(doc, dict) or not isinstance(doc.get("data"), dict): return "missing_data"
-    d = doc["data"]
-    for k, e in (("Header","missing_header"),("Columns","missing_columns"),("Rows","missing_rows")):
-        if k not in d: return e
+
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+
+
+def strip(text: str | None) -> str:
+    return (text or "").strip(WHITE_SPACE)
+
+
+def loads(body: str):
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
+def get(value, key: str):
+    return value.get(key) if isinstance(value, dict) else None
+
+
+def text(value) -> str | None:
+    """A JSON string or number as text."""
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return json.dumps(value)
+    return value if isinstance(value, str) else None
+
+
+def string(value) -> str | None:
+    return value if isinstance(value, str) else None
+
+
+def as_list(value) -> list:
+    if value is None:
+        return []
+    return value if isinstance(value, list) else [value]
+
+
+# --- column reports ----------------------------------------------------------
+
+
+def qb_error(doc) -> str | None:
+    if doc is None:
+        return "invalid_json"
+    data = get(doc, "data")
+    if not isinstance(data, dict):
+        return "missing_data"
+    for key in ("Header", "Columns", "Rows"):
+        if key not in data:
+            return f"missing_{key.lower()}"
     return None
-def qb_periods(doc):
-    cols = as_list((doc["data"].get("Columns") or {}).get("Column") if isinstance(doc["data"].get("Columns"), dict) else None) or []
-    out = []
-    for c in cols:
-        if isinstance(c, dict) and c.get("ColType") == "Money":
-            meta = {}
-            for m in as_list(c.get("MetaData")) or []:
-                if isinstance(m, dict) and isinstance(m.get("Name"), str): meta[m["Name"]] = m.get("Value")
-            out.append((c.get("ColTitle"), meta.get("StartDate"), meta.get("EndDate"), meta.get("ColKey")))
-    return out
-def section_type(n, inherited):
-    if isinstance(n, dict) and n.get("type") == "Section":
-        g = n.get("group") if isinstance(n.get("group"), str) else ""
-        if "Income" in g or "Revenue" in g: return "revenue"
-        if "Cost of Goods Sold" in g or "COGS" in g: return "cogs"
-        if "Expenses" in g: return "expense"
-    return inherited
-def name_of(n):
-    cd = n.get("ColData") if isinstance(n, dict) else None
-    if isinstance(cd, list) and cd and isinstance(cd[0], dict):
-        v = cd[0].get("value")
-        if isinstance(v, (int, float)) and not isinstance(v, bool): return json.dumps(v)
-        return v if isinstance(v, str) else None
-    return None
-def named(n): return isinstance(n, dict) and n.get("type") == "Data" and bool(strip(name_of(n) or ""))
-def qb_rows(doc):
-    out = []
-    def walk(n, path, inherited, parent):
-        t = section_type(n, inherited)
-        if named(n): out.append((path, n, t, parent))
-        rows = n.get("Rows") if isinstance(n, dict) else None
-        kids = as_list(rows.get("Row")) if isinstance(rows, dict) else None
-        for i, c in enumerate(kids or []):
-            walk(c, path + [i], t, name_of(n) if named(n) else parent)
-    rows = doc["data"].get("Rows")
-    for i, c in enumerate(as_list(rows.get("Row") if isinstance(rows, dict) else None) or []):
-        walk(c, [i], None, None)
-    return out
-import re
-NUM = re.compile(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
-def qb_lines(doc):
-    periods = qb_periods(doc)
-    h = doc["data"].get("Header")
-    cur = h.get("Currency") if isinstance(h, dict) and isinstance(h.get("Currency"), str) else None
-    cur = "USD" if cur is None else cur
-    out = []
-    for path, n, t, parent in qb_rows(doc):
-        cells = n.get("ColData")
-        for i, p in enumerate(periods):
-            if i + 1 < len(cells):
-                c = cells[i + 1]
-                v = c.get("value") if isinstance(c, dict) else None
-                amt = 0.0
-                if isinstance(v, str):
-                    s = strip(v.replace(",", "").replace("$", ""))
-                    if NUM.match(s): amt = float(s)
-                if amt != 0:
-                    out.append((path, i, name_of(n), t or "other", parent, p[1], p[2], amt, cur, "quickbooks"))
-    return out
-def rf_error(doc):
-    if doc is None: return "invalid_json"
-    if not isinstance(doc, dict) or "data" not in doc: return "missing_data"
-    d = doc["data"]
-    if not isinstance(d, list): return "not_array"
-    if not d: return "empty_data"
-    f = d[0]
-    if not isinstance(f, dict) or "period_start" not in f or "period_end" not in f: return "missing_period"
-    return None
-def rid(p):
-    if "rootfi_id" not in p: return ""
-    v = p["rootfi_id"]
-    if v is None: return None
-    return v if isinstance(v, str) else json.dumps(v)
-def rf_lines(doc):
-    out = []
-    for p in doc["data"]:
-        if not isinstance(p, dict): continue
-        s, e = p.get("period_start"), p.get("period_end")
-        if not (isinstance(s, str) and s and isinstance(e, str) and e): continue
-        cur = p.get("currency_id"); cur = cur if isinstance(cur, str) and cur else "USD"
-        for key, at in (("revenue","revenue"),("cost_of_goods_sold","cogs"),("operating_expenses","expense")):
-            secs = p.get(key)
-            if not isinstance(secs, list): continue
-            for sec in secs:
-                sname = sec.get("name") if isinstance(sec, dict) and isinstance(sec.get("name"), str) else None
-                def walk(items, parent):
-                    for it in items if isinstance(items, list) else []:
-                        nm = it.get("name") if isinstance(it, dict) else None
-                        nm = nm if isinstance(nm, str) else None
-                        if not strip(nm or ""): continue
-                        kids = it.get("line_items")
-                        if isinstance(kids, list) and kids: walk(kids, nm)
-                        else:
-                            v = it.get("value")
-                            amt = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else 0.0
-                            if amt != 0:
-                                aid = it.get("account_id")
-                                out.append((nm, at, parent, s, e, amt, cur, "rootfi", aid if isinstance(aid, str) else (None if aid is None else json.dumps(aid)), rid(p)))
-                walk(sec.get("line_items") if isinstance(sec, dict) else None, sname)
-    return out
+
+
+def qb_periods(doc) -> list[tuple]:
+    """(title, start, end, key) of each money column; of repeated entries the last counts."""
+    periods = []
+    for column in as_list(get(doc["data"]["Columns"], "Column")):
+        if get(column, "ColType") == "Money":
+            meta = {m["Name"]: m.get("Value") for m in as_list(column.get("MetaData")) if isinstance(get(m, "Name"), str)}
+            periods.append((column.get("ColTitle"), meta.get("StartDate"), meta.get("EndDate"), meta.get("ColKey")))
+    return periods
+
+
+def account_type(row, inherited: str | None) -> str | None:
+    if get(row, "type") != "Section":
+        return inherited
+    group = string(row.get("group")) or ""
+    if "Income" in group or "Revenue" in group:
+        return "revenue"
+    if "Cost of Goods Sold" in group or "COGS" in group:
+        return "cogs"
+    return "expense" if "Expenses" in group else inherited
+
+
+def data_name(row) -> str:
+    """The trimmed name of a Data row; empty for other rows."""
+    cells = get(row, "ColData")
+    if get(row, "type") != "Data" or not isinstance(cells, list) or not cells:
+        return ""
+    return strip(text(get(cells[0], "value")))
+
+
+def qb_rows(doc) -> list[tuple]:
+    """(path, row, type, parent) of every named Data row."""
+    found = []
+
+    def visit(rows, path: list[int], inherited: str | None, parent: str | None) -> None:
+        for i, row in enumerate(as_list(rows)):
+            kind, name = account_type(row, inherited), data_name(row)
+            if name:
+                found.append((path + [i], row, kind, parent))
+            visit(get(get(row, "Rows"), "Row"), path + [i], kind, name or parent)
+
+    visit(get(doc["data"]["Rows"], "Row"), [], None, None)
+    return found
+
+
+def money(cell) -> float:
+    """Digits with at most one point and an optional sign, once commas and dollars are gone; anything else is 0."""
+    value = get(cell, "value")
+    if not isinstance(value, str):
+        return 0.0
+    plain = strip(value.replace(",", "").replace("$", ""))
+    digits = plain.removeprefix("-") if plain.startswith("-") else plain.removeprefix("+")
+    if not digits.replace(".", "", 1).replace("e", "0", 1).isascii() or "_" in digits or not digits[:1].strip("+-"):
+        return 0.0
+    try:
+        return float(plain) if digits[0] in "0123456789." else 0.0
+    except ValueError:
+        return 0.0
+
+
+def qb_lines(doc) -> list[tuple]:
+    currency = string(get(doc["data"]["Header"], "Currency"))
+    lines = []
+    for path, row, kind, parent in qb_rows(doc):
+        for i, (_, start, end, _) in enumerate(qb_periods(doc)):
+            amount = money(row["ColData"][i + 1]) if i + 1 < len(row["ColData"]) else 0.0
+            if amount:
+                lines.append((path, i, data_name(row), kind or "other", parent, start, end, amount, "USD" if currency is None else currency, "quickbooks"))
+    return lines
+
+
+# --- period statements -------------------------------------------------------
+
+SECTIONS = {"revenue": "revenue", "cost_of_goods_sold": "cogs", "operating_expenses": "expense"}
+
+
+def rf_error(doc) -> str | None:
+    if doc is None:
+        return "invalid_json"
+    if not isinstance(doc, dict) or "data" not in doc:
+        return "missing_data"
+    if not isinstance(doc["data"], list):
+        return "not_array"
+    if not doc["data"]:
+        return "empty_data"
+    first = doc["data"][0]
+    return None if isinstance(first, dict) and {"period_start", "period_end"} <= first.keys() else "missing_period"
+
+
+def leaf_items(items, parent: str | None) -> list[tuple]:
+    """(item, parent) of the items without children; a blank name leaves out an item and all below it."""
+    found = []
+    for item in items if isinstance(items, list) else []:
+        name = string(get(item, "name"))
+        if not strip(name):
+            continue
+        children = item.get("line_items")
+        if isinstance(children, list) and children:
+            found += leaf_items(children, name)
+        else:
+            found.append((item, parent))
+    return found
+
+
+def rf_lines(doc) -> list[tuple]:
+    lines = []
+    for period in doc["data"]:
+        start, end = string(get(period, "period_start")), string(get(period, "period_end"))
+        if not start or not end:
+            continue
+        record = text(period["rootfi_id"]) if "rootfi_id" in period else ""
+        for key, kind in SECTIONS.items():
+            for section in period[key] if isinstance(period.get(key), list) else []:
+                for item, parent in leaf_items(get(section, "line_items"), string(get(section, "name"))):
+                    value = item.get("value")
+                    amount = float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else 0.0
+                    if amount:
+                        currency = string(period.get("currency_id")) or "USD"
+                        lines.append((item["name"], kind, parent, start, end, amount, currency, "rootfi", text(item.get("account_id")), record))
+    return lines

@@ -74,9 +74,9 @@ def test_column_report_fixture(spark):
         for r in cr.unpivot_report_cells(docs).collect()
     )
     assert got == Counter([
-        (" Widgets ", "revenue", None, "2024-01-01", 1000.0),
-        (" Widgets ", "revenue", None, "2024-02-01", 1500.0),
-        (" Widgets ", "revenue", None, None, 2500.0),
+        ("Widgets", "revenue", None, "2024-01-01", 1000.0),
+        ("Widgets", "revenue", None, "2024-02-01", 1500.0),
+        ("Widgets", "revenue", None, None, 2500.0),
         ("Payroll", "expense", None, "2024-01-01", 300.0),
         ("Bonus", "expense", "Payroll", "2024-02-01", -20.0),
         ("Suspense", "other", None, "2024-01-01", 7.0),
@@ -149,7 +149,7 @@ def test_document_line_ids_follow_reading_order(spark):
     docs = _docs(spark, [json.dumps(COLUMN_REPORT)])
     lines = column_report_lines(docs).orderBy("line_id").collect()
     assert [(r.account_name, r.period_start) for r in lines][:3] == [
-        (" Widgets ", "2024-01-01"), (" Widgets ", "2024-02-01"), (" Widgets ", None)]
+        ("Widgets", "2024-01-01"), ("Widgets", "2024-02-01"), ("Widgets", None)]
     statements = period_statement_lines(_docs(spark, [json.dumps(PERIOD_STATEMENT)])).orderBy("line_id").collect()
     assert [r.account_name for r in statements] == ["Gears", "Bolts", "Rent"]
 
@@ -164,3 +164,39 @@ def test_documents_from_raw_files(spark, tmp_path):
     assert errors == {"a.json": None, "b.json": "invalid_json"}
     assert cr.unpivot_report_cells(docs).count() == 6
     assert docs.select("doc_id").distinct().count() == 2
+
+
+def test_deep_trees_are_walked_inside_the_row(spark):
+    """150 levels, each with a padded name; the walk needs no shuffle."""
+    row = {"type": "Data", "ColData": [{"value": "　Leaf\t"}, {"value": "5"}]}
+    item = {"name": "Leaf", "value": 5}
+    for level in range(150):
+        row = {"type": "Data", "ColData": [{"value": f" Level {level} "}], "Rows": {"Row": row}}
+        item = {"name": f"Level {level}", "value": 9, "line_items": [item]}
+    report = {"data": {"Header": {}, "Columns": {"Column": {"ColType": "Money"}}, "Rows": {"Row": row}}}
+    rows = cr.flatten_report_rows(_docs(spark, [json.dumps(report)]))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    found = {r.depth: (r.account_name, r.account_type, r.parent_account) for r in rows.collect()}
+    assert len(found) == 151 and found[1] == ("Level 149", "other", None)
+    assert found[150] == ("Level 0", "other", "Level 1") and found[151] == ("Leaf", "other", "Level 0")
+    period = {"period_start": "2024-01-01", "period_end": "2024-01-31", "revenue": [{"name": "Sales", "line_items": [item]}]}
+    leaves = ps.flatten_leaf_items(_docs(spark, [json.dumps({"data": [period]})])).collect()
+    assert [(r.account_name, r.parent_account, r.amount) for r in leaves] == [("Leaf", "Level 0", 5.0)]
+
+
+def test_sections_of_dated_periods(spark):
+    statement = {"data": [
+        {"rootfi_id": 5, "period_start": "2024-01-01", "period_end": "2024-01-31", "currency_id": "",
+         "revenue": [{"name": "Sales"}, {"name": None}], "operating_expenses": [{"name": "Office"}], "cost_of_goods_sold": None},
+        {"period_start": "2024-02-01", "revenue": [{"name": "No end"}]},
+    ]}
+    found = ps.statement_sections(_docs(spark, [json.dumps(statement)])).select(*ps.SECTION_COLUMNS[1:]).collect()
+    dates = ("2024-01-01", "2024-01-31", "USD", "5")
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(0, "revenue", 0, "Sales", *dates), (0, "revenue", 1, None, *dates), (0, "expense", 0, "Office", *dates)], key=str)
+
+
+def test_line_ids_differ_within_a_document(spark):
+    period = {"period_start": "2024-01-01", "period_end": "2024-01-31", "revenue": [{"line_items": [{"name": "A", "value": 1}, {"name": "B", "value": 2}]}]}
+    lines = period_statement_lines(_docs(spark, [json.dumps({"data": [period, period]})]))
+    assert lines.select("line_id").distinct().count() == 4
