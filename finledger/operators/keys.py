@@ -40,3 +40,20 @@ def dense_keys(df: DataFrame, id_col: str, key_col: str, start: Column | int) ->
         (start_col + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).cast("bigint").alias(key_col),
     )
     return df.join(keyed, id_col)
+
+
+def dense_positions(rows: DataFrame, row_id: str) -> tuple[Column, int]:
+    """The position of each row from 0, without gaps, and the number of rows.
+
+    ``row_id`` is a stored ``monotonically_increasing_id``: the writing task above bit
+    33, and the row within it. Only the number of rows per task is gathered.
+    """
+    task = F.shiftrightunsigned(F.col(row_id), 33)
+    sizes = {r["task"]: r["rows"] for r in rows.groupBy(task.alias("task")).agg(F.count("*").alias("rows")).collect()}
+    before, total = [], 0
+    for number in range(max(sizes, default=0) + 1):
+        before.append(str(total))
+        total += sizes.get(number, 0)
+    # Split text is folded to one constant array, however many tasks there were.
+    offsets = F.split(F.lit(",".join(before)), ",").cast("array<bigint>")
+    return F.get(offsets, task.cast("int")) + F.col(row_id).bitwiseAND((1 << 33) - 1), total

@@ -129,6 +129,11 @@ def normalize_lines(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def split_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot load, with their raw values, an error type and a message."""
+    return rejects_of(stage_lines(lines))
+
+
+def rejects_of(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`split_rejects` of staged lines; columns named in ``keep`` pass through."""
     message = (
         F.when(F.col("status") == MISSING_NAME, F.lit("account_name is missing"))
         .when(
@@ -142,22 +147,19 @@ def split_rejects(lines: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit("amount is missing or not a number"))
     )
-    return (
-        stage_lines(lines)
-        .where(F.col("status").isNotNull() & (F.col("status") != "zero"))
-        .select(
-            F.col("line_id"),
-            F.col("source_system"),
-            F.col("raw_account_name").alias("account_name"),
-            F.col("raw_account_type").alias("account_type"),
-            F.col("parent_account"),
-            F.col("raw_period_start").alias("period_start"),
-            F.col("raw_period_end").alias("period_end"),
-            F.col("raw_amount").alias("amount"),
-            F.col("raw_currency").alias("currency"),
-            message.alias("error_message"),
-            F.col("status").alias("error_type"),
-        )
+    return staged.where(F.col("status").isNotNull() & (F.col("status") != "zero")).select(
+        F.col("line_id"),
+        F.col("source_system"),
+        F.col("raw_account_name").alias("account_name"),
+        F.col("raw_account_type").alias("account_type"),
+        F.col("parent_account"),
+        F.col("raw_period_start").alias("period_start"),
+        F.col("raw_period_end").alias("period_end"),
+        F.col("raw_amount").alias("amount"),
+        F.col("raw_currency").alias("currency"),
+        message.alias("error_message"),
+        F.col("status").alias("error_type"),
+        *keep,
     )
 
 

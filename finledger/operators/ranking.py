@@ -33,3 +33,12 @@ def row_number_within(df: DataFrame, groups: list[str], order: list[Column], nam
     return joined.withColumn(
         name, (F.col("_pos") - F.col("_first") + 1 + F.col("_before")).cast("int")
     ).drop("_task", "_pos", "_first", "_before")
+
+
+def row_number_lazily(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """The same numbers as :func:`row_number_within`, from a plain window that runs no job by itself.
+
+    With a filter such as ``rank <= 10``, each task passes on its first ten rows per
+    group only. Without one, a whole group is sorted in one task.
+    """
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))

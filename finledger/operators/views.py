@@ -28,7 +28,7 @@ def monthly_summary(months: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     by = tuple(by)
     g = months.groupBy(*by, "year", "quarter", "month", "account_type").agg(
-        F.count(F.lit(1)).alias("account_count"),
+        F.count_distinct("account_id").alias("account_count"),
         F.sum("total").cast(TOTAL).alias("total_amount"),
         F.sum("lines").alias("n"),
         F.min("min_amount").alias("min_amount"),
@@ -154,14 +154,15 @@ def _rank_order() -> list[F.Column]:
     return [F.col("total_amount").desc(), F.col("account_name").asc(), F.col("account_category").asc()]
 
 
-def top_accounts_yearly(months: DataFrame) -> DataFrame:
+def top_accounts_yearly(months: DataFrame, number=row_number_within) -> DataFrame:
     """Accounts by name, type, category and year, ranked within type and year by total.
 
     Accounts of different sources with one name merge. Ties rank by name, then
-    category. The ranking never gathers a type and year into one task.
+    category. By default the ranking never gathers a type and year into one task;
+    ``number`` is one of the functions in :mod:`finledger.operators.ranking`.
     """
     g = _account_totals(months, ["account_name", "account_type", "account_category", "year"])
-    ranked = row_number_within(g, ["account_type", "year"], _rank_order(), "rank_in_type_year")
+    ranked = number(g, ["account_type", "year"], _rank_order(), "rank_in_type_year")
     return ranked.select(
         "account_name",
         "account_type",
@@ -174,11 +175,11 @@ def top_accounts_yearly(months: DataFrame) -> DataFrame:
     )
 
 
-def top_accounts_quarterly(months: DataFrame) -> DataFrame:
+def top_accounts_quarterly(months: DataFrame, number=row_number_within) -> DataFrame:
     """As :func:`top_accounts_yearly`, per quarter; ranked within type and quarter."""
     g = _account_totals(months, ["account_name", "account_type", "account_category", "year", "quarter"])
     g = g.withColumn("year_quarter", year_quarter_label(F.col("year"), F.col("quarter")))
-    ranked = row_number_within(g, ["account_type", "year_quarter"], _rank_order(), "rank_in_quarter")
+    ranked = number(g, ["account_type", "year_quarter"], _rank_order(), "rank_in_quarter")
     return ranked.select(
         "account_name",
         "account_type",

@@ -9,8 +9,9 @@ so reports never join the calendar.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finledger.functions.dates import month_name_of, year_month_label, year_quarter_label
@@ -61,16 +62,13 @@ def date_key(col: F.Column) -> F.Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
-def build_calendar(
-    spark: SparkSession,
-    start: dt.date | str = "2020-01-01",
-    end: dt.date | str = "2026-12-31",
-    existing: DataFrame | None = None,
-) -> DataFrame:
+# The calendar always covers at least these days; the data can widen it.
+CALENDAR_START, CALENDAR_END = dt.date(2020, 1, 1), dt.date(2026, 12, 31)
+
+
+def build_calendar(spark: SparkSession, start: dt.date | str = CALENDAR_START, end: dt.date | str = CALENDAR_END, existing: DataFrame | None = None) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive; rows of ``existing`` stay as they are."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end))))).alias("date")
-    )
+    days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(str(start))), F.to_date(F.lit(str(end))))).alias("date"))
     calendar = days.select(
         date_key(F.col("date")).alias("date_key"),
         "date",
@@ -86,13 +84,17 @@ def build_calendar(
     return existing.unionByName(calendar.join(existing.select("date"), "date", "left_anti"))
 
 
-def calendar_bounds(lines: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """The first and last period date of normalised lines, to size the calendar from the data."""
-    row = lines.agg(
-        F.least(F.min("period_start"), F.min("period_end")).alias("lo"),
-        F.greatest(F.max("period_start"), F.max("period_end")).alias("hi"),
-    ).first()
-    return row["lo"], row["hi"]
+def extended_calendar(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The calendar for normalised lines: no gaps between its first and last day, and every period date has a row.
+
+    ``existing`` is a calendar to extend; its rows stay as they are.
+    """
+    ends = [F.min("period_start"), F.min("period_end"), F.max("period_start"), F.max("period_end")]
+    found = list(lines.agg(*ends).first()) + [CALENDAR_START, CALENDAR_END]
+    if existing is not None:
+        found += existing.agg(F.min("date"), F.max("date")).first()
+    days = [d for d in found if d is not None]
+    return build_calendar(lines.sparkSession, min(days), max(days), existing)
 
 
 def upsert_accounts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -167,13 +169,13 @@ def build_facts(
     lines: DataFrame,
     accounts: DataFrame,
     sources: DataFrame,
-    first_key: int = 0,
+    fact_key: Column | None = None,
     count_dimensions: bool = True,
 ) -> DataFrame:
     """One fact per normalised line, with account, source and date keys.
 
-    ``fact_key`` is unique per row, repeats of a line included, and above
-    ``first_key``. Lines whose dates lie outside any calendar still load.
+    ``fact_key`` is unique per row, repeats of a line included; by default it is made
+    up here. Lines whose dates lie outside any calendar still load.
     With ``count_dimensions`` the dimension sides are computed, counted and
     broadcast when small enough; pass False when they are read from files,
     whose sizes the planner already checks against its broadcast threshold.
@@ -184,7 +186,7 @@ def build_facts(
     keyed = join(lines, account_keys, "account_id")
     keyed = join(keyed, source_keys, "source_system")
     return keyed.select(
-        (F.lit(first_key) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("fact_key"),
+        (F.monotonically_increasing_id() + 1 if fact_key is None else fact_key).cast("bigint").alias("fact_key"),
         "account_key",
         date_key(F.col("period_start")).alias("period_start_key"),
         date_key(F.col("period_end")).alias("period_end_key"),
@@ -254,6 +256,53 @@ def check_integrity(facts: DataFrame, accounts: DataFrame, sources: DataFrame) -
     )
 
 
+#: Columns that must be filled, and greatest lengths, of the stored tables.
+FILLED = {"fact_financials": ("amount", "currency"), "dim_account": ("account_name", "account_type", "source_system")}
+LENGTHS = {
+    "fact_financials": LENGTH_LIMITS["fact_financials"],
+    "dim_account": LENGTH_LIMITS["dim_account"] | {"source_system": 50},
+    "dim_source": {"source_name": 50},
+}
+UNIQUE = {
+    "fact_financials": ("fact_key",),
+    "dim_account": ("account_key", "account_id"),
+    "dim_date": ("date_key",),
+    "dim_source": ("source_key", "source_name"),
+}
+
+
+def check_tables(facts: DataFrame, accounts: DataFrame, sources: DataFrame, calendar: DataFrame) -> DataFrame:
+    """How many rows of a stored star schema break each rule; a row per rule, also if nothing breaks it.
+
+    Foreign keys (``fk``), repeated values (``unique``, where every row that shares its
+    value counts), missing values (``not_null``) and overlong ones (``length``).
+    """
+    keyed = facts
+    foreign = {
+        "account_key": accounts.select("account_key"),
+        "source_key": sources.select("source_key"),
+        "period_start_key": calendar.select(F.col("date_key").alias("period_start_key")),
+        "period_end_key": calendar.select(F.col("date_key").alias("period_end_key")),
+    }
+    for column, keys in foreign.items():
+        keyed = keyed.join(keys.distinct().withColumn(f"_{column}", F.lit(True)), column, "left")
+    results = []
+    for table, rows in (("fact_financials", keyed), ("dim_account", accounts), ("dim_source", sources)):
+        broken = {(c, "fk"): F.col(f"_{c}").isNull() for c in foreign if rows is keyed}
+        broken |= {(c, "not_null"): F.col(c).isNull() for c in FILLED.get(table, ())}
+        broken |= {(c, "length"): F.length(c) > most for c, most in LENGTHS[table].items()}
+        counts = rows.agg(F.count("*").alias("checked"), *[F.count_if(b).alias("_".join(rule)) for rule, b in broken.items()])
+        found = [F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule"), F.col(f"{c}_{r}").alias("violations")) for c, r in broken]
+        results.append(counts.select(F.lit(table).alias("table_name"), "checked", F.inline(F.array(*found))))
+    for table, rows in (("fact_financials", facts), ("dim_account", accounts), ("dim_source", sources), ("dim_date", calendar)):
+        for column in UNIQUE[table]:
+            times = rows.groupBy(column).agg(F.count("*").alias("times"))
+            shared = F.sum(F.when(F.col(column).isNotNull() & (F.col("times") > 1), F.col("times")))
+            counts = times.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("checked"), F.coalesce(shared, F.lit(0)).alias("violations"))
+            results.append(counts.select(F.lit(table).alias("table_name"), "checked", F.lit(column).alias("column_name"), F.lit("unique").alias("rule"), "violations"))
+    return functools.reduce(DataFrame.unionByName, results).select("table_name", "column_name", "rule", "checked", "violations")
+
+
 def wide_ledger(ledger_rows: DataFrame) -> DataFrame:
     """One wide row per ledger line with account, calendar and source attributes.
 

@@ -8,37 +8,44 @@ args={...})``.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finledger.operators import views, warehouse
-from finledger.plans import jobs
+from finledger.operators.ranking import row_number_lazily
+from finledger.plans import commits, jobs
 from finledger.plans.ledger import account_months_from_star
 
-TABLES = ("fact_financials", "dim_account", "dim_source", "dim_date")
-
 VIEWS = {
     "v_monthly_summary": views.monthly_summary,
     "v_category_performance": views.category_performance,
     "v_profit_loss": views.profit_loss,
     "v_yoy_growth": views.yoy_growth,
-    "v_top_accounts_yearly": views.top_accounts_yearly,
-    "v_top_accounts_quarterly": views.top_accounts_quarterly,
+    "v_top_accounts_yearly": functools.partial(views.top_accounts_yearly, number=row_number_lazily),
+    "v_top_accounts_quarterly": functools.partial(views.top_accounts_quarterly, number=row_number_lazily),
     "v_trend_analysis": views.trend_analysis,
 }
 
+# The column that adds up to an object's control total, whichever it has.
+AMOUNT_COLUMNS = ("amount", "total_amount", "month_total", "current_amount", "net_profit")
+
+
+def publish_views(spark: SparkSession, wh_: commits.Warehouse) -> list[str]:
+    """Register the warehouse's tables and views as of now; returns the names registered.
 
-def publish_views(spark: SparkSession, wh_: jobs.Warehouse) -> list[str]:
-    """Register the warehouse's tables and views; returns the names registered."""
-    facts = spark.read.parquet(wh_.path("fact_financials")).select(*warehouse.FACT_COLUMNS)
-    accounts = jobs.read_dimension(spark, wh_.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA)
-    sources = jobs.read_dimension(spark, wh_.path("dim_source"), jobs.SOURCE_DIM_SCHEMA)
-    calendar = jobs.read_dimension(spark, wh_.path("dim_date"), "date_key int, date date")
+    This reads no data. Views answer from the stored tables when they are queried, and
+    all of them from the same loads: publish again to see later ones.
+    """
+    state = commits.current(spark, wh_)
+    facts, accounts = jobs.read_facts(spark, wh_, state), jobs.read_accounts(spark, wh_, state)
+    sources = jobs.read_sources(spark, wh_, state)
     frames: dict[str, DataFrame] = {
-        "fact_financials": facts,
+        "fact_financials": facts.select(*warehouse.FACT_COLUMNS),
         "dim_account": accounts,
         "dim_source": sources,
-        "dim_date": calendar,
+        "dim_date": jobs.read_calendar(spark, wh_, state),
     }
     months = account_months_from_star(facts, accounts)
     for name, view in VIEWS.items():
@@ -49,6 +56,16 @@ def publish_views(spark: SparkSession, wh_: jobs.Warehouse) -> list[str]:
     return list(frames)
 
 
+def control_totals(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Row count and total amount of each published name, as SQL on it sees them."""
+
+    def summed(name: str) -> DataFrame:
+        amount = next((c for c in AMOUNT_COLUMNS if c in spark.table(name).columns), "NULL")
+        return spark.sql(f"SELECT '{name}' AS object_name, count(*) AS row_count, CAST(sum({amount}) AS DECIMAL(38,2)) AS total FROM {name}")
+
+    return functools.reduce(DataFrame.unionByName, map(summed, names))
+
+
 def wide_view(facts: DataFrame, accounts: DataFrame, sources: DataFrame) -> DataFrame:
     """One wide row per fact of a loaded warehouse (the wide ledger over the star)."""
     rows = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from finledger.operators import categories, normalize
+from finledger.operators import categories, normalize, warehouse
 from finledger.plans.reference_sql import category_sql, with_staged
 from finledger.sources.tables import read_table
 
@@ -104,3 +104,18 @@ FROM (SELECT account_id,
 
 def distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.distinct_accounts(normalize.accepted_lines(_lines(spark, folder)))
+
+
+BUILD_CALENDAR_SQL = with_staged("""
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       year(d) || '-Q' || quarter(d) AS year_quarter, strftime(d, '%Y-%m') AS year_month
+FROM (SELECT unnest(generate_series(
+        least(DATE '2020-01-01', min(period_start), min(period_end))::TIMESTAMP,
+        greatest(DATE '2026-12-31', max(period_start), max(period_end))::TIMESTAMP, INTERVAL 1 DAY)) AS d
+      FROM ref_accepted)""")
+
+
+def build_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse's calendar, stretched to every period date of the feed."""
+    return warehouse.extended_calendar(normalize.accepted_lines(_lines(spark, folder)))

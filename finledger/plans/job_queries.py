@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finledger.functions.money import TOTAL
+from finledger.operators import views
 from finledger.operators.normalize import split_rejects
-from finledger.plans import jobs
+from finledger.operators.warehouse import check_tables
+from finledger.plans import catalog, figures, jobs
 from finledger.plans.document_queries import REPORT_ERROR_SQL, STATEMENT_ERROR_SQL
+from finledger.plans.ledger import account_months_from_star
 from finledger.plans.reference_sql import with_ledger, with_staged
 from finledger.plans.star_queries import build_star
 from finledger.sources.tables import read_table
@@ -150,7 +153,7 @@ def write_rejects(spark: SparkSession, folder: str) -> DataFrame:
     path = new_warehouse(spark).path("rejects")
     rejects = split_rejects(read_table(spark, folder, "ledger_lines")).withColumn("run_id", F.lit(uuid.uuid4().hex))
     jobs.write_rejects(rejects, path)
-    written = jobs.read_rejects(spark, path)
+    written = jobs.read_reject_files(spark, path)
     return written.groupBy(F.col("source").alias("source_system")).agg(F.count(F.lit(1)).alias("rejects"))
 
 
@@ -165,6 +168,16 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_audit(spark, new_warehouse(spark), read_table(spark, folder, "ledger_lines"))
 
 
+def _loaded(spark: SparkSession, folder: str, wh_: jobs.Warehouse) -> jobs.Warehouse:
+    """``wh_`` with the flat feed loaded; raises if the load fails."""
+    jobs.check_completed(jobs.load_flat_lines(spark, wh_, read_table(spark, folder, "ledger_lines"), _rules(spark, folder)))
+    return wh_
+
+
+def _stored_months(spark: SparkSession, wh_: jobs.Warehouse) -> DataFrame:
+    return account_months_from_star(jobs.read_facts(spark, wh_), jobs.read_accounts(spark, wh_))
+
+
 def profit_loss_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the flat feed into a warehouse, then report quarterly profit and loss from its star.
 
@@ -172,11 +185,37 @@ def profit_loss_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     dimension, aggregating facts per account and month before meeting the
     dimension; it equals the report computed from the raw feed.
     """
-    from finledger.operators import views
-    from finledger.plans.ledger import account_months_from_star
+    return views.profit_loss(_stored_months(spark, _loaded(spark, folder, _seeded(spark, folder))))
 
-    wh_ = _seeded(spark, folder)
-    jobs.load_flat_lines(spark, wh_, read_table(spark, folder, "ledger_lines"), _rules(spark, folder))
-    facts = spark.read.parquet(wh_.path("fact_financials"))
-    accounts = jobs.read_dimension(spark, wh_.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA)
-    return views.profit_loss(account_months_from_star(facts, accounts))
+
+def monthly_summary_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary of a newly loaded warehouse; it equals that of the raw feed."""
+    return views.monthly_summary(_stored_months(spark, _loaded(spark, folder, new_warehouse(spark))))
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the flat feed, publish the warehouse for SQL, and count and add up every published name."""
+    names = catalog.publish_views(spark, _loaded(spark, folder, new_warehouse(spark)))
+    return catalog.control_totals(spark, names)
+
+
+def check_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the flat feed and count the stored rows that break each rule of the star schema."""
+    wh_ = _loaded(spark, folder, new_warehouse(spark))
+    return check_tables(jobs.read_facts(spark, wh_), jobs.read_accounts(spark, wh_), jobs.read_sources(spark, wh_), jobs.read_calendar(spark, wh_))
+
+
+def _merged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    wh_ = new_warehouse(spark)
+    figures.merge_documents(spark, wh_, read_table(spark, folder, "pl_reports"), read_table(spark, folder, "pl_statements"))
+    return figures.read_figures(spark, wh_)
+
+
+def merge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of both document formats, as last reported."""
+    return _merged_documents(spark, folder).drop("received_at")
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The last reported totals of both document formats side by side."""
+    return figures.reconcile_sources(_merged_documents(spark, folder))

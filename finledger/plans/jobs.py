@@ -2,24 +2,22 @@
 
 A warehouse is a folder on shared storage:
 
-``fact_financials/``   facts, one ``batch=<id>`` folder per load, partitioned by ``year``
+``fact_financials/``   facts, partitioned by ``year`` within each load's folder
 ``dim_account/``, ``dim_source/``, ``dim_date/``
-                       one ``version=<n>`` folder per load; readers take the newest
-``pipeline_runs/``     the run log, append only: a ``started`` event, then
-                       ``completed`` or ``failed``, per run
-``rejects/``           CSV with a header, ``run_id=<id>/source=<name>/``
-``quarantine/``        invalid documents with their error, per run
-``staging/``           each run's staged lines, written once and read by every step
-
-Each run stages its input once (parse, normalise, classify), so the source is
+                       the dimensions, written anew by each load
+``rejects/``           CSV with a header, by run and source
+``quarantine/``        invalid documents with their error
+``run_events/``, ``run_results/``
+                       the run log: runs that started or failed, and completed ones
+``staging/``           each load's staged lines, written once and read by every step
+``commits/``           which folders of these tables count (:mod:`finledger.plans.commits`)
+
+Each load stages its input once (parse, normalise, classify), so the source is
 scanned once and the later steps survive lost executors by reading the staged
-files instead of recomputing. Dimensions are written before facts and the run
-log last, so a failed run never leaves facts without their keys. Every attempt
-writes into its own new folder under ``staging/batch=<id>/attempt=<uuid>/``;
-facts, rejects and quarantined documents are then committed by renaming that
-folder to the batch's place, which happens only if the batch has no committed
-output yet. Run ids derive from the batch id, so replaying a batch (a
-restarted stream) neither duplicates nor deletes anything.
+files instead of recomputing. The last step commits facts, dimensions, rejects and
+the completed runs together: a load that fails at any point has no facts, and
+loading again finds none. A batch that is committed is not loaded again, so a
+restarted stream neither duplicates nor loses anything.
 """
 
 from __future__ import annotations
@@ -27,15 +25,17 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finledger.operators import warehouse as wh
-from finledger.operators.normalize import REJECT_COLUMNS, stage_lines
-from finledger.plans.ledger import first_line_accounts
+from finledger.operators.keys import dense_positions
+from finledger.operators.normalize import REJECT_COLUMNS, rejects_of, stage_lines
+from finledger.plans import commits
+from finledger.plans.commits import State, Warehouse, exists, fs_path, read_added, read_replaced
+from finledger.plans.ledger import staged_accounts
 from finledger.sources import column_reports as cr
 from finledger.sources import period_statements as ps
 from finledger.sources.documents import parsed
@@ -70,36 +70,19 @@ RUN_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# The calendar always covers at least these years; the data can widen it.
-CALENDAR_START = dt.date(2020, 1, 1)
-CALENDAR_END = dt.date(2026, 12, 31)
-
-RESULT_COLUMNS = ("run_id", "source_system", "status", "records_processed", "records_failed")
-
 ACCOUNT_DIM_SCHEMA = (
     "account_key bigint, account_id string, account_name string, account_type string, "
     "account_category string, parent_account_name string, is_parent boolean, source_system string, "
     "source_account_id string, created_at timestamp_ntz, updated_at timestamp_ntz"
 )
 SOURCE_DIM_SCHEMA = "source_key int, source_name string, source_description string"
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """A warehouse folder on storage every executor can reach.
-
-    Tables live under a generation folder; a full refresh starts the next
-    generation instead of deleting the current one.
-    """
-
-    root: str
-    generation: int = 0
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), f"generation={self.generation}", *parts])
-
-    def next_generation(self) -> "Warehouse":
-        return Warehouse(self.root, self.generation + 1)
+CALENDAR_SCHEMA = (
+    "date_key int, date date, year int, quarter int, month int, month_name string, year_quarter string, year_month string"
+)
+FACT_SCHEMA = (
+    "fact_key bigint, account_key bigint, period_start_key int, period_end_key int, source_key int, "
+    "amount decimal(20,2), currency string, quarter int, month int, year_quarter string, source_record_id string, year int"
+)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -112,76 +95,47 @@ def _published(root: str) -> str:
     return f"{root.rstrip('/')}/published"
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _now() -> Column:
+    """The present time in UTC, whatever the session's time zone."""
+    return F.lit(str(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))).cast("timestamp_ntz")
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    p, fs = fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
 
 
-def _commit(spark: SparkSession, written: str, target: str) -> bool:
-    """Move a folder this attempt wrote to its final place, unless that place is taken."""
-    src, fs = _fs_path(spark, written)
-    dst, _ = _fs_path(spark, target)
-    if not fs.exists(src) or fs.exists(dst):
-        return False
-    fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+# --- stored tables -----------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def read_facts(spark: SparkSession, wh_: Warehouse, state: State | None = None) -> DataFrame:
+    """The facts of every committed load."""
+    return read_added(spark, wh_, state or commits.current(spark, wh_), "fact_financials", FACT_SCHEMA)
 
 
-# --- dimensions --------------------------------------------------------------
+def read_accounts(spark: SparkSession, wh_: Warehouse, state: State | None = None) -> DataFrame:
+    return read_replaced(spark, wh_, state or commits.current(spark, wh_), "dim_account", ACCOUNT_DIM_SCHEMA)
 
 
-def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [
-        st.getPath().getName()[len(prefix):]
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
+def read_sources(spark: SparkSession, wh_: Warehouse, state: State | None = None) -> DataFrame:
+    return read_replaced(spark, wh_, state or commits.current(spark, wh_), "dim_source", SOURCE_DIM_SCHEMA)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    """The newest ``version=<n>`` folder of a dimension, from a folder listing."""
-    versions = [int(v) for v in _subfolders(spark, path, "version=")]
-    return max(versions) if versions else None
+def read_calendar(spark: SparkSession, wh_: Warehouse, state: State | None = None) -> DataFrame:
+    return read_replaced(spark, wh_, state or commits.current(spark, wh_), "dim_date", CALENDAR_SCHEMA)
 
 
-def read_dimension(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest version of a dimension, or an empty one."""
-    version = _latest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{path}/version={version}")
-
-
-def _write_dimension(df: DataFrame, path: str, version: int) -> None:
-    df.write.mode("error").parquet(f"{path}/version={version}")
-
-
-def seed_dimensions(spark: SparkSession, wh_: Warehouse, account_dim: DataFrame | None, source_dim: DataFrame | None) -> None:
-    """Start a warehouse's dimensions from existing tables (an earlier load's)."""
-    if account_dim is not None and _latest_version(spark, wh_.path("dim_account")) is None:
-        cols = [c for c in spark.createDataFrame([], ACCOUNT_DIM_SCHEMA).columns]
-        _write_dimension(account_dim.select(*cols), wh_.path("dim_account"), 0)
-    if source_dim is not None and _latest_version(spark, wh_.path("dim_source")) is None:
-        _write_dimension(
-            source_dim.select("source_key", "source_name", "source_description"), wh_.path("dim_source"), 0
-        )
+def seed_dimensions(spark: SparkSession, wh_: Warehouse, account_dim: DataFrame, source_dim: DataFrame) -> None:
+    """Start an empty warehouse's dimensions from existing tables (an earlier load's)."""
+    written = {}
+    for table, rows, schema in (("dim_account", account_dim, ACCOUNT_DIM_SCHEMA), ("dim_source", source_dim, SOURCE_DIM_SCHEMA)):
+        written[table] = wh_.new_folder(table)
+        rows.select(*spark.createDataFrame([], schema).columns).write.parquet(wh_.path(written[table]))
+    if not commits.commit(spark, wh_, State(), "seed", replaced=written):
+        raise RuntimeError("the warehouse is not empty")
 
 
 # --- run log -----------------------------------------------------------------
@@ -189,195 +143,125 @@ def seed_dimensions(spark: SparkSession, wh_: Warehouse, account_dim: DataFrame
 
 def read_run_log(spark: SparkSession, wh_: Warehouse) -> DataFrame:
     """Every event of the run log, or an empty log."""
-    path = wh_.path("pipeline_runs")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
+    completed = read_added(spark, wh_, commits.current(spark, wh_), "run_results", RUN_LOG_SCHEMA)
+    if not exists(spark, wh_.path("run_events")):
+        return completed
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(wh_.path("run_events")).unionByName(completed)
 
 
-def append_run_log(spark: SparkSession, wh_: Warehouse, rows: list[dict]) -> None:
-    """Append run-log events.
+def current_runs(spark: SparkSession, wh_: Warehouse) -> DataFrame:
+    """The latest event of each run."""
+    log = read_run_log(spark, wh_)
+    latest = log.groupBy("run_id").agg(F.max("id").alias("id"))
+    return log.join(latest, ["run_id", "id"])
 
-    Event ids are the append time in nanoseconds plus the row's position, so
-    they increase from call to call without reading the log, and stay above
-    the small serial ids of a log seeded from an earlier system.
+
+def _events(runs: DataFrame, status: str, error: str | None = None) -> DataFrame:
+    """Run-log events for ``runs``; counts are 0 unless the runs have them.
+
+    Event ids start at the present time in nanoseconds, so that they increase from
+    call to call without reading the log.
     """
-    if not rows:
-        return
-    top = time.time_ns()
-    records = [
-        Row(
-            id=top + i + 1,
-            run_id=r["run_id"],
-            source_system=r["source_system"],
-            source_file=r.get("source_file"),
-            status=r["status"],
-            records_processed=int(r.get("records_processed") or 0),
-            records_failed=int(r.get("records_failed") or 0),
-            error_message=r.get("error_message"),
-            started_at=r["started_at"],
-            completed_at=r.get("completed_at"),
-        )
-        for i, r in enumerate(rows)
-    ]
-    spark.createDataFrame(records, RUN_LOG_SCHEMA).write.mode("append").parquet(wh_.path("pipeline_runs"))
+    counts = [F.coalesce(F.col(c), F.lit(0)) if c in runs.columns else F.lit(0) for c in ("records_processed", "records_failed")]
+    return runs.coalesce(1).select(  # one row per run
+        (F.lit(time.time_ns()) + F.monotonically_increasing_id()).alias("id"),
+        "run_id",
+        "source_system",
+        "source_file",
+        F.lit(status).alias("status"),
+        counts[0].cast("long").alias("records_processed"),
+        counts[1].cast("long").alias("records_failed"),
+        F.lit(error).cast("string").alias("error_message"),
+        "started_at",
+        (F.lit(None).cast("timestamp_ntz") if status == "started" else _now()).alias("completed_at"),
+    )
 
 
-def completed_runs(spark: SparkSession, wh_: Warehouse, run_ids: list[str]) -> set[str]:
-    """Which of ``run_ids`` have a completed event."""
-    log = read_run_log(spark, wh_).where((F.col("status") == "completed") & F.col("run_id").isin(*run_ids))
-    return {r["run_id"] for r in log.select("run_id").distinct().collect()}
+def _start_runs(wh_: Warehouse, keys: DataFrame, attempt: str) -> DataFrame:
+    """Log a started run for each of ``keys`` (``run_key, source_system, source_file``) and return the runs."""
+    digest = F.md5(F.concat_ws("/", F.lit(attempt), "run_key"))
+    parts = [F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    runs = keys.withColumn("run_id", F.concat_ws("-", *parts)).withColumn("started_at", _now())
+    path = _staging(wh_, attempt, "runs")
+    runs.write.parquet(path)
+    runs = keys.sparkSession.read.schema(runs.schema).parquet(path)
+    _events(runs, "started").write.mode("append").parquet(wh_.path("run_events"))
+    return runs
 
 
-def current_runs(spark: SparkSession, wh_: Warehouse) -> DataFrame:
-    """The latest event of each run."""
-    log = read_run_log(spark, wh_)
-    latest = log.groupBy("run_id").agg(F.max("id").alias("id"))
-    return log.join(latest, ["run_id", "id"])
+def _fail_runs(wh_: Warehouse, runs: DataFrame, error: Exception) -> list[dict]:
+    failed = _events(runs, "failed", str(error))
+    failed.write.mode("append").parquet(wh_.path("run_events"))
+    return _results(failed)
+
+
+def _results(events: DataFrame) -> list[dict]:
+    """Events as dicts, one per source; runs of single files are added up to one."""
+    first = [F.first(c).alias(c) for c in ("error_message", "started_at", "completed_at")]
+    sums = [F.sum(c).alias(c) for c in ("records_processed", "records_failed")]
+    run_id = F.when(F.col("source_file").isNull(), F.col("run_id"))
+    grouped = events.groupBy(run_id.alias("run_id"), "source_system", "status").agg(*sums, *first)
+    return [r.asDict() for r in grouped.orderBy("source_system").collect()]
 
 
 # --- the load ----------------------------------------------------------------
 
 
-def _attempt_path(wh_: Warehouse, batch: str, attempt: str, *parts: str) -> str:
-    return wh_.path("staging", f"batch={batch}", f"attempt={attempt}", *parts)
+def _staging(wh_: Warehouse, attempt: str, *parts: str) -> str:
+    return wh_.path("staging", f"attempt={attempt}", *parts)
 
 
-def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str, batch: str, attempt: str) -> DataFrame:
+def _stage(spark: SparkSession, wh_: Warehouse, lines: DataFrame, run_key: str, attempt: str) -> DataFrame:
     """Normalise and classify every line once, write the result, and read it back."""
-    staged = stage_lines(lines.withColumn("_run_key", F.col(run_key)), keep=("_run_key",)).withColumn(
-        "account_id",
-        F.coalesce(account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")),
+    staged = stage_lines(lines.withColumn("run_key", F.col(run_key)), keep=("run_key",)).select(
+        "*",
+        F.coalesce(account_id_of(F.col("source_system"), F.col("account_type"), F.col("account_name")), F.lit("")).alias("account_id"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    path = _attempt_path(wh_, batch, attempt, "lines")
-    staged.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _summary(staged: DataFrame) -> list[Row]:
-    """Per run key: its source, accepted and rejected lines, and the accepted lines' date range."""
-    accepted = F.col("status").isNull()
-    rejected = F.col("status").isNotNull() & (F.col("status") != "zero")
-    return staged.groupBy("_run_key", "source_system").agg(
-        F.count_if(accepted).alias("processed"),
-        F.count_if(rejected).alias("failed"),
-        F.min(F.when(accepted, F.least("period_start", "period_end"))).alias("lo"),
-        F.max(F.when(accepted, F.greatest("period_start", "period_end"))).alias("hi"),
-    ).collect()
+    path = _staging(wh_, attempt, "lines")
+    staged.write.parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
+
+
+def _write_outcome(spark: SparkSession, wh_: Warehouse, staged: DataFrame, runs: DataFrame) -> dict[str, str]:
+    """Write rejects and completed runs; returns their folders by table."""
+    folders = {t: wh_.new_folder(t) for t in ("rejects", "run_results")}
+    rejects = rejects_of(staged, keep=("run_key",)).join(runs.select("run_key", "run_id"), "run_key")
+    write_rejects(rejects, wh_.path(folders["rejects"]))
+    counts = staged.groupBy("run_key").agg(
+        F.count_if(F.col("status").isNull()).alias("records_processed"),
+        F.count_if(F.col("status").isNotNull() & (F.col("status") != "zero")).alias("records_failed"),
+    )
+    _events(runs.join(counts, "run_key", "left"), "completed").write.parquet(wh_.path(folders["run_results"]))
+    return folders
 
 
-def _load_staged(
-    spark: SparkSession,
-    wh_: Warehouse,
-    staged: DataFrame,
-    rules: DataFrame,
-    runs: dict[str, str],
-    batch: str,
-    summary: list[Row],
-    attempt: str,
-) -> dict[str, tuple[int, int]]:
-    """Upsert dimensions, append facts, write rejects; returns (processed, failed) per run key."""
+def _write_star(spark: SparkSession, wh_: Warehouse, staged: DataFrame, rules: DataFrame, state: State) -> tuple[dict[str, str], str, int]:
+    """Write dimensions and facts that follow on ``state``: (dimension folders, fact folder, next fact key)."""
     accepted = staged.where(F.col("status").isNull())
-    version = time.time_ns() // 1000
-
-    accounts_path, sources_path, calendar_path = wh_.path("dim_account"), wh_.path("dim_source"), wh_.path("dim_date")
-    existing_accounts = read_dimension(spark, accounts_path, ACCOUNT_DIM_SCHEMA)
-    accounts = wh.upsert_accounts(existing_accounts, first_line_accounts(accepted, rules))
-    _write_dimension(accounts, accounts_path, version)
-    existing_sources = read_dimension(spark, sources_path, SOURCE_DIM_SCHEMA)
-    _write_dimension(wh.upsert_sources(existing_sources, accepted.select("source_system")), sources_path, version)
-
-    los = [r["lo"] for r in summary if r["lo"] is not None]
-    his = [r["hi"] for r in summary if r["hi"] is not None]
-    lo, hi = (min(los), max(his)) if los else (None, None)
-    if lo is not None:
-        lo, hi = min(lo, CALENDAR_START), max(hi, CALENDAR_END)
-        current = _latest_version(spark, calendar_path)
-        old_calendar = None
-        if current is not None:
-            old_calendar = spark.read.parquet(f"{calendar_path}/version={current}")
-            have = old_calendar.agg(F.min("date"), F.max("date")).first()
-            if have[0] is not None and have[0] <= lo and have[1] >= hi:
-                old_calendar = "covered"
-        if old_calendar != "covered":
-            _write_dimension(wh.build_calendar(spark, lo, hi, old_calendar), calendar_path, version)
-
-    facts_path = wh_.path("fact_financials")
-    first_key = _reserve_fact_keys(spark, wh_, batch, accepted)
+    folders = {t: wh_.new_folder(t) for t in ("dim_account", "dim_source", "dim_date", "fact_financials")}
+    facts_folder = folders.pop("fact_financials")
+
+    accounts = wh.upsert_accounts(read_accounts(spark, wh_, state), staged_accounts(staged, rules))
+    accounts.write.parquet(wh_.path(folders["dim_account"]))
+    sources = wh.upsert_sources(read_sources(spark, wh_, state), accepted.select("source_system"))
+    sources.write.parquet(wh_.path(folders["dim_source"]))
+    calendar = wh.extended_calendar(accepted, read_calendar(spark, wh_, state) if "dim_date" in state.replaced else None)
+    calendar.write.parquet(wh_.path(folders["dim_date"]))
+
+    written = State(replaced=folders)
+    position, rows = dense_positions(staged, "row_id")
     # The dimensions were just written, so the planner sees their file sizes and
     # broadcasts them only when they are under the broadcast threshold.
     facts = wh.build_facts(
         accepted,
-        spark.read.parquet(f"{accounts_path}/version={version}"),
-        spark.read.parquet(f"{sources_path}/version={version}"),
-        first_key,
+        read_accounts(spark, wh_, written),
+        read_sources(spark, wh_, written),
+        fact_key=position + F.lit(state.next_fact_key),
         count_dimensions=False,
     )
-    written = _attempt_path(wh_, batch, attempt, "facts")
-    facts.write.mode("error").partitionBy("year").parquet(written)
-    _commit(spark, written, f"{facts_path}/batch={batch}")
-
-    rejects = _reject_rows(staged.where(F.col("status").isNotNull() & (F.col("status") != "zero")))
-    run_ids = spark.createDataFrame([(k, r) for k, r in runs.items()], "_run_key string, run_id string")
-    written = _attempt_path(wh_, batch, attempt, "rejects")
-    write_rejects(rejects.join(F.broadcast(run_ids), "_run_key"), written)
-    for run_id in runs.values():
-        _commit(spark, f"{written}/run_id={run_id}", wh_.path("rejects", f"run_id={run_id}"))
-
-    counts: dict[str, tuple[int, int]] = {}
-    for r in summary:
-        p, f = counts.get(r["_run_key"], (0, 0))
-        counts[r["_run_key"]] = (p + r["processed"], f + r["failed"])
-    return counts
-
-
-# Each batch's fact keys are first_key + 1 + monotonically_increasing_id(), whose
-# values stay below (partitions << 33). A batch reserves that whole range in a
-# small table, so the next batch starts above it without reading the facts.
-_ID_SPAN = 1 << 33
-
-
-def _reserve_fact_keys(spark: SparkSession, wh_: Warehouse, batch: str, accepted: DataFrame) -> int:
-    path = wh_.path("fact_key_ranges")
-    first_key = 0
-    if _exists(spark, path):
-        first_key = spark.read.parquet(path).agg(F.max("ceiling")).first()[0] or 0
-    partitions = max(accepted.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ceiling = first_key + 1 + partitions * _ID_SPAN
-    spark.createDataFrame([(batch, first_key, ceiling)], "batch string, first_key bigint, ceiling bigint").write.mode(
-        "append"
-    ).parquet(path)
-    return first_key
-
-
-def _reject_rows(rejects: DataFrame) -> DataFrame:
-    message = (
-        F.when(F.col("status") == "AttributeError", F.lit("account_name is missing"))
-        .when(
-            F.col("status") == "ValueError",
-            F.concat(
-                F.lit("invalid or missing period date: start="),
-                F.coalesce(F.col("raw_period_start"), F.lit("NULL")),
-                F.lit(", end="),
-                F.coalesce(F.col("raw_period_end"), F.lit("NULL")),
-            ),
-        )
-        .otherwise(F.lit("amount is missing or not a number"))
-    )
-    return rejects.select(
-        "_run_key",
-        F.col("line_id"),
-        F.col("source_system"),
-        F.col("raw_account_name").alias("account_name"),
-        F.col("raw_account_type").alias("account_type"),
-        F.col("parent_account"),
-        F.col("raw_period_start").alias("period_start"),
-        F.col("raw_period_end").alias("period_end"),
-        F.col("raw_amount").alias("amount"),
-        F.col("raw_currency").alias("currency"),
-        message.alias("error_message"),
-        F.col("status").alias("error_type"),
-    )
+    facts.write.partitionBy("year").parquet(wh_.path(facts_folder))
+    return folders, facts_folder, state.next_fact_key + rows
 
 
 # Raw values keep their padding, quotes and line breaks.
@@ -401,20 +285,31 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     )
 
 
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Rejects written by :func:`write_rejects`, with their ``run_id`` and ``source``."""
-    schema = (
-        "source_system string, account_name string, account_type string, parent_account string, "
-        "period_start string, period_end string, amount double, currency string, error_message string, "
-        "error_type string, run_id string, source string"
-    )
-    return spark.read.schema(schema).options(**REJECT_CSV, multiLine=True).csv(path)
+REJECTS_SCHEMA = (
+    "source_system string, account_name string, account_type string, parent_account string, "
+    "period_start string, period_end string, amount double, currency string, error_message string, "
+    "error_type string, run_id string, source string"
+)
+
+
+def read_reject_files(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """Rejects written by :func:`write_rejects` to ``root`` or folders in it, with their ``run_id`` and ``source``."""
+    files = spark.read.schema(REJECTS_SCHEMA).options(**REJECT_CSV, multiLine=True, basePath=root)
+    return files.csv(folders or root).drop("part")
+
+
+def read_rejects(spark: SparkSession, wh_: Warehouse) -> DataFrame:
+    """The rejects of every committed load."""
+    folders = commits.current(spark, wh_).added.get("rejects", [])
+    if not folders:
+        return spark.createDataFrame([], REJECTS_SCHEMA)
+    return read_reject_files(spark, wh_.path("rejects"), [wh_.path(f) for f in folders])
 
 
 def seed_run_log(spark: SparkSession, wh_: Warehouse, runs: DataFrame) -> None:
     """Start a warehouse's run log from an earlier log with the same columns."""
-    if not _exists(spark, wh_.path("pipeline_runs")):
-        runs.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(wh_.path("pipeline_runs"))
+    if not exists(spark, wh_.path("run_events")):
+        runs.select(*RUN_LOG_SCHEMA.fieldNames()).write.parquet(wh_.path("run_events"))
 
 
 def audit_counts(lines: DataFrame) -> DataFrame:
@@ -428,23 +323,23 @@ def audit_counts(lines: DataFrame) -> DataFrame:
 
 def run_audit(spark: SparkSession, wh_: Warehouse, lines: DataFrame) -> DataFrame:
     """Audit one load of a flat feed: count per source, append completed runs to the run log."""
-    started = _now()
-    counts = [r.asDict() for r in audit_counts(lines).collect()]
-    events = [
-        dict(run_id=str(uuid.uuid4()), source_system=c["source_system"], status="completed",
-             records_processed=c["processed"], records_failed=c["failed"], started_at=started, completed_at=_now())
-        for c in counts
-    ]
-    append_run_log(spark, wh_, events)
-    rows = [(e["source_system"], e["status"], e["records_processed"], e["records_failed"], None) for e in events]
-    return spark.createDataFrame(
-        rows, "source_system string, status string, processed bigint, failed bigint, error_message string"
+    counts = audit_counts(lines).withColumnsRenamed({"processed": "records_processed", "failed": "records_failed"})
+    counts = counts.withColumn("run_key", F.col("source_system")).withColumn("source_file", F.lit(None).cast("string"))
+    audited = _events(_start_runs(wh_, counts, uuid.uuid4().hex), "completed")
+    audited.write.mode("append").parquet(wh_.path("run_events"))
+    return audited.select(
+        "source_system", "status", F.col("records_processed").alias("processed"), F.col("records_failed").alias("failed"), "error_message"
     )
 
 
-def run_id_for(batch: str, run_key: str, key: str) -> str:
-    """The run id of one run key of a batch; the same batch always gets the same ids."""
-    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{batch}/{run_key}/{key}"))
+def is_loaded(spark: SparkSession, wh_: Warehouse, batch: str) -> bool:
+    """Whether a batch is part of the warehouse."""
+    return batch in commits.current(spark, wh_).batches
+
+
+def _recorded(spark: SparkSession, wh_: Warehouse, state: State, batch: str) -> list[dict]:
+    """The results of a batch that is part of the warehouse."""
+    return _results(spark.read.schema(RUN_LOG_SCHEMA).parquet(wh_.path(state.batches[batch]["run_results"])))
 
 
 def load_lines(
@@ -453,83 +348,67 @@ def load_lines(
     lines: DataFrame,
     rules: DataFrame,
     run_key: str = "source_system",
-    source_system: str | None = None,
-    expected_keys: list[str] | None = None,
+    runs: DataFrame | None = None,
     batch: str | None = None,
     attempt: str | None = None,
+    also: dict[str, str] | None = None,
 ) -> list[dict]:
     """Load raw lines as one run per distinct value of ``run_key``.
 
-    ``lines`` has the raw-line columns. All runs share one staging pass, one
-    dimension upsert and one fact append; each gets its own run id, run-log
-    events, counts and reject files. Keys in ``expected_keys`` get a run even
-    when they have no lines. ``batch`` names the load (a new id by default);
-    loading the same batch again replaces its facts. Returns one result per run.
+    ``lines`` has the raw-line columns. All runs share one staging pass and one
+    commit; each gets its own run id, run-log events, counts and reject files.
+    ``runs`` are runs that have been started already, also for keys without lines.
+    ``batch`` names the load (a new id by default); a batch that is part of the
+    warehouse is not loaded again. ``also`` are further folders to commit. Returns
+    a result per source.
     """
     batch = batch or uuid.uuid4().hex
     attempt = attempt or uuid.uuid4().hex
-    started = _now()
+    state = commits.current(spark, wh_)
+    if batch in state.batches:
+        return _recorded(spark, wh_, state, batch)
     keyed = lines.withColumn("source_system", F.coalesce(F.col("source_system"), F.lit("unknown")))
+    if runs is None:
+        keys = keyed.select(F.col("source_system").alias("run_key"), "source_system", F.lit(None).cast("string").alias("source_file")).distinct()
+        runs = _start_runs(wh_, keys, attempt)
     try:
-        staged = _stage(spark, wh_, keyed, run_key, batch, attempt)
-        summary = _summary(staged)
-        keys_to_sources = {r["_run_key"]: r["source_system"] for r in summary}
-    except Exception as exc:
-        failed = dict(run_id=str(uuid.uuid4()), source_system=source_system or "unknown", status="failed",
-                      records_processed=0, records_failed=0, error_message=str(exc), started_at=started,
-                      completed_at=_now())
-        append_run_log(spark, wh_, [failed])
-        return [failed]
-    for key in expected_keys or []:
-        keys_to_sources.setdefault(key, source_system or "unknown")
-    if not keys_to_sources and source_system is not None and run_key == "source_system":
-        keys_to_sources[source_system] = source_system
-    runs = {k: run_id_for(batch, run_key, k) for k in keys_to_sources}
-    events = [
-        dict(run_id=runs[k], source_system=source_system or keys_to_sources[k],
-             source_file=k if run_key == "source_file" else None, status="started", started_at=started)
-        for k in runs
-    ]
-    append_run_log(spark, wh_, events)
-    try:
-        counts = _load_staged(spark, wh_, staged, rules, runs, batch, summary, attempt)
-    except Exception as exc:
-        done = [
-            dict(e, status="failed", records_processed=0, records_failed=0, error_message=str(exc),
-                 completed_at=_now())
-            for e in events
-        ]
-        append_run_log(spark, wh_, done)
-        return done
-    done = [
-        dict(e, status="completed", records_processed=counts.get(k, (0, 0))[0],
-             records_failed=counts.get(k, (0, 0))[1], completed_at=_now())
-        for k, e in zip(runs, events)
-    ]
-    append_run_log(spark, wh_, done)
-    return done
+        staged = _stage(spark, wh_, keyed, run_key, attempt)
+        outcome = _write_outcome(spark, wh_, staged, runs)
+        while True:
+            dimensions, facts, next_key = _write_star(spark, wh_, staged, rules, state)
+            if commits.commit(spark, wh_, state, batch, {"fact_financials": facts, **outcome, **(also or {})}, dimensions, next_key):
+                break
+            state = commits.current(spark, wh_)
+            if batch in state.batches:
+                return _recorded(spark, wh_, state, batch)
+    except Exception as error:
+        return _fail_runs(wh_, runs, error)
+    return _results(spark.read.schema(RUN_LOG_SCHEMA).parquet(wh_.path(outcome["run_results"])))
+
+
+def stage_documents(wh_: Warehouse, docs: DataFrame, error_of, attempt: str) -> tuple[DataFrame, str]:
+    """Parse and check documents once: (the valid ones, the folder with the invalid ones and their error).
+
+    The parsed documents are staged as Parquet with their variant, so the later walks
+    read the variant instead of parsing the text again.
+    """
+    spark = docs.sparkSession
+    path = _staging(wh_, attempt, "documents")
+    columns = ("doc_id", "source_file", "received_at", "body")
+    checked = parsed(docs).withColumn("error", error_of(F.col("doc"))).select(*columns, "doc", "error")
+    checked.write.parquet(path)
+    staged = spark.read.schema(checked.schema).parquet(path)
+    quarantine = wh_.new_folder("quarantine")
+    staged.where(F.col("error").isNotNull()).select(*columns, "error").write.parquet(wh_.path(quarantine))
+    return staged.where(F.col("error").isNull()).drop("error"), quarantine
 
 
-def _quarantine(wh_: Warehouse, docs: DataFrame, error_of, batch: str, attempt: str) -> DataFrame:
-    """Parse and check a batch's documents once; quarantine the invalid ones.
+QUARANTINE_SCHEMA = "doc_id bigint, source_file string, received_at timestamp_ntz, body string, error string"
 
-    The parsed documents are staged as Parquet with their variant and error,
-    so the later walks read the variant instead of parsing the text again.
-    Returns the staged documents.
-    """
-    spark = docs.sparkSession
-    staged_path = _attempt_path(wh_, batch, attempt, "documents")
-    checked = parsed(docs).withColumn("error", error_of(F.col("doc")))
-    checked.select("doc_id", "source_file", "received_at", "body", "doc", "error").write.mode("error").parquet(
-        staged_path
-    )
-    staged = spark.read.parquet(staged_path)
-    written = _attempt_path(wh_, batch, attempt, "quarantine")
-    staged.where(F.col("error").isNotNull()).select("doc_id", "source_file", "received_at", "body", "error").write.mode(
-        "error"
-    ).parquet(written)
-    _commit(spark, written, wh_.path("quarantine", f"batch={batch}"))
-    return staged
+
+def read_quarantine(spark: SparkSession, wh_: Warehouse) -> DataFrame:
+    """The invalid documents of every committed load, with their error."""
+    return read_added(spark, wh_, commits.current(spark, wh_), "quarantine", QUARANTINE_SCHEMA)
 
 
 def _doc_line_ids(lines: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -561,29 +440,30 @@ def column_report_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _expected(valid: DataFrame, run_key: str) -> list[str] | None:
-    if run_key != "source_file":
-        return None
-    return [r["source_file"] for r in valid.select("source_file").distinct().collect()]
-
-
 def _load_documents(
     wh_: Warehouse, docs: DataFrame, rules: DataFrame, run_key: str, batch: str | None, source: str, error_of, lines_of
 ) -> list[dict]:
-    """Load one kind of document; a failure before any line is staged is a failed run as well."""
+    """Load one kind of document; its runs are logged as started before anything else can fail."""
     spark = docs.sparkSession
-    batch = batch or uuid.uuid4().hex
-    attempt = uuid.uuid4().hex
-    run = dict(run_id=run_id_for(batch, "source_system", source), source_system=source, started_at=_now())
+    batch, attempt = batch or uuid.uuid4().hex, uuid.uuid4().hex
+    if is_loaded(spark, wh_, batch):
+        return _recorded(spark, wh_, commits.current(spark, wh_), batch)
+    if run_key == "source_file" and "source_file" in docs.columns:
+        keys = docs.select(F.col("source_file").alias("run_key"), F.lit(source).alias("source_system"), "source_file").distinct()
+    else:
+        keys = spark.createDataFrame([(source, source, None)], "run_key string, source_system string, source_file string")
+    runs = _start_runs(wh_, keys, attempt)
     try:
-        checked = _quarantine(wh_, docs, error_of, batch, attempt)
-        valid = checked.where(F.col("error").isNull()).drop("error")
-        lines, expected = lines_of(valid), _expected(valid, run_key)
-    except Exception as exc:
-        failed = dict(run, status="failed", records_processed=0, records_failed=0, error_message=str(exc), completed_at=_now())
-        append_run_log(spark, wh_, [dict(run, status="started"), failed])
-        return [failed]
-    return load_lines(spark, wh_, lines, rules, run_key, source, expected, batch, attempt)
+        valid, quarantine = stage_documents(wh_, docs, error_of, attempt)
+        lines = lines_of(valid)
+        if run_key == "source_file":
+            files = valid.select("source_file").distinct()
+            invalid = runs.join(files, "source_file", "left_anti")
+            _events(invalid, "failed", "no valid document").write.mode("append").parquet(wh_.path("run_events"))
+            runs = runs.join(files, "source_file", "left_semi")
+    except Exception as error:
+        return _fail_runs(wh_, runs, error)
+    return load_lines(spark, wh_, lines, rules, run_key, runs, batch, attempt, {"quarantine": quarantine})
 
 
 def load_column_reports(
@@ -651,11 +531,9 @@ def load_all(
             continue
         try:
             results.extend(job(spark, wh_, data, rules))
-        except Exception as exc:
-            failed = dict(run_id=str(uuid.uuid4()), source_system=name, status="failed", records_processed=0,
-                          records_failed=0, error_message=str(exc), started_at=_now(), completed_at=_now())
-            append_run_log(spark, wh_, [failed])
-            results.append(failed)
+        except Exception as error:  # even its runs could not be told apart
+            keys = spark.createDataFrame([(name, name, None)], "run_key string, source_system string, source_file string")
+            results.extend(_fail_runs(wh_, _start_runs(wh_, keys, uuid.uuid4().hex), error))
     total = dict(
         run_id=None,
         source_system="total",
@@ -686,10 +564,10 @@ def full_refresh(
     if one fails, the warehouse stays as it was.
     """
     begun = [int(g) for g in _subfolders(spark, root, "generation=")]
-    fresh = Warehouse(root, max([open_warehouse(spark, root).generation, *begun])).next_generation()
+    fresh = Warehouse(root, 1 + max([open_warehouse(spark, root).generation, *begun]))
     results = load_all(spark, fresh, rules, reports=reports, statements=statements, lines=lines)
     if results[-1]["status"] == "completed":
-        marker, fs = _fs_path(spark, f"{_published(root)}/generation={fresh.generation}")
+        marker, fs = fs_path(spark, f"{_published(root)}/generation={fresh.generation}")
         fs.mkdirs(marker)
     return results
 

@@ -107,14 +107,23 @@ def _first_attributes(groups: DataFrame, rules: DataFrame) -> DataFrame:
     return _categorized(attrs, rules)
 
 
-def first_line_accounts(staged: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per account id of staged lines' accepted lines, with its first line's attributes and category."""
-    return _first_attributes(_attribute_groups(staged), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
+def staged_accounts(staged: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per account id of stored staged lines, with its first line's attributes and category.
+
+    Ids in the source system are nearly unique per line, so the first line of each
+    account is found by its id alone; only these lines are then read in full.
+    """
+    accepted = staged.where(F.col("status").isNull())
+    firsts = accepted.groupBy(F.col("account_id").alias("first_of")).agg(F.min("line_id").alias("first_line_id"))
+    is_first = (F.col("account_id") == F.col("first_of")) & F.col("line_id").eqNullSafe(F.col("first_line_id"))
+    found = accepted.join(firsts, is_first).select("account_id", "first_line_id", F.struct(*ACCOUNT_ATTRS).alias("a"))
+    one = found.groupBy("account_id", "first_line_id").agg(F.min("a").alias("a"))  # a line may be repeated
+    return _categorized(one.select("account_id", "first_line_id", "a.*"), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
 
 
 def ledger_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per account id of the ledger, with its first line's attributes and category."""
-    return first_line_accounts(stage_lines(lines), rules)
+    return _first_attributes(_attribute_groups(stage_lines(lines)), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
 
 
 def account_months(lines: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -6,9 +6,9 @@ file stream read a few files per micro-batch; every micro-batch is loaded by
 the batch loaders (quarantine, lines, dimensions, facts, rejects, run log).
 
 Restarts are safe: the stream's checkpoint records which files each
-micro-batch read, each micro-batch loads under a batch id made from the
-stream name and the micro-batch id, so a replayed micro-batch overwrites its
-own output, and one whose runs already completed is skipped.
+micro-batch read, and each micro-batch loads under a batch id made from the
+stream name and the micro-batch id, so one that is part of the warehouse
+already is skipped.
 """
 
 from __future__ import annotations
@@ -37,10 +37,7 @@ STREAMS = (
 def _batch_loader(spark: SparkSession, wh_: jobs.Warehouse, rules: DataFrame, stream: str, loader):
     def load(batch_df: DataFrame, batch_id: int) -> None:
         batch = f"{stream}-{batch_id}"
-        run_id = jobs.run_id_for(batch, "source_system", stream)
-        if jobs.completed_runs(spark, wh_, [run_id]):
-            return
-        # A failed load must stop the stream: the batch is then not marked as done and runs again.
+        # A batch that is part of the warehouse is not loaded again. A failed load must stop the stream: the batch is then not marked as done and runs again.
         jobs.check_completed(loader(spark, wh_, batch_df, rules, batch=batch))
 
     return load

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from finledger.plans import jobs
+from finledger.plans import commits, jobs
 from finledger.plans.job_queries import new_warehouse
 from finledger.sources.tables import read_table
 from finledger.streaming import ingest
@@ -23,7 +23,7 @@ def rules(spark, folder):
 
 def fail_once(monkeypatch):
     """Make the next load stop after its lines are staged."""
-    real, calls = jobs._load_staged, []
+    real, calls = jobs._write_outcome, []
 
     def load(*args):
         calls.append(1)
@@ -31,7 +31,7 @@ def fail_once(monkeypatch):
             raise OSError("storage is away")
         return real(*args)
 
-    monkeypatch.setattr(jobs, "_load_staged", load)
+    monkeypatch.setattr(jobs, "_write_outcome", load)
 
 
 def test_stream_loads_a_failed_batch_again(spark, folder, rules, monkeypatch):
@@ -53,6 +53,45 @@ def test_stream_loads_a_failed_batch_again(spark, folder, rules, monkeypatch):
     assert totals["rootfi"] == (batch[0]["records_processed"], batch[0]["records_failed"])
 
 
+STEPS = [(jobs, "_stage"), (jobs, "write_rejects"), (jobs, "staged_accounts"), (jobs.wh, "extended_calendar"), (jobs.wh, "build_facts"), (commits, "commit")]
+
+
+@pytest.mark.parametrize("module, step", STEPS, ids=[s for _, s in STEPS])
+def test_a_load_that_fails_anywhere_leaves_no_facts(spark, folder, rules, monkeypatch, module, step):
+    wh_ = new_warehouse(spark)
+    lines = read_table(spark, folder, "ledger_lines")
+
+    def fail(*args, **kwargs):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(module, step, fail)
+        assert {r["status"] for r in jobs.load_flat_lines(spark, wh_, lines, rules)} == {"failed"}
+    log = jobs.read_run_log(spark, wh_).groupBy("run_id").agg(F.sort_array(F.collect_list("status")).alias("s")).collect()
+    assert log and all(r.s == ["failed", "started"] for r in log)
+    assert jobs.read_facts(spark, wh_).count() == 0
+    results = jobs.load_flat_lines(spark, wh_, lines, rules)
+    assert jobs.read_facts(spark, wh_).count() == sum(r["records_processed"] for r in results) > 0
+
+
+def test_of_two_loads_at_once_the_second_builds_on_the_first(spark, folder, rules, monkeypatch):
+    wh_ = new_warehouse(spark)
+    lines = read_table(spark, folder, "ledger_lines").limit(500)
+    real, raced = commits.commit, []
+
+    def overtaken(*args):
+        if not raced:
+            raced.append(1)
+            jobs.load_flat_lines(spark, wh_, lines, rules)
+        return real(*args)
+
+    monkeypatch.setattr(commits, "commit", overtaken)
+    results = jobs.load_flat_lines(spark, wh_, lines, rules)
+    facts, accounts = jobs.read_facts(spark, wh_), jobs.read_accounts(spark, wh_)
+    assert facts.count() == facts.select("fact_key").distinct().count() == 2 * sum(r["records_processed"] for r in results)
+    assert accounts.count() == accounts.select("account_id").distinct().count() == accounts.select("account_key").distinct().count()
+
+
 def test_failed_refresh_leaves_the_warehouse_current(spark, folder, rules, monkeypatch):
     wh_ = new_warehouse(spark)
     sources = dict(statements=read_table(spark, folder, "pl_statements"))
@@ -88,5 +127,5 @@ def test_rejects_keep_raw_values(spark):
     schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in row)
     path = new_warehouse(spark).path("rejects")
     jobs.write_rejects(spark.createDataFrame([tuple(row.values())], schema), path)
-    assert [r.account_name for r in jobs.read_rejects(spark, path).collect()] == [name]
-    assert jobs.read_rejects(spark, path).where(F.col("amount") == 1.5).count() == 1
+    assert [r.account_name for r in jobs.read_reject_files(spark, path).collect()] == [name]
+    assert jobs.read_reject_files(spark, path).where(F.col("amount") == 1.5).count() == 1

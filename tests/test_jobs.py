@@ -26,7 +26,7 @@ def _seeded(spark, folder):
 
 
 def _facts(spark, wh_):
-    return spark.read.parquet(wh_.path("fact_financials"))
+    return jobs.read_facts(spark, wh_)
 
 
 def test_flat_load_counts_rejects_and_layout(spark, folder):
@@ -51,12 +51,14 @@ def test_flat_load_counts_rejects_and_layout(spark, folder):
     assert facts.count() == sum(accepted.values())
     assert facts.select("fact_key").distinct().count() == facts.count()
     local = wh_.path("fact_financials").removeprefix("file:")
-    batch_dirs = [d for d in os.listdir(local) if not d.startswith(("_", "."))]
-    assert batch_dirs and all(d.startswith("batch=") for d in batch_dirs)
-    years = os.listdir(f"{local}/{batch_dirs[0]}")
+    loads = [d for d in os.listdir(local) if not d.startswith(("_", "."))]
+    assert len(loads) == 1
+    years = os.listdir(f"{local}/{loads[0]}")
     assert any(y.startswith("year=") for y in years)
+    keys = facts.agg(F.min("fact_key"), F.max("fact_key")).first()
+    assert keys[0] >= 1 and keys[1] <= lines.count()
 
-    written = jobs.read_rejects(spark, wh_.path("rejects"))
+    written = jobs.read_rejects(spark, wh_)
     assert {r[0]: r[1] for r in written.groupBy("source").count().collect()} == rejected
     assert written.where(F.col("error_type").isNull()).count() == 0
 
@@ -70,11 +72,11 @@ def test_second_load_keeps_keys_and_duplicates_facts(spark, folder):
     lines = read_table(spark, folder, "ledger_lines")
     rules = read_table(spark, folder, "category_rules")
     jobs.load_flat_lines(spark, wh_, lines, rules)
-    first = jobs.read_dimension(spark, wh_.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA).select("account_id", "account_key")
+    first = jobs.read_accounts(spark, wh_).select("account_id", "account_key")
     first_rows = set(first.collect())
     facts_once = _facts(spark, wh_).count()
     jobs.load_flat_lines(spark, wh_, lines, rules)
-    second = jobs.read_dimension(spark, wh_.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA).select("account_id", "account_key")
+    second = jobs.read_accounts(spark, wh_).select("account_id", "account_key")
     assert set(second.collect()) == first_rows
     assert second.select("account_key").distinct().count() == second.count()
     existing = read_table(spark, folder, "account_dim").select("account_id", "account_key")
@@ -116,7 +118,7 @@ def test_full_refresh_replaces_everything(spark, folder):
     two = _facts(spark, again).select(*cols).collect()
     assert sorted(one) == sorted(two)
     assert _facts(spark, wh_).count() == 2 * len(one)
-    keys = jobs.read_dimension(spark, fresh.path("dim_account"), jobs.ACCOUNT_DIM_SCHEMA)
+    keys = jobs.read_accounts(spark, fresh)
     assert keys.agg(F.min("account_key")).first()[0] == 1
 
 
@@ -146,11 +148,11 @@ def test_batch_replay_replaces_its_own_output(spark, folder):
     batch = f"replay-{uuid.uuid4().hex}"
     first = jobs.load_column_reports(spark, wh_, reports, rules, batch=batch)
     count = _facts(spark, wh_).count()
-    rejects = jobs.read_rejects(spark, wh_.path("rejects")).count()
+    rejects = jobs.read_rejects(spark, wh_).count()
     assert rejects == first[0]["records_failed"] > 0
     second = jobs.load_column_reports(spark, wh_, reports, rules, batch=batch)
     assert _facts(spark, wh_).count() == count
-    assert jobs.read_rejects(spark, wh_.path("rejects")).count() == rejects
+    assert jobs.read_rejects(spark, wh_).count() == rejects
     assert [r["run_id"] for r in first] == [r["run_id"] for r in second]
 
 
