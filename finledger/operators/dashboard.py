@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from finledger.functions.money import TOTAL
 from finledger.operators import views
+from finledger.operators.ranking import row_number_lazily
 
 
 def _filtered(df: DataFrame, year_col: str, year: int = 0, account_type: str = "") -> DataFrame:
@@ -66,9 +67,9 @@ def top_accounts_report(
     Ranks come from the view, computed over all accounts before the filters.
     """
     if period == "yearly":
-        df, rank = views.top_accounts_yearly(months), "rank_in_type_year"
+        df, rank = views.top_accounts_yearly(months, number=row_number_lazily), "rank_in_type_year"
     else:
-        df, rank = views.top_accounts_quarterly(months), "rank_in_quarter"
+        df, rank = views.top_accounts_quarterly(months, number=row_number_lazily), "rank_in_quarter"
     df = _filtered(df, "year", year, account_type).where(F.col(rank) <= limit)
     return df.orderBy(F.col("year").desc(), F.col("total_amount").desc())
 
@@ -97,7 +98,7 @@ def dashboard_overview(months: DataFrame) -> DataFrame:
 
     pl = _with_zero_as_null(views.profit_loss(months), "profit_margin_percent", True).where(F.col("year") == latest)
     trends = _with_zero_as_null(views.trend_analysis(months), "mom_change_percent", True).where(F.col("year") == latest)
-    ranked = views.top_accounts_yearly(months).where(F.col("rank_in_type_year") <= 5)
+    ranked = views.top_accounts_yearly(months, number=row_number_lazily).where(F.col("rank_in_type_year") <= 5)
     return (
         tagged("profit_loss", pl)
         .unionByName(tagged("trends", trends))
@@ -165,7 +166,7 @@ def latest_revenue_trend(months: DataFrame) -> DataFrame:
 def latest_top_accounts(months: DataFrame, n: int = 5) -> DataFrame:
     """The latest year's top expense and revenue accounts, names over 20 characters cut with '...'."""
     latest = _latest_year(months)
-    ranked = views.top_accounts_yearly(months).where(
+    ranked = views.top_accounts_yearly(months, number=row_number_lazily).where(
         (F.col("year") == latest)
         & (F.col("rank_in_type_year") <= n)
         & F.col("account_type").isin("expense", "revenue")

@@ -92,7 +92,9 @@ def _attribute_groups(
     return groups.withColumn("account_id", account_id)
 
 
-def _categorized(df: DataFrame, rules: DataFrame) -> DataFrame:
+def _categorized(df: DataFrame, rules: DataFrame | None) -> DataFrame:
+    if rules is None:
+        return df.withColumn("account_category", F.lit(None).cast("string"))
     rule_list = ordered_rules(rules)
     return df.withColumn("account_category", category_of(rule_list))
 
@@ -126,12 +128,13 @@ def ledger_accounts(lines: DataFrame, rules: DataFrame) -> DataFrame:
     return _first_attributes(_attribute_groups(stage_lines(lines)), rules).select(*ACCOUNT_COLUMNS, "first_line_id")
 
 
-def account_months(lines: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def account_months(lines: DataFrame, rules: DataFrame | None, by: tuple[str, ...] = ()) -> DataFrame:
     """The ledger aggregated to one row per account and month of ``period_start``.
 
     ``by`` names extra line columns (such as ``currency`` or a company id) to
     keep apart; the monthly rows are then per account, month and those
-    columns, while each account still takes its first line's attributes.
+    columns, while each account still takes its first line's attributes. Without
+    ``rules`` accounts have no category.
 
     Columns: the account (id, first-line name, type, category, parent, source),
     ``year, quarter, month``, ``lines`` (line count), ``total`` (sum),
