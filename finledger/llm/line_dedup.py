@@ -1,88 +1,89 @@
 """Repeated and nearly repeated lines: an exact set-similarity join over word sets.
 
 Of lines whose word sets have a Jaccard similarity at or above the threshold, the
-first stays and later ones go. Equal lines are merged before anything else, and
-of those that are not blank only the first stays, however short they are. The
-words of a line are ordered by rarity; two similar lines must then share one of
-their first few words (prefix filter), be of similar length (length filter), and
-leave enough words after the shared one (positional filter). A 64-bit parity mask
-of the word set bounds the difference once more.
+first stays and later ones go. Lines with equal sets are merged before anything else,
+so case, spacing and repeats don't matter. The words of a line are ordered by rarity;
+two similar lines must then share one of their first few words (prefix filter), be of
+similar length (length filter), and leave enough words after the shared one (positional
+filter). A 64-bit parity mask of the word set bounds the difference once more.
 
 A large group of similar lines must not turn into all its pairs. So the join first
 runs over all lines as an existence test with these filters alone. The few lines
 that pass are compared with the first line that has one of their words, and only
 those still without a match with all earlier ones, each time by their words.
-All steps are built-in Spark expressions.
+
+Words count as 56-bit hashes. All steps are built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finledger.llm.lookup import membership
 from finledger.llm.storage import written
 
-#: Lines with fewer different words only go if they equal an earlier line: one other word changes what they say.
-LEAST_WORDS = 5
 #: Rarity is kept for so many hash values. It only sets the order of words, which changes no result.
 #: The table is a constant of the query, and event logs repeat it with every plan, so it stays small.
 COUNTED_HASHES = 1 << 16
 #: The bits of a word's number that hold its hash; those above hold its rarity.
-HASH_BITS = 43
+HASH_BITS = 56
+#: 64-bit parity masks of the lines that pass the existence test.
+MASKS = 4
 
 
-def _words(line: Column) -> Column:
-    """The different words of a line."""
-    spaced = F.translate(F.lower(line), "\t\n\x0b\x0c\r", "     ")
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+def _plain(text: Column) -> Column:
+    """Lower-case text with no white space but blanks and line breaks."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    for space in "\t\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
 def _hashed(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - HASH_BITS)
 
 
-def _shared_words(lines: DataFrame) -> DataFrame:
-    """The hashes of the words that more than one line has, as ``word``, and in how many ``lines``."""
-    hashed = lines.select(F.explode("words").alias("word")).select(_hashed(F.col("word")).alias("word"))
-    return hashed.groupBy("word").agg(F.count("*").alias("lines")).where("lines > 1")
-
-
-def _rarity(shared: DataFrame) -> Column:
-    """How common the words of each hash value are: a byte each, four steps per doubling."""
-    steps = F.least(F.ceil(4 * F.log2(F.sum("lines"))), F.lit(127)).alias("steps")
-    table = bytearray(COUNTED_HASHES)
-    for row in shared.groupBy((F.col("word") % COUNTED_HASHES).alias("at")).agg(steps).collect():  # COUNTED_HASHES rows at most
-        table[row["at"]] = row["steps"]
-    return F.lit(bytes(table))
+def _rarity(docs: DataFrame) -> Column:
+    """How common the words of each hash value are, in four steps per doubling."""
+    words = docs.select(F.explode(F.split(F.replace("plain", F.lit("\n"), F.lit(" ")), " ")).alias("word")).where("word != ''")
+    counts = words.groupBy(_hashed(F.col("word")).bitwiseAND(COUNTED_HASHES - 1).alias("at")).count()
+    steps = ["0"] * COUNTED_HASHES
+    for row in counts.collect():  # COUNTED_HASHES rows at most
+        steps[row["at"]] = str(min(127, math.ceil(4 * math.log2(row["count"]))))
+    return F.split(F.lit(",".join(steps)), ",").cast("array<bigint>")
 
 
-def _ordered(words: Column, rarity: Column) -> Column:
-    """The words as numbers that sort by rarity, then by hash."""
+def _ordered(line: Column, rarity: Column) -> Column:
+    """The different words of a line as numbers that sort by rarity, then by hash."""
+    hashed = F.transform(F.array_remove(F.array_distinct(F.split(line, " ")), ""), _hashed)
+    return F.sort_array(F.transform(hashed, lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(COUNTED_HASHES - 1).cast("int")), HASH_BITS).bitwiseOR(h)))
 
-    def number(hashed: Column) -> Column:
-        steps = F.ascii(F.substring(rarity, (hashed % COUNTED_HASHES + 1).cast("int"), 1).cast("string")).cast("long")
-        return F.shiftleft(steps, HASH_BITS).bitwiseOR(hashed)
 
-    return F.sort_array(F.transform(F.transform(words, _hashed), number))
+def _mask(ordered: str, part: int = 0) -> Column:
+    """The parity of how many words fall on each of 64 bits, chosen by six bits of their hashes."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(ordered, F.lit(0).cast("long"), lambda mask, w: mask.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(w, 6 * part + 16).bitwiseAND(63).cast("int"))))
 
 
-def _prefix(lines: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
-    """A row per prefix word of each line that other lines have too, with its place ``i`` from 0."""
-    size = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 1
-    rows = lines.select("*", F.posexplode(F.slice("ordered", 1, size.cast("int"))).alias("i", "word")).drop("ordered")
-    return rows.where(membership(shared.select("word"), F.col("word").bitwiseAND((1 << HASH_BITS) - 1)))
+def _prefix(threshold: float) -> Column:
+    """The words of which a similar line has at least one in the same place of its own; 32 bits each."""
+    size = F.size("ordered") - F.ceil(F.lit(threshold) * F.size("ordered") - 1e-9) + 1
+    return F.transform(F.slice("ordered", 1, size.cast("int")), lambda w: F.shiftright(w, 8).bitwiseAND((1 << 31) - 1).cast("int"))
 
 
-def _can_match(a: str, b: str, threshold: float) -> Column:
+def _can_match(a: str, b: str, threshold: float, masks: int = 1) -> Column:
     """The length, positional and parity filters."""
     na, nb, ia, ib = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.i"), F.col(f"{b}.i")
     shared = threshold / (1 + threshold) * (na + nb) - 1e-9
-    different = na + nb - 2 * shared
+    differing = sum((F.bit_count(F.col(f"{a}.mask{k}").bitwiseXOR(F.col(f"{b}.mask{k}"))) for k in range(masks)), F.lit(0))
+    # Each mask shows every difference once at most.
     return (
         (F.least(na, nb) >= threshold * F.greatest(na, nb) - 1e-9)
         & (F.least(na - ia, nb - ib) >= shared)
-        & (F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))) <= different)
+        & (differing <= masks * (na + nb - 2 * shared))
     )
 
 
@@ -93,11 +94,13 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
 
 def _later_of(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The lines among ``later`` that are similar to one of ``earlier`` which comes before them."""
-    shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold)
+    shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold, MASKS)
     pairs = later.alias("a").join(earlier.alias("b"), shared).select(F.col("a.line_no").alias("a"), F.col("b.line_no").alias("b"))
-    words = pairs.distinct()
+    pairs = written(pairs.distinct(), "lines-pairs")
+    words = pairs
     for side in ("a", "b"):
-        words = words.join(lines.select(F.col("line_no").alias(side), F.col("words").alias(f"{side}_words")), side)
+        used = lines.where(membership(pairs.select(side), F.col("line_no")))
+        words = words.join(used.select(F.col("line_no").alias(side), F.col("ordered").alias(f"{side}_words")), side)
     return words.where(_similar(F.col("a_words"), F.col("b_words"), threshold)).select(F.col("a").alias("line_no")).distinct()
 
 
@@ -107,21 +110,22 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     Documents count in the order of their ids, NULL ids last. Rows that repeat both
     id and text are one document. Documents without repeated lines have no row.
     """
-    plain = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    lines = plain.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("digest", F.unhex(F.md5("line")))
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at")
-    merged = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.any_value("line").alias("line"))
-    merged = merged.select("first", "digest", "times", _words(F.col("line")).alias("words"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    plain = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), _plain(F.col(text_col)).alias("plain"))
+    rarity = _rarity(plain)
+
+    # Every line that is not blank, by its set of words.
+    lines = plain.select("id", "text_hash", F.posexplode(F.split("plain", "\n")).alias("at", "line"))
+    sets = lines.select("id", "text_hash", "at", _ordered(F.col("line"), rarity).alias("ordered")).where(F.size("ordered") > 0)
+    digest = (F.xxhash64("ordered").alias("digest"), F.xxhash64(F.lit(1), "ordered").alias("digest2"))
+    sets = sets.select("id", "text_hash", "at", *digest, F.size("ordered").alias("n"), _mask("ordered").alias("mask0"), _prefix(threshold).alias("prefix"))
+    sets = written(sets, "lines")
+
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at", "n", "mask0", "prefix")
+    merged = sets.groupBy("digest", "digest2").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     # Numbered when written, so that the later steps can name a line by one number.
-    written_lines = written(merged.where(F.size("words") > 0).withColumn("line_no", F.monotonically_increasing_id()), "lines")
-    different = written_lines.where(F.size("words") >= LEAST_WORDS)
-    shared = written(_shared_words(different), "lines-words")
-    rarity = _rarity(shared)
-
-    parity = F.aggregate("ordered", F.lit(0).cast("long"), lambda mask, w: mask.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
-    ordered = different.select("line_no", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
-    prefixes = _prefix(ordered.withColumn("parity", parity), shared, threshold)
+    different = written(merged.select("digest", "digest2", "times", "first.*").withColumn("line_no", F.monotonically_increasing_id()), "lines-different")
+    prefixes = different.select("line_no", "n", "mask0", F.posexplode("prefix").alias("i", "word"))
     passed = prefixes.alias("a").join(
         prefixes.alias("b"),
         (F.col("a.word") == F.col("b.word")) & (F.col("a.line_no") != F.col("b.line_no")) & _can_match("a", "b", threshold),
@@ -129,30 +133,37 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     )
     passed = written(passed.select("line_no").distinct(), "lines-passed")
 
+    # Their words are read again, since most lines don't get this far.
     few = different.where(membership(passed, F.col("line_no"))).join(passed, "line_no", "left_semi")
-    few = written(few.select("line_no", "first", "words"), "lines-few")
-    numbered = few.select("line_no", "first", F.size("words").alias("n"), _ordered(F.col("words"), rarity).alias("ordered"))
-    prefixes = _prefix(numbered.withColumn("parity", parity), shared, threshold)
+    few = written(few.select("line_no", "n", F.struct("no_id", "id", "text_hash", "at").alias("first"), F.xxhash64("text_hash", "at").alias("key")), "lines-few")
+    again = lines.where(membership(few.select("key"), F.xxhash64("text_hash", "at")))
+    again = again.select(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at").alias("again"), F.xxhash64("text_hash", "at").alias("key"), _ordered(F.col("line"), rarity).alias("ordered"))
+    few = few.join(again, "key").where(F.col("first").eqNullSafe(F.col("again"))).drop("key", "again").dropDuplicates(["line_no"])
+    few = written(few, "lines-few-words")
+    masked = few.select("*", *[_mask("ordered", k).alias(f"mask{k}") for k in range(MASKS)], _prefix(threshold).alias("prefix")).drop("ordered")
+    prefixes = written(masked, "lines-few-masks").select("*", F.posexplode("prefix").alias("i", "word")).drop("prefix")
     # In a large group of similar lines nearly all are like the first line with one of their words.
-    firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", "parity"), "first").alias("b"))
+    firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", *[f"mask{k}" for k in range(MASKS)]), "first").alias("b"))
     found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold), "lines-later")
     rest = prefixes.join(found, "line_no", "left_anti")
     later = written(found.unionByName(_later_of(rest, prefixes, few, threshold)), "lines-later")
 
     # Every occurrence of a line that is like an earlier one goes, and of the others all but the first.
-    gone = written_lines.select("line_no", "digest", "first", "times").join(later.withColumn("gone", F.lit(True)), "line_no", "left")
-    gone = gone.where(F.col("gone").isNotNull() | (F.col("times") > 1)).drop("times")
-    all_places = lines.select("digest", place.alias("place"))
-    removed = all_places.join(gone.drop("line_no"), "digest").where(F.col("gone").isNotNull() | (F.col("place") != F.col("first")))
+    gone = different.select("line_no", "digest", "digest2", "times", F.struct("no_id", "id", "text_hash", "at").alias("first"))
+    gone = gone.join(later.withColumn("gone", F.lit(True)), "line_no", "left").where(F.col("gone").isNotNull() | (F.col("times") > 1))
+    gone = written(gone.drop("line_no", "times"), "lines-gone")
+    places = sets.select("digest", "digest2", F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at").alias("place"))
+    removed = places.where(membership(gone.select("digest"), F.col("digest"))).join(gone, ["digest", "digest2"])
+    removed = removed.where(F.col("gone").isNotNull() | ~F.col("place").eqNullSafe(F.col("first")))
     return removed.groupBy("place.id", "place.text_hash").agg(F.sort_array(F.collect_set("place.at")).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without repeated lines in ``text_col``, and with ``removed_lines``, their numbers from 0.
 
-    Blank lines stay, and so do all rows, even if no line is left. Lines of fewer than
-    ``LEAST_WORDS`` different words only go if they equal an earlier line. NULL texts stay NULL. Column ``removed_lines`` is replaced
-    if it exists.
+    Blank lines stay, and so do all rows, even if no line is left. Short lines follow the
+    same rule as long ones. NULL texts stay NULL. Column ``removed_lines`` is replaced if
+    it exists.
     """
     found = find_repeated_lines(docs, threshold, id_col, text_col)
     found = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))

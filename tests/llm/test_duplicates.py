@@ -76,31 +76,30 @@ def test_components_of_a_chain_and_a_star(spark):
 
 
 def brute_lines(docs: list) -> dict:
-    earlier, equal, removed = [], set(), {}
-    for row in sorted({(r.doc_id is None, r.doc_id or 0, r.text or "") for r in docs}):
-        gone = removed.setdefault(row, [])
-        for i, line in enumerate(row[2].split("\n")):
+    earlier, removed = [], {}
+    for row in sorted({(r.doc_id is None, r.doc_id or 0, (xxhash.xxh64_intdigest((r.text or "").encode(), 42) + (1 << 63)) % (1 << 64), r.text or "") for r in docs}, key=lambda r: r[:3]):
+        gone = removed.setdefault((row[0], row[1], row[3]), [])
+        for i, line in enumerate(row[3].split("\n")):
             words = frozenset(re.sub("[\x20\x09-\x0D]+", " ", line.lower()).strip(" ").split(" "))
             if words == {""}:
                 continue
-            if line in equal or len(words) >= 5 and any(len(words & e) >= 0.8 * len(words | e) - 1e-9 for e in earlier):
+            if any(len(words & e) >= 0.8 * len(words | e) - 1e-9 for e in earlier):
                 gone.append(i)
-            equal.add(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
     return removed
 
 
-def test_short_repeated_lines(spark):
-    docs = spark.createDataFrame([(1, "Home\n\n这是一个没有空格的段落。\nhome"), (2, "Home\n\n \n这是一个没有空格的段落。\nNew")], "doc_id long, text string")
+def test_short_lines_follow_the_same_rule(spark):
+    texts = ["Home\n\n这是一个没有空格的段落。\nhome\nRead more about us", "Home\n\n \n这是一个没有空格的段落。\nNew\nread  MORE about us\nread more about us today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert found == {1: ("Home\n\n这是一个没有空格的段落。\nhome", []), 2: ("\n \nNew", [0, 3])}
+    assert found == {0: ("Home\n\n这是一个没有空格的段落。\nRead more about us", [3]), 1: ("\n \nNew", [0, 3, 5, 6])}
 
 
 def test_repeated_lines(spark, no_docs):
     chosen = random.Random(3)
     vocabulary = [f"w{i}" for i in range(60)]
-    lines = [" ".join(chosen.sample(vocabulary, chosen.randrange(3, 25))) for _ in range(60)]
+    lines = [" ".join(chosen.sample(vocabulary, chosen.randrange(1, 25))) for _ in range(60)]
 
     def near(line: str) -> str:
         words = line.split()
