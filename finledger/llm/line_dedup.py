@@ -36,10 +36,9 @@ MASKS = 4
 
 def _plain(text: Column) -> Column:
     """Lower-case text with no white space but blanks and line breaks."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    for space in "\t\x0b\x0c\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return text
+    for space in "\t\x0b\x0c\r":  # few texts have any, and looking for them is cheap
+        text = F.when(F.contains(text, F.lit(space)), F.replace(text, F.lit(space), F.lit(" "))).otherwise(text)
+    return F.lower(F.coalesce(text, F.lit("")))
 
 
 def _hashed(word: Column) -> Column:
@@ -58,7 +57,7 @@ def _rarity(docs: DataFrame) -> Column:
 
 def _ordered(line: Column, rarity: Column) -> Column:
     """The different words of a line as numbers that sort by rarity, then by hash."""
-    hashed = F.transform(F.array_remove(F.array_distinct(F.split(line, " ")), ""), _hashed)
+    hashed = F.array_remove(F.array_distinct(F.transform(F.split(line, " "), _hashed)), _hashed(F.lit("")))
     return F.sort_array(F.transform(hashed, lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(COUNTED_HASHES - 1).cast("int")), HASH_BITS).bitwiseOR(h)))
 
 
@@ -92,11 +91,18 @@ def _similar(a: Column, b: Column, threshold: float) -> Column:
     return shared >= threshold * (F.size(a) + F.size(b) - shared) - 1e-9
 
 
-def _later_of(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """The lines among ``later`` that are similar to one of ``earlier`` which comes before them."""
+def _later_of(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold: float, one: bool = False) -> DataFrame:
+    """The lines among ``later`` that are similar to one of ``earlier`` which comes before them.
+
+    With ``one`` each line is compared with the first candidate only.
+    """
     shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold, MASKS)
-    pairs = later.alias("a").join(earlier.alias("b"), shared).select(F.col("a.line_no").alias("a"), F.col("b.line_no").alias("b"))
-    pairs = written(pairs.distinct(), "lines-pairs")
+    pairs = later.alias("a").join(earlier.alias("b"), shared)
+    if one:
+        pairs = pairs.groupBy(F.col("a.line_no").alias("a")).agg(F.min(F.struct("b.first", "b.line_no")).alias("b")).select("a", F.col("b.line_no").alias("b"))
+    else:
+        pairs = pairs.select(F.col("a.line_no").alias("a"), F.col("b.line_no").alias("b")).distinct()
+    pairs = written(pairs, "lines-pairs")
     words = pairs
     for side in ("a", "b"):
         used = lines.where(membership(pairs.select(side), F.col("line_no")))
@@ -144,7 +150,7 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     prefixes = written(masked, "lines-few-masks").select("*", F.posexplode("prefix").alias("i", "word")).drop("prefix")
     # In a large group of similar lines nearly all are like the first line with one of their words.
     firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", *[f"mask{k}" for k in range(MASKS)]), "first").alias("b"))
-    found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold), "lines-later")
+    found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold, one=True), "lines-later")
     rest = prefixes.join(found, "line_no", "left_anti")
     later = written(found.unionByName(_later_of(rest, prefixes, few, threshold)), "lines-later")
 
