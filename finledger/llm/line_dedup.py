@@ -30,8 +30,10 @@ from finledger.llm.storage import written
 COUNTED_HASHES = 1 << 16
 #: The bits of a word's number that hold its hash; those above hold its rarity.
 HASH_BITS = 56
-#: 64-bit parity masks of the lines that pass the existence test.
+#: Parity masks of the lines that pass the existence test. Each holds a part of the words, so that
+#: long lines don't fill them.
 MASKS = 4
+PARTS = tuple(f"mask{k}" for k in range(MASKS))
 
 
 def _plain(text: Column) -> Column:
@@ -61,10 +63,14 @@ def _ordered(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(hashed, lambda h: F.shiftleft(F.get(rarity, h.bitwiseAND(COUNTED_HASHES - 1).cast("int")), HASH_BITS).bitwiseOR(h)))
 
 
-def _mask(ordered: str, part: int = 0) -> Column:
-    """The parity of how many words fall on each of 64 bits, chosen by six bits of their hashes."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(ordered, F.lit(0).cast("long"), lambda mask, w: mask.bitwiseXOR(F.call_function("shiftleft", one, F.shiftright(w, 6 * part + 16).bitwiseAND(63).cast("int"))))
+def _mask(ordered: str, part: int | None = None) -> Column:
+    """The parity of how many words fall on each of 64 bits; with ``part``, of the words in that part of :data:`MASKS`."""
+
+    def flipped(mask: Column, word: Column) -> Column:
+        counts = F.lit(1) if part is None else (F.shiftright(word, 24).bitwiseAND(MASKS - 1) == part).cast("int")
+        return mask.bitwiseXOR(F.call_function("shiftleft", counts.cast("long"), F.shiftright(word, 16).bitwiseAND(63).cast("int")))
+
+    return F.aggregate(ordered, F.lit(0).cast("long"), flipped)
 
 
 def _prefix(threshold: float) -> Column:
@@ -73,16 +79,15 @@ def _prefix(threshold: float) -> Column:
     return F.transform(F.slice("ordered", 1, size.cast("int")), lambda w: F.shiftright(w, 8).bitwiseAND((1 << 31) - 1).cast("int"))
 
 
-def _can_match(a: str, b: str, threshold: float, masks: int = 1) -> Column:
+def _can_match(a: str, b: str, threshold: float, masks: tuple[str, ...]) -> Column:
     """The length, positional and parity filters."""
     na, nb, ia, ib = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.i"), F.col(f"{b}.i")
     shared = threshold / (1 + threshold) * (na + nb) - 1e-9
-    differing = sum((F.bit_count(F.col(f"{a}.mask{k}").bitwiseXOR(F.col(f"{b}.mask{k}"))) for k in range(masks)), F.lit(0))
-    # Each mask shows every difference once at most.
+    differing = sum((F.bit_count(F.col(f"{a}.{m}").bitwiseXOR(F.col(f"{b}.{m}"))) for m in masks), F.lit(0))
     return (
         (F.least(na, nb) >= threshold * F.greatest(na, nb) - 1e-9)
         & (F.least(na - ia, nb - ib) >= shared)
-        & (differing <= masks * (na + nb - 2 * shared))
+        & (differing <= na + nb - 2 * shared)
     )
 
 
@@ -96,7 +101,7 @@ def _later_of(later: DataFrame, earlier: DataFrame, lines: DataFrame, threshold:
 
     With ``one`` each line is compared with the first candidate only.
     """
-    shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold, MASKS)
+    shared = (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & _can_match("a", "b", threshold, PARTS)
     pairs = later.alias("a").join(earlier.alias("b"), shared)
     if one:
         pairs = pairs.groupBy(F.col("a.line_no").alias("a")).agg(F.min(F.struct("b.first", "b.line_no")).alias("b")).select("a", F.col("b.line_no").alias("b"))
@@ -124,17 +129,17 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     lines = plain.select("id", "text_hash", F.posexplode(F.split("plain", "\n")).alias("at", "line"))
     sets = lines.select("id", "text_hash", "at", _ordered(F.col("line"), rarity).alias("ordered")).where(F.size("ordered") > 0)
     digest = (F.xxhash64("ordered").alias("digest"), F.xxhash64(F.lit(1), "ordered").alias("digest2"))
-    sets = sets.select("id", "text_hash", "at", *digest, F.size("ordered").alias("n"), _mask("ordered").alias("mask0"), _prefix(threshold).alias("prefix"))
+    sets = sets.select("id", "text_hash", "at", *digest, F.size("ordered").alias("n"), _mask("ordered").alias("mask"), _prefix(threshold).alias("prefix"))
     sets = written(sets, "lines")
 
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at", "n", "mask0", "prefix")
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at", "n", "mask", "prefix")
     merged = sets.groupBy("digest", "digest2").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     # Numbered when written, so that the later steps can name a line by one number.
     different = written(merged.select("digest", "digest2", "times", "first.*").withColumn("line_no", F.monotonically_increasing_id()), "lines-different")
-    prefixes = different.select("line_no", "n", "mask0", F.posexplode("prefix").alias("i", "word"))
+    prefixes = different.select("line_no", "n", "mask", F.posexplode("prefix").alias("i", "word"))
     passed = prefixes.alias("a").join(
         prefixes.alias("b"),
-        (F.col("a.word") == F.col("b.word")) & (F.col("a.line_no") != F.col("b.line_no")) & _can_match("a", "b", threshold),
+        (F.col("a.word") == F.col("b.word")) & (F.col("a.line_no") != F.col("b.line_no")) & _can_match("a", "b", threshold, ("mask",)),
         "left_semi",
     )
     passed = written(passed.select("line_no").distinct(), "lines-passed")
@@ -146,10 +151,10 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     again = again.select(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at").alias("again"), F.xxhash64("text_hash", "at").alias("key"), _ordered(F.col("line"), rarity).alias("ordered"))
     few = few.join(again, "key").where(F.col("first").eqNullSafe(F.col("again"))).drop("key", "again").dropDuplicates(["line_no"])
     few = written(few, "lines-few-words")
-    masked = few.select("*", *[_mask("ordered", k).alias(f"mask{k}") for k in range(MASKS)], _prefix(threshold).alias("prefix")).drop("ordered")
+    masked = few.select("*", *[_mask("ordered", k).alias(m) for k, m in enumerate(PARTS)], _prefix(threshold).alias("prefix")).drop("ordered")
     prefixes = written(masked, "lines-few-masks").select("*", F.posexplode("prefix").alias("i", "word")).drop("prefix")
     # In a large group of similar lines nearly all are like the first line with one of their words.
-    firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", *[f"mask{k}" for k in range(MASKS)]), "first").alias("b"))
+    firsts = prefixes.groupBy("word").agg(F.min_by(F.struct("line_no", "first", "n", "i", *PARTS), "first").alias("b"))
     found = written(_later_of(prefixes, firsts.select("word", "b.*"), few, threshold, one=True), "lines-later")
     rest = prefixes.join(found, "line_no", "left_anti")
     later = written(found.unionByName(_later_of(rest, prefixes, few, threshold)), "lines-later")
