@@ -1,7 +1,7 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 Words are counted over all training documents. The most frequent ones are tokens
-of their own, the others belong to classes by their last byte and have their
+of their own, more of them the more text there is to learn from; the others belong to classes by their last byte and have their
 share of the class's counts. Every training document is read once: tasks train
 copies of the network side by side, and their averages start the next round. All
 documents are then scored from their first word to their end.
@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finledger.llm.gated_network import CLASS, GatedNetwork, Lanes
+from finledger.llm.gated_network import GatedNetwork, Lanes, Shape, pieces
 from finledger.llm.storage import written
 from finledger.llm.vector_sum import vector_sum
 
-#: Words with tokens of their own, classes of other words, and words whose counts every task knows.
-#: Counts of all other words are joined.
-SINGLE, RARE_CLASSES, KNOWN = 8 * CLASS, 31, 200_000
+#: Classes of words without a token of their own.
+RARE_CLASSES = 31
+#: Words whose counts every task knows. Counts of all other words are joined.
+KNOWN = 200_000
 #: Words a task counts before it passes its counts on.
 COUNTER_SIZE = 1_000_000
-#: Shares of the training documents, of 32, that each round reads.
-ROUNDS = (1, 6, 25)
+#: Shares of the training documents, of 32, that each round reads, and its learning rate.
+ROUNDS = ((1, 0.02), (6, 0.015), (25, 0.01))
 END = b""
 
 
@@ -60,73 +61,88 @@ def count_words(texts: DataFrame) -> DataFrame:
 class Vocabulary:
     """Frequent words with their counts, and the size of each class of other words."""
 
-    def __init__(self, frequent: list[tuple[bytes, int]], class_sizes: dict[int, int]):
-        single = [w for w, _ in frequent if w != END][: SINGLE - 1]
-        self.tokens = [END, *single]
+    def __init__(self, frequent: list[tuple[bytes, int]], class_sizes: dict[int, int], single: int):
+        """``frequent`` starts with the most frequent word; up to ``single`` tokens stand for one word each."""
+        self.single = single
         counts = dict(frequent)
-        rest = [w for w, _ in frequent if w not in set(self.tokens)]
-        words = [*self.tokens, *rest]
+        words = [END, *(w for w, _ in frequent if w != END)]
+        self.tokens, rest = words[:single], words[single:]
         self.place = {w: i for i, w in enumerate(words)}
         self.count = np.array([*(counts.get(w, 0) for w in words), 0], np.float64)  # the last one is any other word
-        self.token = np.array([*range(len(self.tokens)), *map(rare_token, rest), -1])
-        own = np.bincount(self.token[len(self.tokens) : -1] - SINGLE, self.count[len(self.tokens) : -1] + 1, RARE_CLASSES)
+        self.token = np.array([*range(len(self.tokens)), *map(self.rare_token, rest), -1])
+        own = np.bincount(self.token[len(self.tokens) : -1] - single, self.count[len(self.tokens) : -1] + 1, RARE_CLASSES)
         self.class_size = 1 + own + np.array([class_sizes.get(i, 0) for i in range(RARE_CLASSES)])
 
     def token_counts(self) -> np.ndarray:
-        single = np.zeros(SINGLE)
+        single = np.zeros(self.single)
         single[: len(self.tokens)] = self.count[: len(self.tokens)]
         return np.concatenate((single, self.class_size))
 
+    def rare_token(self, word: bytes) -> int:
+        return self.single + word[-1] % RARE_CLASSES
+
     def encode(self, text: str | None) -> dict:
         """A text as tokens, the sums over its known words, and its other words."""
         words = _words(text)
         places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         tokens = self.token[places]
         others = [words[i] for i in np.flatnonzero(places < 0)]
-        tokens[places < 0] = list(map(rare_token, others))
+        tokens[places < 0] = list(map(self.rare_token, others))
         logs = np.log10(self.count[places] + 1)
-        in_class = tokens >= SINGLE
+        in_class = tokens >= self.single
         return {
-            "tokens": tokens.astype(np.uint16).tobytes(),
+            "tokens": tokens.astype(np.uint32).tobytes(),
             "n_tokens": len(words),
             "n_known": int((self.count[places] > 0).sum()),
             "count_logs": float(logs.sum()),
-            "class_logs": float(logs[in_class].sum() - np.log10(self.class_size[tokens[in_class] - SINGLE]).sum()),
+            "class_logs": float(logs[in_class].sum() - np.log10(self.class_size[tokens[in_class] - self.single]).sum()),
             "others": others,
         }
 
 
-def rare_token(word: bytes) -> int:
-    return SINGLE + word[-1] % RARE_CLASSES
-
+def _known_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words, at most :data:`KNOWN` and the end, most frequent first.
 
-def _vocabulary(counts: DataFrame) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "word").limit(KNOWN)
-    known = [(bytes(r["word"]), r["n"]) for r in frequent.collect()]
+    A table of how many words have about the same count tells from which count on
+    to take them, so no task sends words that are dropped afterwards.
+    """
+    step = F.floor(F.log2("n") * 8)
+    least, taken = math.inf, 0
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
+        taken += row["words"]
+        if taken > KNOWN:
+            break
+        least = row["least"]
+    known = counts.where((F.col("n") >= F.lit(float(least))) | (F.col("word") == F.lit(END)))
+    return sorted(((bytes(r["word"]), r["n"]) for r in known.collect()), key=lambda x: (-x[1], x[0]))
+
+
+def _vocabulary(counts: DataFrame, single: int) -> Vocabulary:
+    known = _known_words(counts)
     last = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int") % RARE_CLASSES
     sizes = counts.where(F.octet_length("word") > 0).groupBy(last.alias("c")).agg(F.sum(F.col("n") + 1).alias("size")).collect()
     total = {r["c"]: r["size"] for r in sizes}
     for word, n in known:
         if word != END:
             total[word[-1] % RARE_CLASSES] -= n + 1
-    return Vocabulary(known, total)
+    return Vocabulary(known, total, single)
 
 
-def train(encoded: DataFrame, start: GatedNetwork) -> GatedNetwork:
+def train(encoded: DataFrame, shape: Shape, start: GatedNetwork) -> GatedNetwork:
     """Read every row of ``encoded`` once, in rounds, and average the networks of all tasks by tokens read."""
     network = start
     begin = 0
-    for share in ROUNDS:
+    for share, rate in ROUNDS:
         part = encoded.where(F.pmod(F.xxhash64("row"), F.lit(32)).between(begin, begin + share - 1)).select("tokens")
         begin += share
         vector = network.vector
 
-        def learn(batches: Iterator[pa.RecordBatch], vector: np.ndarray = vector) -> Iterator[pa.RecordBatch]:
-            own, read = GatedNetwork(SINGLE, RARE_CLASSES, vector), 0
+        def learn(batches: Iterator[pa.RecordBatch], vector: np.ndarray = vector, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            own, read = GatedNetwork(shape, vector), 0
             for batch in batches:
                 if batch.num_rows:
-                    lanes = Lanes.of([np.frombuffer(t.as_py(), np.uint16) for t in batch.column(0)], 0)
-                    own.read(lanes, learn=True)
+                    lanes = Lanes.of(pieces([np.frombuffer(t.as_py(), np.uint32) for t in batch.column(0)]), 0)
+                    own.read(lanes, rate)
                     read += len(lanes.tokens)
             if read:
                 weighted = np.append(own.vector.astype(np.float64) * read, read)
@@ -134,7 +150,7 @@ def train(encoded: DataFrame, start: GatedNetwork) -> GatedNetwork:
 
         total = vector_sum(part.mapInArrow(learn, "vector binary"), len(vector) + 1)
         if total[-1]:
-            network = GatedNetwork(SINGLE, RARE_CLASSES, total[:-1] / total[-1])
+            network = GatedNetwork(shape, total[:-1] / total[-1])
     return network
 
 
@@ -150,7 +166,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     counts = written(count_words(rows.where("NOT held_out").select("text")), "lm-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = _vocabulary(counts)
+    shape = Shape.for_tokens(total, RARE_CLASSES)
+    vocabulary = _vocabulary(counts, shape.words)
     shared = spark.sparkContext.broadcast(vocabulary)
     fields = "tokens binary, n_tokens long, n_known long, count_logs double, class_logs double, others array<binary>"
     kind = pa.struct(
@@ -164,15 +181,15 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     encoded = rows.select(id_col, "held_out", encode("text").alias("e")).select(id_col, "held_out", "e.*")
     encoded = written(encoded.withColumn("row", F.monotonically_increasing_id()), "lm-tokens")
 
-    start = GatedNetwork(SINGLE, RARE_CLASSES)
+    start = GatedNetwork(shape)
     start.start_from(vocabulary.token_counts())
-    vector = train(encoded.where("NOT held_out"), start).vector
+    vector = train(encoded.where("NOT held_out"), shape, start).vector
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = GatedNetwork(SINGLE, RARE_CLASSES, vector)
+        network = GatedNetwork(shape, vector)
         for batch in batches:
             if batch.num_rows:
-                lanes = Lanes.of([np.frombuffer(t.as_py(), np.uint16) for t in batch.column(1)], 0)
+                lanes = Lanes.of([np.frombuffer(t.as_py(), np.uint32) for t in batch.column(1)], 0)
                 sums = np.empty(batch.num_rows)
                 sums[lanes.documents] = np.add.reduceat(network.read(lanes).astype(np.float64), lanes.starts)
                 yield pa.record_batch({"row": batch.column(0), "network": pa.array(sums / math.log(10))})
