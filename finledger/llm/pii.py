@@ -9,11 +9,14 @@ checksum can confirm are only reported with such a word at hand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Positions are added up in blocks, so that the time a text takes grows with its matches and not their square.
+BLOCK = 256
 #: Spans below this score are not reported.
 LEAST_SCORE = 0.5
 #: What a context word within CONTEXT_CHARS before or after a span adds to its score.
@@ -98,43 +101,64 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; as an element of an array, the value is computed once and not for every match."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(lengths: Column, begin: Column) -> Column:
+    """Where each of ``lengths`` begins if they follow one another from ``begin``."""
+    none = F.array().cast("array<int>")
+    state = F.struct(begin.cast("int").alias("at"), none.alias("all"))
+
+    def add(s: Column, length: Column) -> Column:
+        return F.struct((s["at"] + length).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all"))
+
+    return F.aggregate(lengths, state, add, lambda s: s["all"])
+
+
+def _begins(lengths: Column) -> Column:
+    """:func:`_running` from 0 for long arrays, block by block."""
+    blocks = F.transform(F.sequence(F.lit(1), F.size(lengths), F.lit(BLOCK)), lambda at: F.slice(lengths, at, BLOCK))
+    totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, length: total + length))
+    return F.flatten(F.zip_with(blocks, _running(totals, F.lit(0)), _running))
+
+
 def _spans_of(kind: Kind, rank: int, text: Column) -> Column:
     """Confirmed matches of one kind as structs of start, rank, end, kind and score."""
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     parts = F.split(text, kind.pattern, -1)
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"), parts.alias("part"))
     near = rf"(?i)\b(?:{kind.context})"
-    chars = F.lit(CONTEXT_CHARS)
-
-    def add(every: Column, state: Column, pair: Column) -> Column:
-        before = F.right(F.concat(state["before"], F.right(pair["part"], chars)), chars)
-        following = F.slice(every, state["number"] + 1, CONTEXT_CHARS // SHORTEST_MATCH + 1)
-        pieces = F.transform(following, lambda p: F.concat(F.left(p["part"], chars), F.coalesce(p["match"], F.lit(""))))
-        after = F.left(F.array_join(pieces, ""), chars)
-        start = state["at"] + F.length(pair["part"])
-        end = start + F.length(pair["match"])
+    chars, reach = F.lit(CONTEXT_CHARS), CONTEXT_CHARS // SHORTEST_MATCH
+
+    def span(every: Column, begins: Column, pair: Column, i: Column) -> Column:
+        earlier = F.slice(every, F.greatest(i - reach + 1, F.lit(1)), F.least(i, F.lit(reach)))
+        earlier = F.transform(earlier, lambda p: F.concat(F.right(p["part"], chars), p["match"]))
+        later = F.slice(every, i + 2, reach + 1)
+        later = F.transform(later, lambda p: F.concat(F.left(p["part"], chars), F.coalesce(p["match"], F.lit(""))))
+        before = F.right(F.concat(F.array_join(earlier, ""), F.right(pair["part"], chars)), chars)
+        after = F.left(F.array_join(later, ""), chars)
+        start = F.get(begins, i) + F.length(pair["part"])
         score = kind.score + F.when(before.rlike(near) | after.rlike(near), CONTEXT_SCORE).otherwise(0.0)
-        span = F.struct(
+        good = kind.check(pair["match"]) if kind.check else F.lit(True)
+        found = F.struct(
             start.cast("int").alias("start"),
             F.lit(rank).alias("rank"),
-            end.cast("int").alias("end"),
+            (start + F.length(pair["match"])).cast("int").alias("end"),
             F.lit(kind.name).alias("kind"),
             F.round(score, 2).alias("score"),
         )
-        good = kind.check(pair["match"]) if kind.check else F.lit(True)
-        keep = pair["match"].isNotNull() & good & (score >= LEAST_SCORE)
-        return F.struct(
-            F.coalesce(end, start).cast("int").alias("at"),
-            (state["number"] + 1).alias("number"),
-            F.right(F.concat(before, F.coalesce(pair["match"], F.lit(""))), chars).alias("before"),
-            F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
-        )
+        return F.when(pair["match"].isNotNull() & good, found)
+
+    def spans(every: Column) -> Column:
+        lengths = F.transform(every, lambda p: F.length(p["part"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+        begins = _once(lengths, _begins)
+        placed = _once(begins, lambda at: F.transform(every, lambda p, i: span(every, at, p, i)))
+        return F.filter(placed, lambda s: s["score"] >= LEAST_SCORE)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(1).alias("number"), F.lit("").alias("before"), none.alias("found"))
-    # As an element of an array, the pairs are computed once and not for every match.
-    found = F.transform(F.array(pairs), lambda every: F.aggregate(every, start, lambda s, p: add(every, s, p), lambda s: s["found"]))[0]
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     may_match = text.contains(kind.needs) if kind.needs else F.lit(True)
-    return F.when(may_match & text.rlike(kind.pattern), found).otherwise(none)
+    return F.when(may_match & text.rlike(kind.pattern), _once(pairs, spans)).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,6 +8,9 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from finledger.llm import pii, quality_rules, secret_scan
 
@@ -124,3 +127,13 @@ def test_learned_rules_reject_what_the_labels_call_poor(spark, odd_docs, no_docs
     assert quality_rules.judge(docs, labels.limit(0)).where("kept").count() == 400
     assert quality_rules.judge(odd_docs, labels).count() == odd_docs.count()
     assert quality_rules.judge(no_docs, labels).count() == 0
+
+
+def test_personal_data_of_a_text_with_many_matches(spark):
+    """Made-up addresses, more than one block of them, with every position right and no steep growth in time."""
+    many = 60_000
+    text = " ".join(f"u{i}@ex.org" for i in range(many))
+    started = time.monotonic()
+    found = pii.find_personal_data(frame(spark, [text])).select(F.inline("personal")).collect()
+    assert [(r.start, r.end) for r in found] == [m.span() for m in re.finditer(r"\S+", text)]
+    assert time.monotonic() - started < 60
