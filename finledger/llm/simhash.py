@@ -32,7 +32,7 @@ from finledger.llm.storage import written
 BITS = 64
 #: Expected candidates above which a fingerprint is linked through midpoints.
 MANY_CANDIDATES = 64
-#: Fingerprints from which the correlation of bits is estimated; it affects speed only.
+#: About how many fingerprints the correlation of bits is estimated from; it affects speed only.
 CORRELATION_SAMPLE = 20_000
 
 _BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
@@ -140,7 +140,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     total = prints.count()
     # Enough bits in a partition that an average value has at most one fingerprint.
     count = max(1, min(max_distance + 1, int(BITS / max(1.0, np.log2(max(total, 2))))))
-    sample = np.array([r.p for r in prints.orderBy(F.xxhash64("p")).limit(CORRELATION_SAMPLE).collect()], dtype=np.int64)
+    sampled = prints.where(F.pmod(F.xxhash64("p"), F.lit(1 + total // CORRELATION_SAMPLE)) == 0)
+    sample = np.array([r.p for r in sampled.collect()], dtype=np.int64)
     parts = _partitions(sample, count)
     values = F.array(*(F.struct(F.lit(i).alias("part"), _value(F.col("p"), bits).alias("value")) for i, bits in enumerate(parts)))
     places = prints.select("p", F.inline(values))
