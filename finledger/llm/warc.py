@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -37,8 +38,8 @@ ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 #: Bytes between two records that are cheaper to read than to skip.
 GAP_BYTES = 64 << 10
-#: Index rows are dealt to tasks by stretches of a file of this size.
-STRETCH_BYTES = 64 << 20
+#: Bytes of records that one task reads.
+TASK_BYTES = 64 << 20
 
 
 def _record(row: dict, date: str) -> tuple[bytes, str]:
@@ -180,6 +181,9 @@ def read_records(index: DataFrame) -> DataFrame:
             found = [_parse(gzip.decompress(data[at - start : at - start + length])) for at, length in records]
             yield _batch([tuple(x.values()) for x in found], RECORD)
 
-    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    places = index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # Tasks follow the size of the records, not of the small index. Few records still keep all cores busy.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(total / TASK_BYTES), min(cores, math.ceil(total / READ_BYTES)))
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from finledger.llm import decontamination, language_model, warc
-from finledger.llm.gated_network import GatedNetwork, Lanes
+from finledger.llm.gated_network import GatedNetwork, Lanes, Shape, pieces
 from tests.llm.conftest import sentence
 
 
@@ -78,10 +78,10 @@ def test_common_subsequence():
 def test_gradients_equal_differences(monkeypatch):
     monkeypatch.setattr("finledger.llm.gated_network.STEPS", 50)
     random_ = np.random.default_rng(1)
-    network = GatedNetwork(64, 5)
+    network = GatedNetwork(Shape(words=64, per_class=16, rare=5, state=8))
     lanes = Lanes.of([random_.integers(0, 69, n) for n in (7, 3, 12, 1, 5)], 0)
-    monkeypatch.setattr(network, "_step", lambda tokens: None)
-    network.read(lanes, learn=True)
+    monkeypatch.setattr(network, "_step", lambda tokens, rate: None)
+    network.read(lanes, rate=1.0)
     for i in random_.choice(np.flatnonzero(np.abs(network.gradient) > 1e-2), 20):
         value, losses = network.vector[i], []
         for step in (0.01, -0.01):
@@ -109,6 +109,33 @@ def test_scores(spark, odd_docs, no_docs):
     assert language_model.score_documents(no_docs, F.lit(False)).count() == 0
 
 
+def test_known_words_are_the_most_frequent(spark, monkeypatch):
+    """Words of equal count are all known or none, and the end of a text always is."""
+    monkeypatch.setattr(language_model, "KNOWN", 50)
+    counts = spark.createDataFrame([(f"w{i}".encode(), 1 + i // 4) for i in range(400)] + [(b"", 1)], "word binary, n long").repartition(16)
+    known = language_model._known_words(counts)
+    least = known[-2][1]
+    assert known[-1] == (b"", 1) and 40 <= len(known) <= 51
+    assert {w for w, _ in known[:-1]} == {f"w{i}".encode() for i in range(400) if 1 + i // 4 >= least}
+    assert [n for _, n in known] == sorted((n for _, n in known), reverse=True)
+
+
+def test_network_grows_with_the_text():
+    shapes = [Shape.for_tokens(n, 31) for n in (0, 10**5, 10**7, 10**9, 10**13)]
+    assert all(a.words < b.words and a.state <= b.state for a, b in zip(shapes, shapes[1:]))
+    assert all(s.words % s.per_class == 0 for s in shapes)
+
+
+def test_a_long_document_does_not_undo_what_was_learned():
+    """One text is as long as all others together and repeats a single word."""
+    random_ = np.random.default_rng(2)
+    texts = [random_.integers(1, 16, 200) for _ in range(300)] + [np.full(60_000, 1)]
+    network = GatedNetwork(Shape(words=16, per_class=4, rare=1, state=8))
+    assert np.array_equal(np.concatenate(pieces(texts)), np.concatenate(texts))
+    network.read(Lanes.of(pieces(texts), 0), rate=0.01)
+    assert network.read(Lanes.of(texts[:300], 0)).mean() > -3.2
+
+
 def test_model_beats_single_words_on_held_out_documents(spark):
     """Two made-up languages: after a few words, the state knows which one it reads."""
     chosen = random.Random(3)
