@@ -46,7 +46,7 @@ class Shape:
         """
         words = 12 * max(tokens, 1) ** 0.25
         per_class = 2 ** max(2, round(math.log2(words) / 2))
-        return cls(per_class * math.ceil(words / per_class), per_class, rare, 8 * max(2, round(math.log10(max(tokens, 1)) - 3.5)))
+        return cls(per_class * math.ceil(words / per_class), per_class, rare, 4 * max(4, round(math.log10(max(tokens, 1)) - 3.5)))
 
 
 @dataclass

@@ -26,7 +26,7 @@ from finledger.llm.vector_sum import vector_sum
 #: Classes of words without a token of their own.
 RARE_CLASSES = 31
 #: Words whose counts every task knows. Counts of all other words are joined.
-KNOWN = 200_000
+KNOWN = 250_000
 #: Words a task counts before it passes its counts on.
 COUNTER_SIZE = 1_000_000
 #: Shares of the training documents, of 32, that each round reads, and its learning rate.
