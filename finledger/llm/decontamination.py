@@ -33,8 +33,6 @@ PASSAGE, STRETCH = 64, 96
 DIMENSIONS, BLOCK = 128, 16_000
 #: Least cosine of a candidate, and least shares of the passage's and the answer's words in order.
 COSINE, IN_ORDER, ANSWER = 0.4, 0.6, 0.5
-#: The latent space is learned from about so many documents, chosen by the hash of their text; all are searched.
-FITTED_DOCUMENTS = 20_000
 #: Passages with fewer words must occur word for word; with fewer than the second, any text may hold them.
 REWORDED_WORDS, LEAST_WORDS = 8, 3
 #: Places this close together are compared as one.
@@ -239,7 +237,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
         searcher = Searcher(passages, _word_counts(texts, {w for _, words, _ in passages for w in words}), total)
         if not searcher.column:
             continue  # no document has any of the words
-        searcher.fit(texts.where(F.pmod(F.xxhash64("text"), F.lit(total)) < FITTED_DOCUMENTS))
+        searcher.fit(texts)
         leaks.append(_search(docs, searcher)(F.col(text_col)))
     found = F.concat(*leaks) if leaks else F.array().cast(LEAKS)
     return docs.withColumn("leaks", found)

@@ -64,6 +64,16 @@ def test_leaks_are_found_if_the_rarest_words_are_replaced(spark):
     assert found == {i: [i - 20] if i >= 20 else [] for i in range(40)}
 
 
+def test_the_latent_space_is_learned_from_all_documents(spark, monkeypatch):
+    """Also from those beyond the first tens of thousands."""
+    docs = spark.range(45_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("one two three four "), F.col("id").cast("string")).alias("text"))
+    learned = []
+    fit = decontamination.Searcher.fit
+    monkeypatch.setattr(decontamination.Searcher, "fit", lambda self, texts: (learned.append(texts.count()), fit(self, texts)))
+    decontamination.find_leaks(docs, spark.createDataFrame([(1, "one two three four")], "item_id long, text string"))
+    assert learned == [45_000]
+
+
 def test_common_subsequence():
     chosen = random.Random(0)
     for _ in range(200):
