@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions.text import strip_unicode
-from finledger.sources.documents import as_list, is_object, nesting_bound, node, parsed, text, walk
+from finledger.sources.documents import as_list, names, node, parsed, structs, text, walk
 
 # A plain decimal number, as the amount cells hold it once ',' and '$' are removed.
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -39,13 +39,13 @@ def read_column_reports(docs: DataFrame) -> DataFrame:
 
 def validation_error(doc) -> F.Column:
     """The first validation error of a parsed column report, NULL when it is valid."""
-    data = node(doc, "$.data")
+    data = names(doc, "$.data")
     return (
         F.when(doc.isNull(), F.lit("invalid_json"))
-        .when(~is_object(data), F.lit("missing_data"))
-        .when(node(doc, "$.data.Header").isNull(), F.lit("missing_header"))
-        .when(node(doc, "$.data.Columns").isNull(), F.lit("missing_columns"))
-        .when(node(doc, "$.data.Rows").isNull(), F.lit("missing_rows"))
+        .when(data.isNull(), F.lit("missing_data"))
+        .when(~F.map_contains_key(data, "Header"), F.lit("missing_header"))
+        .when(~F.map_contains_key(data, "Columns"), F.lit("missing_columns"))
+        .when(~F.map_contains_key(data, "Rows"), F.lit("missing_rows"))
     )
 
 
@@ -60,22 +60,23 @@ def _valid(docs: DataFrame) -> DataFrame:
 
 
 def _last_meta(meta, name: str) -> F.Column:
-    hits = F.filter(meta, lambda m: F.try_variant_get(m, "$.Name", "string") == name)
-    return F.try_variant_get(F.try_element_at(hits, F.lit(-1)), "$.Value", "string")
+    return F.try_element_at(F.filter(meta, lambda m: m["Name"] == name), F.lit(-1))["Value"]
 
 
 def _periods(doc) -> F.Column:
     """The money columns of a document, in order, as ``array<struct<title, start_date, end_date, col_key>>``."""
-    columns = as_list(node(doc, "$.data.Columns.Column"))
-    money = F.filter(columns, lambda c: F.try_variant_get(c, "$.ColType", "string") == "Money")
+    columns = structs(doc, "$.data.Columns.Column", "ColType:string,ColTitle:string,MetaData:variant")
+    money = F.transform(
+        F.filter(columns, lambda c: c["ColType"] == "Money"),
+        lambda c: F.struct(c["ColTitle"].alias("title"), structs(c["MetaData"], "$", "Name:string,Value:string").alias("meta")),
+    )
 
     def period(c):
-        meta = as_list(node(c, "$.MetaData"))
         return F.struct(
-            F.try_variant_get(c, "$.ColTitle", "string").alias("title"),
-            _last_meta(meta, "StartDate").alias("start_date"),
-            _last_meta(meta, "EndDate").alias("end_date"),
-            _last_meta(meta, "ColKey").alias("col_key"),
+            c["title"].alias("title"),
+            _last_meta(c["meta"], "StartDate").alias("start_date"),
+            _last_meta(c["meta"], "EndDate").alias("end_date"),
+            _last_meta(c["meta"], "ColKey").alias("col_key"),
         )
 
     return F.coalesce(F.transform(money, period), F.array().cast(
@@ -104,33 +105,36 @@ SECTION_TYPES = (
 )
 
 
+# What a row of the tree holds; the rows below it are read when the walk gets there.
+_ROW = "type:string,group:string,ColData:array<struct<value:variant>>,Rows:variant"
+
+
 def _account_type(row: Column, inherited: Column) -> Column:
-    group = F.coalesce(F.try_variant_get(row, "$.group", "string"), F.lit(""))
     found = F.lit(None).cast("string")
     for words, account_type in reversed(SECTION_TYPES):
         hit = F.lit(False)
         for word in words:
-            hit = hit | F.contains(group, F.lit(word))
+            hit = hit | F.contains(F.coalesce(row["group"], F.lit("")), F.lit(word))
         found = F.when(hit, F.lit(account_type)).otherwise(found)
-    is_section = F.try_variant_get(row, "$.type", "string") == "Section"
-    return F.coalesce(F.when(is_section, found), inherited)
+    return F.coalesce(F.when(row["type"] == "Section", found), inherited)
 
 
 def _name(row: Column) -> Column:
     """The trimmed name of a Data row, NULL if the row is of another type or has no name."""
-    name = strip_unicode(F.try_variant_get(row, "$.ColData[0].value", "string"))
-    return F.when((F.try_variant_get(row, "$.type", "string") == "Data") & (F.length(name) > 0), name)
+    name = strip_unicode(F.try_variant_get(F.get(row["ColData"], F.lit(0))["value"], "$", "string"))
+    return F.when((row["type"] == "Data") & (F.length(name) > 0), name)
 
 
 def _named_rows(doc: Column, body: Column) -> Column:
-    """Every named Data row of a parsed report, with its path, account type and nearest named parent."""
+    """Every named Data row of a parsed report, with its path, cells, account type and nearest named parent."""
 
     def rows(parent: Column, path: str, above: Column, account_type: Column, parent_account: Column) -> Column:
         return F.transform(
-            as_list(node(parent, path)),
+            structs(parent, path, _ROW),
             lambda row, i: F.struct(
                 F.concat(above, F.array(i)).alias("path"),
-                row.alias("node"),
+                row["ColData"].alias("cells"),
+                row["Rows"].alias("below"),
                 _account_type(row, account_type).alias("account_type"),
                 _name(row).alias("account_name"),
                 parent_account.alias("parent_account"),
@@ -141,14 +145,14 @@ def _named_rows(doc: Column, body: Column) -> Column:
     roots = rows(doc, "$.data.Rows.Row", F.array().cast("array<int>"), none, none)
     found = walk(
         roots,
-        lambda r: rows(r["node"], "$.Rows.Row", r["path"], r["account_type"], F.coalesce(r["account_name"], r["parent_account"])),
-        nesting_bound(body),
+        lambda r: rows(r["below"], "$.Row", r["path"], r["account_type"], F.coalesce(r["account_name"], r["parent_account"])),
+        body,
     )
     return F.filter(found, lambda r: r["account_name"].isNotNull())
 
 
 def _data_rows(docs: DataFrame) -> DataFrame:
-    """Every named Data row of every valid document, with its node, path, type and parent."""
+    """Every named Data row of every valid document, with its cells, path, type and parent."""
     d = _valid(docs)
     return d.select(
         "doc_id",
@@ -188,10 +192,17 @@ def report_lines(docs: DataFrame) -> DataFrame:
 
     Cell text loses every ',' and '$' and must then be a plain number; anything
     else (``(50)``, empty text, a JSON number) counts as 0, and zero lines are
-    dropped right after the explode.
+    dropped before they become rows.
     """
-    rows = _data_rows(docs).withColumn("cells", F.try_variant_get(F.col("node"), "$.ColData", "array<variant>"))
-    cells = rows.select(
+
+    def line(period: Column, i: Column) -> Column:
+        value = F.get("cells", i + 1)["value"]  # NULL if the row has no such cell
+        cleaned = strip_unicode(F.translate(F.try_variant_get(value, "$", "string"), ",$", ""))
+        is_number = (F.schema_of_variant(value) == "STRING") & cleaned.rlike(_NUMBER)
+        amount = F.coalesce(F.when(is_number, cleaned.try_cast("double")), F.lit(0.0))
+        return F.struct(i.alias("ordinal"), period.alias("period"), amount.alias("amount"))
+
+    lines = _data_rows(docs).select(
         "doc_id",
         "doc_row",
         "source_file",
@@ -201,15 +212,8 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "account_type",
         "parent_account",
         "currency",
-        "cells",
-        F.posexplode("periods").alias("ordinal", "period"),
-    ).where(F.size("cells") > F.col("ordinal") + 1)
-    value = F.try_variant_get(F.element_at(F.col("cells"), F.col("ordinal") + 2), "$.value", "variant")
-    cleaned = strip_unicode(F.translate(F.try_variant_get(value, "$", "string"), ",$", ""))
-    amount = F.when(
-        (F.schema_of_variant(value) == "STRING") & cleaned.rlike(_NUMBER), cleaned.try_cast("double")
-    ).otherwise(F.lit(0.0))
-    lines = cells.withColumn("amount", amount).where(F.col("amount") != 0)
+        F.inline(F.filter(F.transform("periods", line), lambda x: x["amount"] != 0)),
+    )
     return lines.select(
         "doc_id",
         "path",

@@ -8,10 +8,12 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from finledger.plans.jobs import column_report_lines, period_statement_lines
 from finledger.sources import column_reports as cr
 from finledger.sources import period_statements as ps
+from finledger.sources.documents import nesting
 
 from . import brute_documents as brute
 
@@ -200,3 +202,27 @@ def test_line_ids_differ_within_a_document(spark):
     period = {"period_start": "2024-01-01", "period_end": "2024-01-31", "revenue": [{"line_items": [{"name": "A", "value": 1}, {"name": "B", "value": 2}]}]}
     lines = period_statement_lines(_docs(spark, [json.dumps({"data": [period, period]})]))
     assert lines.select("line_id").distinct().count() == 4
+
+
+def test_nesting_counts_levels_not_objects(spark):
+    """The walk of a document takes as many steps as it has levels, however many rows it holds."""
+    flat = '{"rows": [' + ",".join(['{"name": "x"}'] * 500) + "]}"
+    texts = [flat, '{"a": "{{{", "b": "\\"{", "c": {"d": {}}}', "[]", ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, body string").select("i", nesting(F.col("body")).alias("n")).collect()
+    assert {r.i: r.n for r in rows} == {0: 2, 1: 3, 2: 0, 3: 0}
+
+
+def test_trees_deeper_than_the_first_steps_are_walked_to_the_end(spark):
+    row, item = {"type": "Data", "ColData": [{"value": "r30"}, {"value": "30"}]}, {"name": "i30", "value": 30}
+    for level in range(29, 0, -1):
+        row = {"type": "Data", "ColData": [{"value": f"r{level}"}, {"value": str(level)}], "Rows": {"Row": row}}
+        item = {"name": f"i{level}", "value": level, "line_items": [item]}
+    column = {"ColType": "Money", "ColTitle": "Jan", "MetaData": []}
+    report = {"data": {"Header": {}, "Columns": {"Column": column}, "Rows": {"Row": [row]}}}
+    period = {"period_start": "2024-01-01", "period_end": "2024-01-31", "revenue": [{"name": "s", "line_items": [item]}]}
+    docs = [(1, "r", json.dumps(report)), (2, "s", json.dumps({"data": [period]}))]
+    docs = spark.createDataFrame(docs, "doc_id long, source_file string, body string").withColumn("received_at", F.lit("2024-02-01").cast("timestamp_ntz"))
+    cells = cr.unpivot_report_cells(docs.where("doc_id = 1")).collect()
+    assert sorted((r.amount, r.account_name, r.parent_account) for r in cells) == [(n, f"r{n}", f"r{n - 1}" if n > 1 else None) for n in range(1, 31)]
+    leaves = ps.flatten_leaf_items(docs.where("doc_id = 2")).collect()
+    assert [(r.amount, r.account_name, r.parent_account) for r in leaves] == [(30, "i30", "i29")]
