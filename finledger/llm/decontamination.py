@@ -134,10 +134,11 @@ class Searcher:
             at, sizes = np.concatenate(part), np.array([*map(len, part)])
             starts, values = np.cumsum(sizes) - sizes, self.weight[at]
             values = values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), sizes)
-            sums = np.add.reduceat(start[at] * values[:, None], starts)
-            order = np.argsort(at, kind="stable")
-            used, begins = np.unique(at[order], return_index=True)
-            total[used] += np.add.reduceat(sums[np.repeat(np.arange(len(part)), sizes)[order]] * values[order, None], begins)
+            # Only columns that occur in the part, where matrix products are faster than sums word by word.
+            used, column = np.unique(at, return_inverse=True)
+            place = np.repeat(np.arange(len(part)) * len(used), sizes) + column
+            matrix = np.bincount(place, values, len(part) * len(used)).astype(np.float32).reshape(len(part), -1)
+            total[used] += matrix.T @ (matrix @ start[used])
 
     def fit(self, docs: DataFrame) -> None:
         """The latent space: the range of the matrix applied to random vectors, from one pass over ``docs``."""

@@ -74,6 +74,19 @@ def test_the_latent_space_is_learned_from_all_documents(spark, monkeypatch):
     assert learned == [45_000]
 
 
+def test_sketch_is_the_matrix_times_itself():
+    """Rows of TF-IDF weights with length 1, also with repeated words and without any."""
+    searcher = decontamination.Searcher([(1, [b"a", b"b", b"c"], [])], {b"a": 1, b"b": 2, b"c": 5}, 9)
+    rows = [np.array(r, np.int64) for r in ([0, 1, 1], [], [2], [0, 2, 2, 2])] * 50
+    start, total = np.random.default_rng(0).standard_normal((3, 2), np.float32), np.zeros((3, 2))
+    searcher.sketch(rows, start, total)
+    matrix = np.zeros((len(rows), 3))
+    for i, row in enumerate(rows):
+        if len(row):
+            np.add.at(matrix[i], row, searcher.weight[row] / np.linalg.norm(searcher.weight[row]))
+    assert np.allclose(total, matrix.T @ (matrix @ start), rtol=1e-4)
+
+
 def test_common_subsequence():
     chosen = random.Random(0)
     for _ in range(200):
