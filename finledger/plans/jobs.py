@@ -25,8 +25,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -411,27 +412,19 @@ def read_quarantine(spark: SparkSession, wh_: Warehouse) -> DataFrame:
     return read_added(spark, wh_, commits.current(spark, wh_), "quarantine", QUARANTINE_SCHEMA)
 
 
-def _doc_line_ids(lines: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Give document lines an orderable id: document, then position within it.
+def _with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give document lines an orderable id: document, then ``line``, the number within it.
 
-    The id orders lines as a reader meets them (documents by id, then rows
-    depth-first and periods left to right), which decides the first line of
-    an account. A window numbers the lines of one document row (``doc_row``),
-    so it never holds more than one document's lines, however often a
-    document is repeated; repeats get the same ids.
+    The id orders lines as a reader meets them (documents by id), which decides the
+    first line of an account. Repeats of a document get the same ids.
     """
-    w = Window.partitionBy("doc_row").orderBy(*order_cols)
-    seq = F.row_number().over(w)
-    return lines.withColumn(
-        "line_id", (F.col("doc_id").cast("decimal(38,0)") * F.lit(10**12) + seq).cast("decimal(38,0)")
-    )
+    document = F.col("doc_id").cast("decimal(19,0)") * F.lit(Decimal(10**19))
+    return lines.withColumn("line_id", (document + F.col("line")).cast("decimal(38,0)"))
 
 
 def column_report_lines(docs: DataFrame) -> DataFrame:
     """Raw lines of valid column-report documents, with orderable line ids and their file."""
-    lines = cr.report_lines(docs)
-    with_ids = _doc_line_ids(lines, ["path", "ordinal"])
-    return with_ids.select(
+    return _with_line_ids(cr.report_lines(docs)).select(
         *[
             F.lit(None).cast("string").alias(c) if c in ("source_account_id", "source_record_id") else F.col(c)
             for c in RAW_LINE_COLUMNS
@@ -483,8 +476,7 @@ def load_column_reports(
 
 def period_statement_lines(docs: DataFrame) -> DataFrame:
     """Raw lines of valid period-statement documents, with orderable line ids and their file."""
-    lines = ps.statement_lines(docs)
-    return _doc_line_ids(lines, ["path"]).select(*RAW_LINE_COLUMNS, "source_file")
+    return _with_line_ids(ps.statement_lines(docs)).select(*RAW_LINE_COLUMNS, "source_file")
 
 
 def load_period_statements(

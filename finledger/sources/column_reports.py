@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finledger.functions.text import strip_unicode
-from finledger.sources.documents import as_list, names, node, parsed, structs, text, walk
+from finledger.sources.documents import as_list, in_reading_order, names, node, parsed, structs, text, walk
 
 # A plain decimal number, as the amount cells hold it once ',' and '$' are removed.
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -126,7 +126,7 @@ def _name(row: Column) -> Column:
 
 
 def _named_rows(doc: Column, body: Column) -> Column:
-    """Every named Data row of a parsed report, with its path, cells, account type and nearest named parent."""
+    """Every named Data row of a parsed report in reading order, with its path, cells, account type and nearest named parent."""
 
     def rows(parent: Column, path: str, above: Column, account_type: Column, parent_account: Column) -> Column:
         return F.transform(
@@ -148,11 +148,11 @@ def _named_rows(doc: Column, body: Column) -> Column:
         lambda r: rows(r["below"], "$.Row", r["path"], r["account_type"], F.coalesce(r["account_name"], r["parent_account"])),
         body,
     )
-    return F.filter(found, lambda r: r["account_name"].isNotNull())
+    return in_reading_order(F.filter(found, lambda r: r["account_name"].isNotNull()))
 
 
 def _data_rows(docs: DataFrame) -> DataFrame:
-    """Every named Data row of every valid document, with its cells, path, type and parent."""
+    """Every named Data row of every valid document, with its number ``at``, cells, path, type and parent."""
     d = _valid(docs)
     return d.select(
         "doc_id",
@@ -162,7 +162,7 @@ def _data_rows(docs: DataFrame) -> DataFrame:
         F.coalesce(text(F.col("doc"), "$.data.Header.Currency"), F.lit("USD")).alias("currency"),
         _periods(F.col("doc")).alias("periods"),
         _named_rows(F.col("doc"), F.col("body")).alias("rows"),
-    ).select("*", F.inline("rows")).drop("rows")
+    ).select("*", F.posexplode("rows").alias("at", "row")).select("*", "row.*").drop("rows", "row")
 
 
 def flatten_report_rows(docs: DataFrame) -> DataFrame:
@@ -182,13 +182,14 @@ def flatten_report_rows(docs: DataFrame) -> DataFrame:
 
 def unpivot_report_cells(docs: DataFrame) -> DataFrame:
     """Raw lines: one per named Data row and money column i whose row has a cell i+1."""
-    return report_lines(docs).drop("source_file", "received_at", "doc_row")
+    return report_lines(docs).drop("source_file", "received_at", "doc_row", "line")
 
 
 def report_lines(docs: DataFrame) -> DataFrame:
-    """:func:`unpivot_report_cells` with each line's ``source_file``, ``received_at`` and ``doc_row``.
+    """:func:`unpivot_report_cells` with each line's ``source_file``, ``received_at``, ``doc_row`` and ``line``.
 
-    ``doc_row`` tells apart repeated rows of one document within a run.
+    ``doc_row`` tells apart repeated rows of one document within a run. ``line`` numbers a
+    document's lines as a reader meets them: row by row, and periods left to right.
 
     Cell text loses every ',' and '$' and must then be a plain number; anything
     else (``(50)``, empty text, a JSON number) counts as 0, and zero lines are
@@ -212,6 +213,7 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "account_type",
         "parent_account",
         "currency",
+        (F.col("at").cast("long") * F.size("periods")).alias("line"),
         F.inline(F.filter(F.transform("periods", line), lambda x: x["amount"] != 0)),
     )
     return lines.select(
@@ -229,4 +231,5 @@ def report_lines(docs: DataFrame) -> DataFrame:
         "source_file",
         "received_at",
         "doc_row",
+        (F.col("line") + F.col("ordinal")).alias("line"),
     )

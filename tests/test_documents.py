@@ -226,3 +226,9 @@ def test_trees_deeper_than_the_first_steps_are_walked_to_the_end(spark):
     assert sorted((r.amount, r.account_name, r.parent_account) for r in cells) == [(n, f"r{n}", f"r{n - 1}" if n > 1 else None) for n in range(1, 31)]
     leaves = ps.flatten_leaf_items(docs.where("doc_id = 2")).collect()
     assert [(r.amount, r.account_name, r.parent_account) for r in leaves] == [(30, "i30", "i29")]
+
+
+def test_lines_are_numbered_without_a_shuffle(spark):
+    reports, statements = (_docs(spark, [json.dumps(d)]) for d in (COLUMN_REPORT, PERIOD_STATEMENT))
+    for lines in (column_report_lines(reports), period_statement_lines(statements)):
+        assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
