@@ -23,6 +23,7 @@ restarted stream neither duplicates nor loses anything.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 import uuid
 from decimal import Decimal
@@ -387,6 +388,19 @@ def load_lines(
     return _results(spark.read.schema(RUN_LOG_SCHEMA).parquet(wh_.path(outcome["run_results"])))
 
 
+#: Documents that one task parses and walks at most, on average.
+TASK_DOCUMENTS = 2_000
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt evenly to at least as many tasks as there are cores.
+
+    Parsing and walking takes far longer than reading, and a table may be one file that
+    cannot be split.
+    """
+    return docs.repartition(max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(docs.count() / TASK_DOCUMENTS)))
+
+
 def stage_documents(wh_: Warehouse, docs: DataFrame, error_of, attempt: str) -> tuple[DataFrame, str]:
     """Parse and check documents once: (the valid ones, the folder with the invalid ones and their error).
 
@@ -396,7 +410,7 @@ def stage_documents(wh_: Warehouse, docs: DataFrame, error_of, attempt: str) ->
     spark = docs.sparkSession
     path = _staging(wh_, attempt, "documents")
     columns = ("doc_id", "source_file", "received_at", "body")
-    checked = parsed(docs).withColumn("error", error_of(F.col("doc"))).select(*columns, "doc", "error")
+    checked = parsed(_spread(docs)).withColumn("error", error_of(F.col("doc"))).select(*columns, "doc", "error")
     checked.write.parquet(path)
     staged = spark.read.schema(checked.schema).parquet(path)
     quarantine = wh_.new_folder("quarantine")

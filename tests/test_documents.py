@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from finledger.plans.jobs import column_report_lines, period_statement_lines
+from finledger.plans.commits import Warehouse
+from finledger.plans.jobs import column_report_lines, period_statement_lines, stage_documents
 from finledger.sources import column_reports as cr
 from finledger.sources import period_statements as ps
 from finledger.sources.documents import nesting
@@ -228,6 +229,13 @@ def test_trees_deeper_than_the_first_steps_are_walked_to_the_end(spark):
     assert [(r.amount, r.account_name, r.parent_account) for r in leaves] == [(30, "i30", "i29")]
 
 
+def test_documents_of_one_file_are_loaded_by_all_cores(spark, tmp_path):
+    docs = _docs(spark, [json.dumps(COLUMN_REPORT)] * 64).coalesce(1)
+    valid, _ = stage_documents(Warehouse(str(tmp_path)), docs, cr.validation_error, "a")
+    assert valid.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert valid.count() == 64
+
+
 def test_lines_are_numbered_without_a_shuffle(spark):
     reports, statements = (_docs(spark, [json.dumps(d)]) for d in (COLUMN_REPORT, PERIOD_STATEMENT))
     for lines in (column_report_lines(reports), period_statement_lines(statements)):
