@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import xxhash
+from pyspark.sql import functions as F
 
 from finledger.llm import components, line_dedup, simhash
+from finledger.llm.storage import written
 
 
 def brute_fingerprint(text: str | None) -> int:
@@ -119,3 +122,26 @@ def test_repeated_lines(spark, no_docs):
         wanted.append((i, None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone), tuple(gone)))
     assert {(r.doc_id, r.text, tuple(r.removed_lines)) for r in found} == set(wanted)
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
+
+
+def test_words_of_many_texts_at_once(monkeypatch):
+    monkeypatch.setattr(line_dedup, "PIECE", 40)
+    long = "x" * 70  # made up, as are all texts here
+    texts = ["", "a b\n\nb a", "\n", f"{long} {long}y\tabcdefgh abcdefghi", "", "été\x0b漢字\r\n a", "a", "b "]
+    found = [word for piece in line_dedup._words(pa.array(texts)) for word in zip(*(part.tolist() for part in piece))]
+    wanted = [(word, i, at) for i, text in enumerate(texts) for at, line in enumerate(text.split("\n")) for word in re.findall("[^\x20\x09-\x0D]+", line)]
+    assert [place for _, *place in found] == [[i, at] for _, i, at in wanted]
+    hashes = {word: number for (word, *_), (number, *_) in zip(wanted, found)}
+    assert [number for number, *_ in found] == [hashes[word] for word, *_ in wanted]
+    assert len(set(hashes.values())) == len(hashes)
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffled()
+    assert written(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "test").count() == 10
+    left = {name for name in shuffled() - before if name.endswith(".data")}
+    assert len(left) <= 1  # that of the count just made
